@@ -1,0 +1,33 @@
+"""Finding the jobs by name."""
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+from quaywatch import plans, streaming
+
+Job = Callable[..., DataFrame]
+
+
+def _is_job(function: Callable) -> bool:
+    parameters = inspect.signature(function).parameters.values()
+    required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+    return required == ["spark", "data_dir"] and not function.__name__.startswith("_")
+
+
+def all_jobs() -> dict[str, Job]:
+    """Every public function of `plans` and `streaming` that needs only a session and the inputs."""
+    modules = (
+        import_module(found.name)
+        for package in (plans, streaming)
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    )
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and _is_job(function)
+    }
