@@ -95,10 +95,11 @@ def _occurrences(kind: str, subjects: Column | str) -> Column:
 
 
 def profile_measures(profiles: DataFrame, period: str = "run_ts") -> DataFrame:
-    """The measures of stored profiles, which the `period` column tells apart."""
+    """The measures of stored profiles, which `period` tells apart. An absent null rate is 0."""
+    rates = {name: F.zeroifnull(F.col("null_rates")[name]) for name in MONITORED_COLUMNS}
     figures = F.array(
         _measure("rows", F.lit("rows"), F.col("row_count")),
-        *(_measure("nulls", F.lit(name), F.col("null_rates")[name]) for name in MONITORED_COLUMNS),
+        *(_measure("nulls", F.lit(name), rate) for name, rate in rates.items()),
     )
     measures = F.concat(
         figures, _occurrences("status", "distinct_statuses"), _occurrences("column", "column_names")
@@ -141,7 +142,7 @@ def find_drift(
     """
     before, now, kind = F.col("previous_value"), F.col("current_value"), F.col("kind")
     jumped = (before != 0) & (F.abs(now - before) * 100 > F.abs(before) * max_row_change_pct)
-    rose = F.zeroifnull(now) - F.zeroifnull(before) > max_null_rate_rise
+    rose = now - before > max_null_rate_rise
     appeared = before.isNull() & now.isNotNull()
     against_baseline = {
         "row_count": (kind == "rows") & jumped,
