@@ -46,7 +46,8 @@ def _with_order_features(shipments: DataFrame, recent_days: int) -> DataFrame:
 def _score_recent(orders: DataFrame, label: Column, learner: Estimator, score: Column) -> DataFrame:
     """Fit on the earlier orders that have a label, and add a `score` to the recent ones."""
     labelled = orders.where(~F.col("is_recent") & label.isNotNull())
-    train = labelled.select("shipment_id", *_CATEGORIES, *_NUMBERS, label.cast("double").alias("label"))
+    inputs = ["shipment_id", *_CATEGORIES, *_NUMBERS]
+    train = labelled.select(*inputs, label.cast("double").alias("label"))
     recent = orders.where("is_recent")
     row_count = train.count()
     if row_count == 0:
@@ -62,7 +63,8 @@ def _score_recent(orders: DataFrame, label: Column, learner: Estimator, score: C
 
 def late_delivery_risk(shipments: DataFrame, recent_days: int = RECENT_DAYS) -> DataFrame:
     """The probability that each recent shipment misses its promised date."""
-    orders = _with_order_features(shipments, recent_days).withColumn("is_late", ~F.col("is_on_time"))
+    labelled = shipments.withColumn("is_late", ~F.col("is_on_time"))
+    orders = _with_order_features(labelled, recent_days)
     learner = LogisticRegression(family="binomial", regParam=0.01, **_SOLVER)
     scored = _score_recent(orders, F.col("is_late"), learner, vector_to_array("probability")[1])
     return scored.select("shipment_id", "is_late", F.col("score").alias("late_probability"))

@@ -38,7 +38,7 @@ class DemandSettings:
 def part_layout(train: DataFrame, own_indicators: int) -> DataFrame:
     """How each part's identity is shown to the trees.
 
-    Spark's trees hold every feature for every row, so an indicator per part would cost rows x parts.
+    Spark's trees hold every feature for every row, so one indicator per part costs rows x parts.
     Instead every part is known by its own mean demand. On top of that the largest parts, on which
     squared loss turns, each have an indicator, and the others share one.
     """
@@ -108,7 +108,7 @@ class DemandModel:
         return forecast_recursive(self._identify(state), self._score, horizon)
 
     def errors_by_tree(self, rows: DataFrame) -> list[float]:
-        """The mean absolute error on feature rows after the first tree, the first two, and so on."""
+        """The mean absolute error on feature rows of the first tree, the first two, and so on."""
         *encoding, trees = self.pipeline.stages
         encoded = PipelineModel(encoding).transform(self._fill_unseen(self._identify(rows)))
         return list(trees.evaluateEachIteration(encoded, "absolute"))
@@ -121,7 +121,7 @@ class DemandModel:
 
     @staticmethod
     def _fill_unseen(identified: DataFrame) -> DataFrame:
-        """An unseen part has no indicator, and its recent mean is all that is known of its level."""
+        """An unseen part has no indicator, and its recent mean stands in for its level."""
         return identified.withColumns(
             {
                 "part_level": F.coalesce("part_level", "rolling_mean_7"),

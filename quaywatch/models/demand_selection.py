@@ -93,7 +93,9 @@ def _errors_by_tree(settings: DemandSettings, fold: Fold) -> list[float]:
     return DemandModel.fit(fold.train, settings).errors_by_tree(fold.test)
 
 
-def search_settings(rows: DataFrame, grid: SearchGrid, folds: int = 2) -> dict[DemandSettings, float]:
+def search_settings(
+    rows: DataFrame, grid: SearchGrid, folds: int = 2
+) -> dict[DemandSettings, float]:
     """The mean absolute error over the folds of every combination in the grid.
 
     A boosted model contains all its shorter forms, so one fit scores every number of trees.

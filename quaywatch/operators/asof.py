@@ -9,22 +9,30 @@ from quaywatch.operators.skew import salt_sides
 
 
 def asof_join(
-    rows: DataFrame, series: DataFrame, keys: Sequence[str], row_time: str, series_time: str
+    rows: DataFrame,
+    series: DataFrame,
+    keys: Sequence[str],
+    row_time: str,
+    series_time: str,
+    prefer_lowest: str,
 ) -> DataFrame:
     """Add to each of `rows` the other columns of its key's latest row in `series`, or nulls.
 
-    `series` has one row per key and time, and no null keys. Both sides are merged into a timeline
-    along which each observation is carried forward, so no pairs of rows are ever formed. A hot key
-    of `rows` gets several timelines.
+    Of observations with the same time, the one with the lowest `prefer_lowest` counts. Both sides
+    are merged into a timeline along which each observation is carried forward, so no pairs of rows
+    are ever formed. A hot key of `rows` gets several timelines.
     """
-    observation = F.struct(*(name for name in series.columns if name not in keys))
-    observed = series.select(*keys, F.col(series_time).alias("_at"), observation.alias("_seen"))
+    observed = series.dropna(subset=[*keys, series_time]).select(
+        *keys,
+        F.col(series_time).alias("_at"),
+        F.struct(*(name for name in series.columns if name not in keys)).alias("_seen"),
+    )
     asking, observed, meet_on = salt_sides(rows.withColumn("_at", F.col(row_time)), observed, keys)
 
     timeline = asking.unionByName(observed, allowMissingColumns=True)
     so_far = (
         Window.partitionBy(*meet_on)
-        .orderBy("_at", F.isnull("_seen"))
+        .orderBy("_at", F.isnull("_seen"), F.desc_nulls_first(f"_seen.{prefer_lowest}"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     carried = timeline.withColumn("_latest", F.last("_seen", ignorenulls=True).over(so_far))

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaywatch.operators.relational import union_all
-from quaywatch.operators.skew import lookup_join
+from quaywatch.operators.skew import dimension_join
+from quaywatch.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -22,32 +23,27 @@ class ColumnTests:
     accepted: Sequence[str] = ()
     parent: str | None = None
 
+    def domain(self) -> tuple[str, str]:
+        """The model and column that this column's values are drawn from."""
+        return self.parent or self.model, self.column
+
     def needs_values(self) -> bool:
-        """Whether a test looks at the column's distinct values, which takes a shuffle."""
+        """Whether a test looks at more than whether values are null."""
         return bool(self.unique or self.accepted or self.parent)
 
 
-def value_counts(rows: DataFrame, column: str) -> DataFrame:
-    """Each distinct value of a column, null included, with its `row_count`."""
-    return rows.groupBy(column).agg(F.count("*").alias("row_count"))
-
-
-def _is_repeated(column: str) -> Column:
-    return F.isnotnull(column) & (F.col("row_count") > 1)
-
-
-def _is_unaccepted(column: str, accepted: Sequence[str]) -> Column:
-    return ~F.col(column).isin(*accepted)
+def _value_counts(rows: DataFrame, column: str) -> DataFrame:
+    return rows.where(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("row_count"))
 
 
 def check_unique(rows: DataFrame, column: str) -> DataFrame:
     """The non-null values that occur more than once, with their row counts."""
-    return value_counts(rows, column).where(_is_repeated(column))
+    return _value_counts(rows, column).where(F.col("row_count") > 1)
 
 
 def check_accepted_values(rows: DataFrame, column: str, accepted: Sequence[str]) -> DataFrame:
     """The non-null values outside `accepted`, with their row counts."""
-    return value_counts(rows, column).where(_is_unaccepted(column, accepted))
+    return _value_counts(rows.where(~F.col(column).isin(*accepted)), column)
 
 
 def check_not_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -58,56 +54,83 @@ def check_not_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def check_relationships(child: DataFrame, column: str, parent: DataFrame) -> DataFrame:
-    """The rows whose `column` is not null and is not in the parent's column of that name."""
-    keyed = child.where(F.isnotnull(column))
-    return lookup_join(keyed, parent.select(column), [column], "left_anti").select(*child.columns)
-
+    """The rows whose `column` is not null and is not in the parent's column of that name.
 
-def _outcome(tests: ColumnTests, test_name: str, failures: Column) -> Column:
-    return F.struct(
-        F.lit(tests.model).alias("model"),
-        F.lit(tests.column).alias("column_name"),
-        F.lit(test_name).alias("test_name"),
-        F.coalesce(failures, F.lit(0)).alias("failures"),
-    )
-
-
-def _tally(rows: DataFrame, outcomes: Sequence[Column]) -> DataFrame:
-    return rows.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+    The unknown keys are found first. While they are few, the child's rows are never shuffled.
+    """
+    keyed = child.where(F.isnotnull(column))
+    unknown = materialize(keyed.select(column).distinct().join(parent, column, "left_anti"))
+    return dimension_join(keyed, unknown, column, "left_semi").select(*child.columns)
 
 
-def _test_values(models: Mapping[str, DataFrame], tests: ColumnTests) -> DataFrame:
-    """Run all tests of a column on its value counts, in which a hot value is a single row."""
-    column = tests.column
-    values = value_counts(models[tests.model], column)
+class _Census:
+    """How often each tested value occurs in each model, from one scan per model and one shuffle.
 
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("row_count")))
+    The columns of a domain are counted side by side, its owner in slot 0. A key thus meets its
+    parent without a join, and a hot key is a single row by the time it is shuffled.
+    """
 
-    failures = {}
-    if tests.not_null:
-        failures["not_null"] = rows_where(F.isnull(column))
-    if tests.unique:
-        failures["unique"] = F.count_if(_is_repeated(column))
-    if tests.accepted:
-        failures["accepted_values"] = F.count_if(_is_unaccepted(column, tests.accepted))
-    if tests.parent:
-        known = models[tests.parent].select(column).distinct().withColumn("known", F.lit(True))
-        values = values.join(known, column, "left")
-        failures["relationships"] = rows_where(F.isnotnull(column) & F.isnull("known"))
-    return _tally(values, [_outcome(tests, name, count) for name, count in failures.items()])
+    def __init__(self, suite: Sequence[ColumnTests]):
+        self.members: dict[tuple[str, str], list[str]] = {}
+        for tests in suite:
+            models = self.members.setdefault(tests.domain(), [tests.parent or tests.model])
+            if tests.model not in models:
+                models.append(tests.model)
+        self.numbers = {domain: number for number, domain in enumerate(self.members)}
+        self.by_value = {tests.domain() for tests in suite if tests.needs_values()}
+
+    def take(self, models: Mapping[str, DataFrame]) -> DataFrame:
+        """One row per domain and value, with its count in each slot."""
+        cells = defaultdict(list)
+        for domain, members in self.members.items():
+            for slot, model in enumerate(members):
+                cells[model].append(self._cell(domain, slot))
+        stacked = union_all(models[name].select(F.inline(F.array(cells[name]))) for name in cells)
+        slots = range(max(map(len, self.members.values())))
+        return stacked.groupBy("domain", "value").agg(
+            *(F.count_if(F.col("slot") == slot).alias(f"count_{slot}") for slot in slots)
+        )
+
+    def failures(self, tests: ColumnTests) -> dict[str, Column]:
+        """By test name, the aggregates over the census that count a column's failures."""
+        value = F.col("value")
+        rows = F.col(f"count_{self.members[tests.domain()].index(tests.model)}")
+        occurs = (F.col("domain") == self.numbers[tests.domain()]) & (rows > 0)
+
+        def rows_where(condition: Column) -> Column:
+            return F.zeroifnull(F.sum(F.when(occurs & condition, rows)))
+
+        failures = {}
+        if tests.not_null:
+            failures["not_null"] = rows_where(value.isNull())
+        if tests.unique:
+            failures["unique"] = F.count_if(occurs & value.isNotNull() & (rows > 1))
+        if tests.accepted:
+            failures["accepted_values"] = F.count_if(occurs & ~value.isin(*tests.accepted))
+        if tests.parent:
+            failures["relationships"] = rows_where(value.isNotNull() & (F.col("count_0") == 0))
+        return failures
+
+    def _cell(self, domain: tuple[str, str], slot: int) -> Column:
+        value = F.col(domain[1])
+        if domain not in self.by_value:
+            value = F.when(value.isNotNull(), "")
+        return F.struct(
+            F.lit(self.numbers[domain]).alias("domain"),
+            F.lit(slot).alias("slot"),
+            value.cast("string").alias("value"),
+        )
 
 
 def check_suite(models: Mapping[str, DataFrame], suite: Sequence[ColumnTests]) -> DataFrame:
-    """Run every test, whether or not others fail: one row each, with `failures` and `passed`.
-
-    The columns of a model that are only tested for nulls share one scan.
-    """
-    results = [_test_values(models, tests) for tests in suite if tests.needs_values()]
-    null_counts = defaultdict(list)
-    for tests in suite:
-        if tests.not_null and not tests.needs_values():
-            nulls = F.count_if(F.isnull(tests.column))
-            null_counts[tests.model].append(_outcome(tests, "not_null", nulls))
-    results += [_tally(models[model], outcomes) for model, outcomes in null_counts.items()]
-    return union_all(results).withColumn("passed", F.col("failures") == 0)
+    """Run every test, whether or not others fail: one row each, with `failures` and `passed`."""
+    census = _Census(suite)
+    outcomes = [
+        F.struct(F.lit(tests.model), F.lit(tests.column), F.lit(test_name), failures)
+        for tests in suite
+        for test_name, failures in census.failures(tests).items()
+    ]
+    totals = census.take(models).agg(F.array(outcomes).alias("outcomes"))
+    columns = ("model", "column_name", "test_name", "failures")
+    results = totals.select(F.inline("outcomes")).toDF(*columns)
+    return results.withColumn("passed", F.col("failures") == 0)

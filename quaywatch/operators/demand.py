@@ -150,7 +150,7 @@ def forecast_recursive(
     for step in range(1, horizon + 1):
         rolling = predict(next_day_features(rolling, step)).withColumns(advance).select(*carried)
 
-    # A plain explode would make Spark test for an empty list first, and so predict everything twice.
+    # Ahead of a plain explode Spark would test for an empty list, and so predict everything twice.
     days = rolling.select("*", F.posexplode_outer("ahead").alias("place", PREDICTION))
     step = F.col("place") + 1
     order_date = F.date_add("last_date", step).alias("order_date")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quaywatch.domain import FORECAST_DAYS
 from quaywatch.functions.numeric import percent
 from quaywatch.operators.asof import asof_join
+from quaywatch.operators.skew import find_hot_keys
 from quaywatch.schemas import INVENTORY, conform, typed_column
 
 # A shelf is one part in one warehouse.
@@ -62,6 +63,18 @@ def readings(inventory: DataFrame) -> DataFrame:
     return usable_counts(inventory).groupBy(*GRAIN).agg(F.min(STOCK).alias(STOCK))
 
 
+def _shelf_counts(inventory: DataFrame) -> DataFrame:
+    """Usable counts that are safe to sort by shelf: hot shelves are reduced to their readings.
+
+    The other shelves keep their few recounts, which the sort settles without a shuffle of its own.
+    """
+    counts = usable_counts(inventory).select(*GRAIN, STOCK)
+    hot = find_hot_keys(_filled_in(inventory), SHELF)
+    if not hot:
+        return counts
+    return counts.where(~hot.is_hot()).unionByName(readings(inventory.where(hot.is_hot())))
+
+
 def grain_conflicts(inventory: DataFrame) -> DataFrame:
     """The days on which a shelf was counted more than once, and whether the counts differ."""
     placed = conform(inventory, INVENTORY).dropna(subset=GRAIN)
@@ -95,11 +108,12 @@ def daily_position(inventory: DataFrame) -> DataFrame:
 
 def dense_grid(inventory: DataFrame) -> DataFrame:
     """Every shelf on every day from its first reading on, with the stock last counted."""
-    next_count = F.lead("snapshot_date").over(Window.partitionBy(*SHELF).orderBy("snapshot_date"))
-    spans = readings(inventory).withColumn("until", F.date_sub(next_count, 1))
-    last_day = _newest_date(_filled_in(inventory)).cast("date")
-    spans = spans.withColumn("span", F.datediff(F.coalesce("until", last_day), "snapshot_date"))
-    days = spans.withColumn("days_since_count", F.explode(F.sequence(F.lit(0), "span")))
+    lowest_last = Window.partitionBy(*SHELF).orderBy("snapshot_date", F.desc(STOCK))
+    linked = _shelf_counts(inventory).withColumn("next", F.lead("snapshot_date").over(lowest_last))
+    end = F.date_add(_newest_date(_filled_in(inventory)).cast("date"), 1)
+    spans = linked.withColumn("days", F.datediff(F.coalesce("next", end), "snapshot_date"))
+    ages = F.when(F.col("days") > 0, F.sequence(F.lit(0), F.col("days") - 1))
+    days = spans.withColumn("days_since_count", F.explode(ages))
     day = F.date_add("snapshot_date", "days_since_count").alias("snapshot_date")
     return days.select(day, *SHELF, STOCK, "days_since_count")
 
@@ -109,7 +123,9 @@ def stockout_spells(inventory: DataFrame, shipments: DataFrame) -> DataFrame:
     orders = shipments.groupBy(F.col("order_date").alias("snapshot_date"), *SHELF).agg(
         F.count("*").alias("orders"), F.sum("quantity").alias("quantity")
     )
-    empty_days = readings(inventory).where(is_stockout()).join(orders, list(GRAIN), "left")
+    # A positive count can neither be a reading of 0 nor undercut one.
+    lowest = readings(inventory.where(F.col(STOCK) <= 0))
+    empty_days = lowest.where(is_stockout()).join(orders, list(GRAIN), "left")
     # Along a run of consecutive days, the date and the row number rise in step.
     place = F.row_number().over(Window.partitionBy(*SHELF).orderBy("snapshot_date"))
     runs = empty_days.withColumn("run", F.unix_date("snapshot_date") - place)
@@ -150,7 +166,8 @@ def stockout_risk(
 
 def stock_at_order(shipments: DataFrame, inventory: DataFrame) -> DataFrame:
     """Add to each shipment its shelf's last reading up to the order, and whether that sufficed."""
-    stocked = asof_join(shipments, readings(inventory), SHELF, "order_date", "snapshot_date")
+    counts = _shelf_counts(inventory)
+    stocked = asof_join(shipments, counts, SHELF, "order_date", "snapshot_date", STOCK)
     return stocked.withColumn("can_fill", F.col(STOCK) >= F.col("quantity"))
 
 

@@ -19,6 +19,9 @@ SCAN_ORDER = ("event_sequence", "event_ts", "event_status")
 QUANTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
 ARROW = " -> "
 
+# The transitions of a shipment whose scans are all in place.
+REGULAR_TRANSITIONS = [ARROW.join(leg) for leg in pairwise(STAGES)]
+
 
 def expected_stage() -> Column:
     """The furthest stage that a shipment's status implies."""
@@ -121,11 +124,10 @@ def stage_bottlenecks(scans: DataFrame, shipments: DataFrame) -> DataFrame:
         .groupBy("warehouse_id", "leg")
         .agg(F.count("*").alias("shipment_count"), F.avg("hours").alias("avg_hours"))
     )
-    labels = F.lit([ARROW.join(leg) for leg in pairwise(STAGES)])
     slowest_first = Window.partitionBy("warehouse_id").orderBy(F.desc("avg_hours"), "leg")
     return means.select(
         "warehouse_id",
-        labels[F.col("leg")].alias("transition"),
+        F.lit(REGULAR_TRANSITIONS)[F.col("leg")].alias("transition"),
         "shipment_count",
         "avg_hours",
         F.row_number().over(slowest_first).alias("position"),

@@ -133,7 +133,9 @@ def _backlog_changes(shipments: DataFrame) -> DataFrame:
             overdue_change.alias("overdue_shipments"),
         )
 
-    story = F.array(change(opens, 1, F.lit(0)), change(due, 0, overdue), change(closes, -1, -overdue))
+    story = F.array(
+        change(opens, 1, F.lit(0)), change(due, 0, overdue), change(closes, -1, -overdue)
+    )
     changes = shipments.where(closes.isNull() | (opens < closes)).select(
         "warehouse_id", F.inline(story)
     )

@@ -19,7 +19,7 @@ from quaywatch.scratch import materialize
 
 Order = Sequence[Column | str]
 
-_COPIES_PER_TASK = 100_000
+_COPIES_PER_RUN = 5_000
 
 
 def nulls_last(*names: str) -> list[Column]:
@@ -127,9 +127,9 @@ class SlicedGroups(Groups):
 def _repeat(rows: DataFrame, times: str) -> DataFrame:
     """Emit each row as often as its `times` column says, sharing long runs among tasks."""
     repeated = rows.where(F.col(times) > 0)
-    starts = F.explode(F.sequence(F.lit(0), F.col(times) - 1, F.lit(_COPIES_PER_TASK)))
+    starts = F.explode(F.sequence(F.lit(0), F.col(times) - 1, F.lit(_COPIES_PER_RUN)))
     runs = repeated.withColumn("_start", starts)
-    length = F.least(F.col(times) - F.col("_start"), F.lit(_COPIES_PER_TASK))
+    length = F.least(F.col(times) - F.col("_start"), F.lit(_COPIES_PER_RUN))
     spread = runs.repartition(task_count(rows.sparkSession), *runs.columns)
     copies = spread.withColumn("_copy", F.explode(F.sequence(F.lit(1), length)))
     return copies.drop(times, "_start", "_copy")

@@ -13,6 +13,7 @@ from quaywatch.domain import METRICS_REPORT, QUALITY_REPORT
 from quaywatch.functions.clock import clock_literal
 from quaywatch.functions.numeric import is_finite
 from quaywatch.functions.text import one_decimal
+from quaywatch.operators.lifecycle import REGULAR_TRANSITIONS
 from quaywatch.operators.relational import greatest_per_key, top_rows
 from quaywatch.schemas import HEADLINE
 
@@ -60,11 +61,14 @@ def _report(summary: DataFrame, run_ts: datetime, report_type: str, content: Col
 def narrate_quality(profile: DataFrame, findings: DataFrame, run_ts: datetime) -> DataFrame:
     """The quality report of a run, from its profile and its findings, of which there are few."""
     summary = findings.agg(F.sort_array(F.collect_list("message")).alias("messages"))
-    size = F.format_string("The shipment table holds %,d rows.", profile.select("row_count").scalar())
+    row_count = profile.select("row_count").scalar()
+    size = F.format_string("The shipment table holds %,d rows.", row_count)
     verdict = F.when(F.size("messages") == 0, "No check fired, so the batch looks healthy.")
     verdict = verdict.otherwise(
         F.format_string(
-            "The checks raised %d finding(s). %s.", F.size("messages"), F.array_join("messages", ". ")
+            "The checks raised %d finding(s). %s.",
+            F.size("messages"),
+            F.array_join("messages", ". "),
         )
     )
     return _report(summary, run_ts, QUALITY_REPORT, F.concat_ws(" ", size, verdict))
@@ -79,7 +83,11 @@ def narrate_metrics(metrics: DataFrame, run_ts: datetime) -> DataFrame:
         words = F.format_string(wording, pick["metric_value"], pick["subject"])
         return F.when(pick.isNotNull(), words)
 
-    defined = metrics.where(F.isnotnull("subject") & is_finite(F.col("metric_value")))
+    # Lost and repeated scans make up transitions that are long but are no step of the process.
+    irregular = (F.col("metric") == "transition_avg_hours") & ~F.col("subject").isin(
+        REGULAR_TRANSITIONS
+    )
+    defined = metrics.where(is_finite(F.col("metric_value")) & ~irregular)
     prose = F.concat_ws(" ", *(sentence(*entry) for entry in METRIC_SENTENCES))
     summary = defined.agg(prose.alias("prose"))
     content = F.coalesce(F.nullif("prose", F.lit("")), F.lit("No metric could be computed."))

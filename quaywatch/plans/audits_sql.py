@@ -66,7 +66,8 @@ WITH {SCANS}, steps AS (
     SELECT id AS shipment_id, event_count,
            (SELECT coalesce(max(step) + 1 - count(*), 0) FROM steps WHERE steps.shipment_id = id)
                AS missing_steps,
-           (SELECT count(*) FROM steps WHERE steps.shipment_id = id AND scans > 1) AS repeated_steps,
+           (SELECT count(*) FROM steps WHERE steps.shipment_id = id AND scans > 1)
+               AS repeated_steps,
            (SELECT count(*) FROM backward WHERE backward.shipment_id = id) AS backward_steps,
            untimed_events
     FROM totals

@@ -138,7 +138,7 @@ class DailyBatch:
         star.run_star_tests(self.warehouse, self._staging_views(), self.options.stop_on_failed_test)
 
     def forecast(self) -> None:
-        """Replace the forecast: the model's, or the linear rule's while the history is too short."""
+        """Replace the forecast: the model's, or the linear rule's if the history is too short."""
         features = learning.feature_rows(self.warehouse.shipments.read())
         try:
             learning.publish_forecast(self.warehouse, features, self.options.model)
@@ -150,14 +150,16 @@ class DailyBatch:
     def check_quality(self) -> None:
         """Append the profile of the loaded shipments and store the drift findings."""
         import_history(self.warehouse.quality_history, self._earlier("quality_history"))
-        quality.check_quality(self.warehouse, self.warehouse.shipments.read_as_stored(), self.run_ts)
+        loaded = self.warehouse.shipments.read_as_stored()
+        quality.check_quality(self.warehouse, loaded, self.run_ts)
 
     def compute_metrics(self) -> None:
         """Store all metrics, computed from the marts and the new forecast."""
         fact = self._mart("fact_shipments")
+        with_carriers = attach_dimension(fact, self._mart("dim_carrier"), "carrier_key")
         table = metrics.metric_table(
             metrics.headline_kpis(fact, self._mart("fact_inventory_snapshot")),
-            metrics.carrier_figures(attach_dimension(fact, self._mart("dim_carrier"), "carrier_key")),
+            metrics.carrier_figures(with_carriers),
             transition_hours(self._mart("fact_shipment_status_history")),
             demand.forecast_totals(self.warehouse.forecast.read()),
         )
@@ -192,11 +194,12 @@ class DailyBatch:
         return self._with_gate(self.spark.range(1, numPartitions=1), passed=False)
 
     def _with_gate(self, row: DataFrame, passed: bool) -> DataFrame:
+        run_date = self.run_ts.date()
         gate = {
-            "run_date": F.lit(self.run_ts.date()),
+            "run_date": F.lit(run_date),
             "gate_passed": F.lit(passed),
             "raw_rows": _row_count(read_input(self.spark, self.data_dir, "raw_shipments")),
-            "quarantined_rows": _row_count(self.warehouse.quarantine.entry(self.run_ts.date()).read()),
+            "quarantined_rows": _row_count(self.warehouse.quarantine.entry(run_date).read()),
         }
         return schemas.conform(row.withColumns(gate), RUN_SUMMARY)
 

@@ -110,7 +110,10 @@ def _drill_outcomes(profiles: DataFrame) -> DataFrame:
 
 
 def fault_drill(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_ts: datetime = DEFAULT_RUN_TS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_ts: datetime = DEFAULT_RUN_TS,
 ) -> DataFrame:
     """Prove that every fault trips its check and that a restore clears it.
 

@@ -25,7 +25,8 @@ objects AS (
     SELECT * REPLACE (
         if(regexp_full_match(quantity, '[+-]?[0-9]+'), try_cast(quantity AS INTEGER), NULL)
             AS quantity,
-        if(regexp_full_match(cost, '[+-]?[0-9]*[.]?[0-9]*'), try_cast(cost AS DOUBLE), NULL) AS cost,
+        if(regexp_full_match(cost, '[+-]?[0-9]*[.]?[0-9]*'), try_cast(cost AS DOUBLE), NULL)
+            AS cost,
         {TYPED_DATES}
     ) FROM texts
 ), batches AS (

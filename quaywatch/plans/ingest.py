@@ -73,7 +73,10 @@ def stage_extract(warehouse: Warehouse, tagged: DataFrame, run_date: date) -> Ga
 
 
 def validate_shipments(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_ts: datetime = DEFAULT_RUN_TS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_ts: datetime = DEFAULT_RUN_TS,
 ) -> DataFrame:
     """Stage the good rows of the extract and quarantine the rest.
 
@@ -94,7 +97,10 @@ def validate_shipments(
 
 
 def quarantine_shipments(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_ts: datetime = DEFAULT_RUN_TS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_ts: datetime = DEFAULT_RUN_TS,
 ) -> DataFrame:
     """Replace the run date's quarantine with the rejected rows, as received and with reasons."""
     rejects = validation.quarantined_rows(tagged_extract(spark, data_dir))

@@ -145,7 +145,8 @@ def demand_model_tuning(
         for position, tried in enumerate(ranked, start=1)
     ]
     holdout_mae = F.when(F.col("is_best"), warehouse.forecast_errors.read().select("mae").scalar())
-    return results.replace(small_table(spark, trials, TRIALS).withColumn("holdout_mae", holdout_mae))
+    report = small_table(spark, trials, TRIALS).withColumn("holdout_mae", holdout_mae)
+    return results.replace(report)
 
 
 def late_delivery_risk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ STATUS_TRANSITION_HOURS = f"""
 SELECT transition, count(*) AS pairs, {tenths("sum(hours)", "count(hours)")} AS avg_hours
 FROM (
     SELECT event_status || ' -> ' || next_status AS transition,
-           (epoch(date_trunc('hour', next_ts)) - epoch(date_trunc('hour', event_ts))) / 3600 AS hours
+           epoch(date_trunc('hour', next_ts) - date_trunc('hour', event_ts)) / 3600 AS hours
     FROM ({NEXT_STATUS_EVENT}) WHERE next_ts IS NOT NULL
 )
 GROUP BY transition

@@ -24,7 +24,9 @@ def load_shipments(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return reload_shipments(warehouse)
 
 
-def load_status_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_status_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Load every row of the scan log, with its time parsed."""
     scans = read_input(spark, data_dir, "shipment_status_history")
     return Warehouse(spark, out_dir).status_history.load(scans)

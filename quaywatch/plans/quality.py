@@ -30,14 +30,20 @@ def _open(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[Ware
 
 
 def profile_shipments(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_ts: datetime = DEFAULT_RUN_TS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_ts: datetime = DEFAULT_RUN_TS,
 ) -> DataFrame:
     """Append a profile of the loaded shipments to the history, and show it."""
     return drift.flatten_profiles(append_profile(*_open(spark, data_dir, out_dir), run_ts))
 
 
 def quality_check_run(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_ts: datetime = DEFAULT_RUN_TS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_ts: datetime = DEFAULT_RUN_TS,
 ) -> DataFrame:
     """Profile the loaded shipments and say in words how they drifted since the previous run."""
     return check_quality(*_open(spark, data_dir, out_dir), run_ts)

@@ -36,7 +36,10 @@ def write_digest(
 
 
 def narrate_run_reports(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_ts: datetime = DEFAULT_RUN_TS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_ts: datetime = DEFAULT_RUN_TS,
 ) -> DataFrame:
     """Put the run's drift findings and metrics into two short reports, and append them."""
     warehouse = Warehouse(spark, out_dir)

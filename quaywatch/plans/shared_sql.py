@@ -32,7 +32,9 @@ def tenths(numerator: str, denominator: str) -> str:
 
 DELIVERED = "count(*) FILTER (status = 'delivered')"
 DELAYED = "count(*) FILTER (status = 'delayed')"
-ON_TIME = "count(*) FILTER (status = 'delivered' AND actual_delivery_date <= promised_delivery_date)"
+ON_TIME = (
+    "count(*) FILTER (status = 'delivered' AND actual_delivery_date <= promised_delivery_date)"
+)
 OTIF_PCT = tenths(f"100 * {ON_TIME}", DELIVERED)
 DELAY_RATE_PCT = tenths(f"100 * {DELAYED}", "count(*)")
 AVG_LEAD_TIME = tenths("sum(actual_delivery_date - order_date)", "count(actual_delivery_date)")

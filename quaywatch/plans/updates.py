@@ -40,6 +40,12 @@ DEFAULT_CUT = date(2024, 5, 6)
 # Sources deliver at least once, so the first load may well come again after the second.
 DEFAULT_LOADS = (Load(until=DEFAULT_CUT), Load(after=DEFAULT_CUT), Load(until=DEFAULT_CUT))
 
+DIMENSION_NAMES = {
+    "dim_carrier": "carrier_name",
+    "dim_warehouse": "warehouse_id",
+    "dim_part": "part_name",
+}
+
 
 def merge_updates(table: UpsertTable, updates: DataFrame) -> None:
     """Upsert the updates that are newer than what the table holds, in one commit."""
@@ -77,10 +83,9 @@ class IncrementalStar:
         self.spark = warehouse.spark
         versioned_fact = schemas.declare(schemas.FACT_SHIPMENTS, schemas.VERSION)
         self.fact = warehouse.upsert_table("current/fact_shipments", versioned_fact, "shipment_id")
-        names = {"dim_carrier": "carrier_name", "dim_warehouse": "warehouse_id", "dim_part": "part_name"}
         self.dimensions = {
             mart: warehouse.upsert_table(f"current/{mart}", MART_SCHEMAS[mart], name)
-            for mart, name in names.items()
+            for mart, name in DIMENSION_NAMES.items()
         }
 
     def create(self, shipments: DataFrame) -> None:

@@ -86,7 +86,7 @@ def generate_shipments(
 def snapshot_grid(
     shelves: DataFrame, end: date, days: int = SNAPSHOT_DAYS, seed: int = SEED
 ) -> DataFrame:
-    """Raw stock counts of every part and warehouse pair in `shelves`, for the `days` up to `end`."""
+    """Raw stock counts of every part and warehouse pair of `shelves`, for `days` up to `end`."""
     calendar = F.sequence(F.date_sub(F.lit(end), days - 1), F.lit(end))
     grid = shelves.withColumn("snapshot_date", F.explode(calendar))
     cell = F.struct("snapshot_date", "part_name", "warehouse_id")

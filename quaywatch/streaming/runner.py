@@ -53,7 +53,9 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-def run_stream(warehouse: Warehouse, name: str, rows: DataFrame, sink: BatchSink, pace: Pace) -> None:
+def run_stream(
+    warehouse: Warehouse, name: str, rows: DataFrame, sink: BatchSink, pace: Pace
+) -> None:
     """Hand the new or changed rows of every micro-batch to `sink`, checkpointing under `name`."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = (

@@ -51,7 +51,7 @@ def stream_hourly_event_counts(
     table = warehouse.upsert_table("streams/hourly_counts", HOURLY_COUNTS, *key)
 
     # In a stream, the current time is that of the micro-batch, and a replay keeps it. A scan is new
-    # if all its sightings share one. Unlike `dropDuplicates`, this merges copies before the shuffle.
+    # if all its sightings share one. Unlike `dropDuplicates`, this merges copies within each task.
     identity = ["shipment_id", "event_status", "event_ts"]
     sightings = (
         _scans(spark, data_dir, pace)

@@ -15,7 +15,8 @@ NAN, INFINITY = float("nan"), float("inf")
 MAX_INT = 2**31 - 1
 
 # Two spellings of é, and a pair whose code point order differs from its UTF-16 order.
-PARTS = ["bolt"] * 6 + ["Bolt", "bolt ", "café", "café", "～", "\U0001f529", "", None]
+PARTS = ["caf\u00e9", "cafe\u0301", "\uff5e", "\U0001f529"]
+PARTS += ["Bolt", "bolt ", "", None] + ["bolt"] * 6
 CARRIERS = ["Fast"] * 4 + ["fast", "O'Neil, \"Sons\"", "霧", "all", "", None]
 WAREHOUSES = ["W1"] * 4 + ["W2", "w2", None]
 STATUSES = [*SHIPMENT_STATUSES * 3, "delivered", "delivered", None]
@@ -30,6 +31,7 @@ BROKEN_PAYLOADS += ['[{"status":"x"}]', '{"status":"x"} trailing', '{"status":"x
 
 def _shipment(random: Random, shipment_id: str | None) -> dict:
     ordered = day(random.randint(55, 100))
+    arrivals = [ordered + timedelta(days=lead) for lead in (-1, 0, 5)]
     carrier = random.choice(CARRIERS)
     odd_costs = [NAN, INFINITY] if carrier == "fast" else [0.0, 0.005, 90_000.0]
     return {
@@ -43,7 +45,7 @@ def _shipment(random: Random, shipment_id: str | None) -> dict:
         "warehouse_id": random.choice(WAREHOUSES),
         "order_date": ordered,
         "promised_delivery_date": ordered + timedelta(days=random.randint(-2, 8)),
-        "actual_delivery_date": random.choice([None, *(ordered + timedelta(n) for n in (-1, 0, 5))]),
+        "actual_delivery_date": random.choice([None, *arrivals]),
     }
 
 
@@ -80,7 +82,7 @@ def _inventory(random: Random) -> list[tuple]:
         counted_on = day(random.randint(70, 90)).isoformat()
         return (
             counted_on if random.random() < 0.9 else random.choice([*BAD_DATES, "2024-13-01"]),
-            random.choice([*PARTS[4:10], "never shipped", None]),
+            random.choice([*PARTS[:2], "bolt", "bolt", "bolt ", "never shipped", None]),
             random.choice([*WAREHOUSES, "W9"]),
             random.choice([0, 0, 0, 0, 3, 8, 20, -2, None, MAX_INT, -MAX_INT - 1]),
             random.choice([1.5, 1.5, 2.25, 2.25, None, None, NAN]),
@@ -97,8 +99,8 @@ def _feed(random: Random) -> list[tuple]:
         if dirty:
             if random.random() < 0.3:
                 return random.choice(BROKEN_PAYLOADS)
-            name = random.choice(["QUANTITY", "Cost", "cost", "order_date", "status", "shipment_id"])
-            fields += [(name, random.choice(BAD_NUMBERS)), (random.choice(["KEY", "É"]), None)]
+            name = random.choice(["QUANTITY", "Cost", "order_date", "status", "shipment_id"])
+            fields += [(name, random.choice(BAD_NUMBERS)), (random.choice("\u212aÉ"), None)]
         fields = [field for field in fields if (batch, field[0]) != (4, "warehouse_id")]
         return "{" + ",".join(f"{json.dumps(k)}: {json.dumps(v)}" for k, v in fields) + "} "
 
