@@ -30,7 +30,7 @@ _PLAUSIBLE_DAYS = (0, 60)
 def _with_order_features(shipments: DataFrame, recent_days: int) -> DataFrame:
     promised_days = F.datediff("promised_delivery_date", "order_date")
     shortest, longest = map(F.lit, _PLAUSIBLE_DAYS)
-    cutoff = F.date_sub(greatest_value(shipments, "order_date"), recent_days)
+    cutoff = greatest_value(shipments, F.date_sub("order_date", recent_days))
     return shipments.withColumns(
         {
             "promised_days": promised_days,

@@ -46,3 +46,17 @@ def parse_shipments(lines: DataFrame) -> DataFrame:
     """Add the typed shipment columns to every line. Absent and unreadable fields are null."""
     texts = with_fields(lines).select(*FEED.names, *field_texts(SHIPMENTS.names))
     return conform(texts, declare(FEED, SHIPMENTS))
+
+
+def resent_ids(lines: DataFrame) -> DataFrame:
+    """The non-blank shipment ids that came in more than one batch, and between which days."""
+    ids = with_fields(lines).select("batch_date", *field_texts(["shipment_id"]))
+    # Blank ids are counted as zero batches, because a filter on the id would parse each line again.
+    has_id = F.trim("shipment_id") != ""
+    spans = ids.groupBy("shipment_id").agg(
+        F.count_distinct(F.when(has_id, F.col("batch_date"))).alias("batch_count"),
+        F.count("*").alias("line_count"),
+        F.min("batch_date").alias("first_batch_date"),
+        F.max("batch_date").alias("last_batch_date"),
+    )
+    return spans.where(F.col("batch_count") > 1)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quaywatch.domain import FORECAST_DAYS
 from quaywatch.functions.numeric import percent
 from quaywatch.operators.asof import asof_join
+from quaywatch.operators.relational import greatest_value
 from quaywatch.operators.skew import find_hot_keys
 from quaywatch.schemas import INVENTORY, conform, typed_column
 
@@ -25,20 +26,26 @@ def is_stockout() -> Column:
     return F.col(STOCK).eqNullSafe(0)
 
 
-def _newest_date(inventory: DataFrame) -> Column:
-    """The latest readable date, in the form in which it is stored.
+def _readable_dates(inventory: DataFrame) -> DataFrame:
+    """The distinct dates as `stored` and as a typed `day`; both are null if it is unreadable."""
+    dates = inventory.groupBy("snapshot_date").agg(
+        typed_column(inventory, INVENTORY["snapshot_date"]).alias("day")
+    )
+    return dates.select(F.when(F.isnotnull("day"), F.col("snapshot_date")).alias("stored"), "day")
 
-    ISO text sorts like the dates it stands for. Left as text, only the distinct values need
-    parsing, and a filter on the result can skip the files of other days.
-    """
-    dates = inventory.select("snapshot_date").distinct()
-    readable = typed_column(dates, INVENTORY["snapshot_date"]).isNotNull()
-    return dates.agg(F.max(F.when(readable, F.col("snapshot_date")))).scalar()
+
+def _newest_day(inventory: DataFrame, plus_days: int = 0) -> Column:
+    return greatest_value(_readable_dates(inventory), F.date_add("day", plus_days))
 
 
 def latest_snapshot(inventory: DataFrame) -> DataFrame:
-    """The rows of the whole table's latest date, with that date typed."""
-    newest = inventory.where(F.col("snapshot_date") == _newest_date(inventory))
+    """The rows of the whole table's latest date, with that date typed.
+
+    ISO text sorts like the dates it stands for. Compared as stored, the date lets the scan skip
+    the files of other days.
+    """
+    latest = greatest_value(_readable_dates(inventory), "stored")
+    newest = inventory.where(F.col("snapshot_date") == latest)
     return newest.withColumn("snapshot_date", F.col("snapshot_date").try_cast("date"))
 
 
@@ -110,7 +117,7 @@ def dense_grid(inventory: DataFrame) -> DataFrame:
     """Every shelf on every day from its first reading on, with the stock last counted."""
     lowest_last = Window.partitionBy(*SHELF).orderBy("snapshot_date", F.desc(STOCK))
     linked = _shelf_counts(inventory).withColumn("next", F.lead("snapshot_date").over(lowest_last))
-    end = F.date_add(_newest_date(_filled_in(inventory)).cast("date"), 1)
+    end = _newest_day(_filled_in(inventory), plus_days=1)
     spans = linked.withColumn("days", F.datediff(F.coalesce("next", end), "snapshot_date"))
     ages = F.when(F.col("days") > 0, F.sequence(F.lit(0), F.col("days") - 1))
     days = spans.withColumn("days_since_count", F.explode(ages))
@@ -149,9 +156,9 @@ def stockout_risk(
         .groupBy("part_name")
         .agg(F.sum(F.greatest(STOCK, F.lit(0))).alias("units_on_hand"))
     )
-    age = F.datediff(_newest_date(counted).cast("date"), "order_date")
+    ordered = F.col("order_date")
+    recent = shipments.where(ordered.between(_newest_day(counted, 1 - days), _newest_day(counted)))
     demand_name = f"demand_{days}d"
-    recent = shipments.where(age.between(0, days - 1))
     demand = recent.groupBy("part_name").agg(F.sum("quantity").alias(demand_name))
 
     units, demanded = F.col("units_on_hand"), F.zeroifnull(demand_name)

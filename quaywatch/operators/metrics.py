@@ -119,6 +119,28 @@ def rolling_otif(shipments: DataFrame, days: int = 28) -> DataFrame:
     )
 
 
+def fill_rates(deliveries: DataFrame) -> DataFrame:
+    """Per warehouse, how many deliveries were on time, were covered by stock, and were both.
+
+    `deliveries` have `can_fill`. Those from a shelf that was not counted before the order cannot
+    be judged, and count only in `delivered_count`.
+    """
+    judged, in_full, on_time = F.isnotnull("can_fill"), F.col("can_fill"), F.col("is_on_time")
+
+    def share(hit: Column, among: Column) -> Column:
+        return percent(F.count_if(hit & among), F.count_if(among))
+
+    sent = deliveries.where(F.isnotnull("warehouse_id"))
+    return sent.groupBy("warehouse_id").agg(
+        F.count("*").alias("delivered_count"),
+        F.count_if(judged).alias("judged_count"),
+        share(on_time, judged).alias("on_time_pct"),
+        share(in_full, judged).alias("in_full_pct"),
+        share(on_time & in_full, judged).alias("on_time_in_full_pct"),
+        share(on_time, ~in_full).alias("on_time_when_short_pct"),
+    )
+
+
 def _backlog_changes(shipments: DataFrame) -> DataFrame:
     """Per warehouse and day, the net effect of shipments opening, falling overdue and closing."""
     opens, closes = F.col("order_date"), delivery_day()

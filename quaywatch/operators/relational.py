@@ -55,6 +55,6 @@ def top_rows(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
     return rows.orderBy(*order).limit(count).select(position.alias("position"), "*")
 
 
-def greatest_value(rows: DataFrame, column: str) -> Column:
+def greatest_value(rows: DataFrame, column: Column | str) -> Column:
     """The column's maximum over the whole table, as a subquery that filters can push to a scan."""
     return rows.agg(F.max(column)).scalar()

@@ -89,7 +89,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
     table_pieces = _PIECES_PER_TASK * task_count(spark)
 
-    sample = rows.select(*keys).sample(fraction, SEED)
+    # Unlike `sample`, a filter moves below any parsing that the keys depend on.
+    sample = rows.where(F.rand(SEED) < fraction)
     counts = (
         sample.select(_as_text([F.col(name) for name in keys]).alias("key"))
         .rollup("key")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quaywatch import schemas
 from quaywatch.operators import drift, validation
-from quaywatch.operators.feed import parse_shipments
+from quaywatch.operators.feed import parse_shipments, resent_ids
 from quaywatch.scratch import cached, materialize
 from quaywatch.sources.inputs import read_input
 from quaywatch.sources.warehouse import Warehouse
@@ -49,6 +49,11 @@ def backfill_feed_batches(
     return verdicts.join(stored, "batch_date", "left").fillna({"loaded_rows": 0})
 
 
+def feed_resent_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ids that several batches sent, which a backfill would store once for each."""
+    return resent_ids(read_input(spark, data_dir, "shipment_feed"))
+
+
 def feed_drift_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find jumps in volume, null rates and statuses between neighbouring batches."""
     return drift.feed_drift(read_input(spark, data_dir, "shipment_feed"))

@@ -48,6 +48,13 @@ SELECT batch_date, count(*) AS total_rows, count(*) FILTER (rejected) AS quarant
 FROM judged GROUP BY batch_date
 """
 
+FEED_RESENT_SHIPMENTS = f"""
+WITH {PARSED_LINES}
+SELECT shipment_id, count(DISTINCT batch_date) AS batch_count, count(*) AS line_count,
+       min(batch_date) AS first_batch_date, max(batch_date) AS last_batch_date
+FROM lines WHERE replace(shipment_id, ' ', '') <> '' GROUP BY shipment_id HAVING batch_count > 1
+"""
+
 FEED_DRIFT_FINDINGS = f"""
 WITH {PARSED_LINES}, figures AS (
     UNPIVOT (

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quaywatch.operators import demand, metrics
+from quaywatch.operators.inventory import SHELF, stock_at_order
+from quaywatch.operators.star import is_delivered
 from quaywatch.plans.lifecycle import status_transition_hours
 from quaywatch.plans.star import stg_shipments
 from quaywatch.sources.inputs import read_input
@@ -40,6 +42,14 @@ def carrier_rolling_otif(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.rolling_otif(stg_shipments(spark, data_dir))
 
 
+def warehouse_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the "in full" that the on-time rate lacks, and show what short stock does to it."""
+    counts = read_input(spark, data_dir, "inventory_snapshots")
+    deliveries = stg_shipments(spark, data_dir).where(is_delivered())
+    orders = deliveries.select(*SHELF, "order_date", "quantity", "is_on_time")
+    return metrics.fill_rates(stock_at_order(orders, counts))
+
+
 def open_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the open and the overdue shipments of each warehouse on each day."""
     return metrics.open_backlog(read_input(spark, data_dir, "shipments"))

@@ -1,7 +1,7 @@
 """What the jobs in `metrics` return, in DuckDB SQL."""
 
 from quaywatch.plans.demand_sql import FORECAST_TOTALS
-from quaywatch.plans.inventory_sql import LATEST_INVENTORY_SNAPSHOT
+from quaywatch.plans.inventory_sql import LATEST_INVENTORY_SNAPSHOT, STOCK_AT_ORDER
 from quaywatch.plans.lifecycle_sql import STATUS_TRANSITION_HOURS
 from quaywatch.plans.shared_sql import AVG_LEAD_TIME, DELAY_RATE_PCT, ON_TIME, OTIF_PCT, tenths
 
@@ -58,6 +58,24 @@ WHERE day BETWEEN delivery_day - 27 AND delivery_day
 GROUP BY carrier_name, delivery_day
 """
 
+WAREHOUSE_FILL_RATES = f"""
+SELECT warehouse_id, delivered_count, covered + short AS judged_count,
+       {tenths("100 * (covered_on_time + short_on_time)", "judged_count")} AS on_time_pct,
+       {tenths("100 * covered", "judged_count")} AS in_full_pct,
+       {tenths("100 * covered_on_time", "judged_count")} AS on_time_in_full_pct,
+       {tenths("100 * short_on_time", "short")} AS on_time_when_short_pct
+FROM (
+    SELECT warehouse_id, count(*) AS delivered_count,
+           count(*) FILTER (can_fill) AS covered, count(*) FILTER (NOT can_fill) AS short,
+           count(*) FILTER (can_fill AND actual_delivery_date <= promised_delivery_date)
+               AS covered_on_time,
+           count(*) FILTER (NOT can_fill AND actual_delivery_date <= promised_delivery_date)
+               AS short_on_time
+    FROM shipments JOIN ({STOCK_AT_ORDER}) USING (shipment_id)
+    WHERE status = 'delivered' AND warehouse_id IS NOT NULL GROUP BY warehouse_id
+)
+"""
+
 OPEN_BACKLOG_DAILY = """
 WITH spans AS (
     SELECT *, least(

@@ -177,3 +177,11 @@ def fact_inventory_snapshot(
     staged = star.stg_inventory_snapshots(read_input(spark, data_dir, "inventory_snapshots"))
     fact = star.fact_inventory_snapshot(staged, warehouses)
     return marts["fact_inventory_snapshot"].replace(fact)
+
+
+def fact_shipment_status_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Replace the scan fact, which holds every scan with its time parsed."""
+    staged = star.stg_status_history(read_input(spark, data_dir, "shipment_status_history"))
+    return Warehouse(spark, out_dir).marts["fact_shipment_status_history"].replace(staged)

@@ -1,6 +1,6 @@
 """What the jobs in `star` return, in DuckDB SQL."""
 
-from quaywatch.plans.shared_sql import FACT_COLUMNS, STAGE_NAMES, STATUS_NAMES, as_date
+from quaywatch.plans.shared_sql import FACT_COLUMNS, SCANS, STAGE_NAMES, STATUS_NAMES, as_date
 
 STG_SHIPMENTS = """
 SELECT *,
@@ -38,6 +38,8 @@ LEFT JOIN ({DIM_PART}) USING (part_name)
 LEFT JOIN ({DIM_WAREHOUSE}) USING (warehouse_id)
 """
 
+FACT_SHIPMENT_STATUS_HISTORY = f"WITH {SCANS} SELECT * FROM scans"
+
 _MODELS = f"""
 stg_shipments AS ({STG_SHIPMENTS}),
 stg_inventory_snapshots AS (FROM inventory_snapshots),

@@ -7,8 +7,13 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quaywatch.session import defaults
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Lets Spark size cached partitions, and so the files written from them, by their bytes.
+_CACHE_DEFAULTS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as the session names it.
@@ -41,7 +46,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the actions of one block. Lost blocks are recomputed from their lineage."""
-    rows.persist()
+    with defaults(rows.sparkSession, _CACHE_DEFAULTS):
+        rows.persist()
     try:
         yield rows
     finally:

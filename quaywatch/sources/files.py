@@ -32,6 +32,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(entry.getPath().toString() for entry in system.globStatus(location) or [])
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in a folder."""
+    system, location = _resolve(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def read_record(spark: SparkSession, path: str) -> dict:
     """Read a record that `write_record` stored."""
     system, location = _resolve(spark, path)

@@ -121,7 +121,9 @@ class DatedTable:
     def replace_days(self, rows: DataFrame, days: Iterable[date]) -> None:
         """Make `rows` the whole content of `days`, and leave the other days alone."""
         rewritten = self.days().intersection(days)
-        writer = conform(rows, self.schema).write.partitionBy(self.date_column)
+        # Gathers small days and splits large ones, instead of writing a file per task and day.
+        by_day = conform(rows, self.schema).hint("rebalance", self.date_column)
+        writer = by_day.write.partitionBy(self.date_column)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
         if rewritten:
             # A dynamic overwrite skips the days that now have no rows.

@@ -30,7 +30,7 @@ class UpsertTable:
     An upsert writes only the changed rows, to a new folder, and then records a commit. Readers
     follow the last commit, so a write that stops midway leaves the previous table as it was. The
     notes of a commit let a job store its progress together with the rows. Once there are
-    `max_changes` change folders, the next upsert first folds them into a new base.
+    `max_changes` change folders, the next upsert first folds the newest ones together.
     """
 
     spark: SparkSession
@@ -58,9 +58,7 @@ class UpsertTable:
     def upsert(self, rows: DataFrame, **notes: object) -> None:
         """Insert `rows`, which hold each key at most once, in place of rows with the same key."""
         last = self._last_commit()
-        folders = last.folders
-        if len(folders) > self.max_changes:
-            folders = [self._write(self._merged(folders))]
+        folders = self._fold(last.folders) if len(last.folders) > self.max_changes else last.folders
         self._commit(last, [*folders, self._write(rows)], notes)
 
     def unused_folders(self) -> list[str]:
@@ -69,6 +67,14 @@ class UpsertTable:
         names = files.list_names(self.spark, f"{self.path}/data")
         return [self._folder(name) for name in names if name not in used]
 
+    def _fold(self, folders: Sequence[str]) -> list[str]:
+        """Merge the newest folders. A large one is rewritten only once its changes outweigh it."""
+        sizes = [files.total_bytes(self.spark, self._folder(name)) for name in folders]
+        last_pair = len(folders) - 2
+        outweighed = (n for n in range(last_pair) if sizes[n] <= sum(sizes[n + 1 :]))
+        first = next(outweighed, last_pair)
+        return [*folders[:first], self._write(self._merged(folders[first:]))]
+
     def _merged(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return empty(self.spark, self.schema)

@@ -1,11 +1,11 @@
 """Reading an input as a stream, and driving a stream into stored tables."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quaywatch.session import defaults
 from quaywatch.sources.inputs import INPUT_SCHEMAS, input_path
 from quaywatch.sources.warehouse import Warehouse
 
@@ -41,18 +41,6 @@ def stream_input(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> D
     return reader.option("maxFilesPerTrigger", pace.max_files).parquet(pattern)
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    unset = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_DEFAULTS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def run_stream(
     warehouse: Warehouse, name: str, rows: DataFrame, sink: BatchSink, pace: Pace
 ) -> None:
@@ -64,7 +52,7 @@ def run_stream(
         .trigger(**trigger)
         .foreachBatch(sink)
     )
-    with _state_defaults(warehouse.spark):
+    with defaults(warehouse.spark, STATE_DEFAULTS):
         query = writer.start()
     try:
         query.awaitTermination()

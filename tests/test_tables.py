@@ -14,7 +14,7 @@ from quaywatch.sources import files
 from quaywatch.sources.tables import TableNotReady
 from quaywatch.sources.upsert_table import UpsertTable
 from quaywatch.sources.warehouse import Warehouse
-from tests.builders import day, files_under, frame
+from tests.builders import day, frame
 from tests.comparing import assert_rows
 
 PAIRS = schemas.declare(name=schemas.TEXT, amount=schemas.INT)
@@ -80,16 +80,18 @@ def test_upserts_give_the_same_rows_before_and_after_folding(spark, tmp_path):
     assert table.notes() == {"number": 5}
     in_use = {path.split("/")[-2] for path in table.read().inputFiles()}
     unused = {Path(folder).name for folder in table.unused_folders()}
-    assert len(in_use) == 2
+    assert unused and len(in_use) <= 1 + table.max_changes
     assert unused == {folder.name for folder in (tmp_path / "data").iterdir()} - in_use
 
 
-def test_an_upsert_leaves_the_existing_files_alone(spark, warehouse):
-    table = warehouse.upsert_table("t", PAIRS, "name")
-    table.replace(frame(spark, PAIRS, [("a", 1), ("b", 1)]))
-    before = files_under(table.path)
-    table.upsert(frame(spark, PAIRS, [("a", 2)]))
-    assert before.items() <= files_under(table.path).items()
+def test_small_upserts_never_rewrite_a_large_base(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), PAIRS, ["name"], max_changes=2)
+    table.replace(spark.range(20_000).select(F.col("id").alias("name"), F.lit(0).alias("amount")))
+    base_files = set(table.read().inputFiles())
+    for number in range(5):
+        table.upsert(frame(spark, PAIRS, [("7", number)]))
+    assert base_files < set(table.read().inputFiles())
+    assert_rows(table.read().agg(F.count("*"), F.sum("amount")), [(20_000, 4)])
 
 
 def test_a_failed_upsert_leaves_the_previous_table(spark, warehouse):
