@@ -66,7 +66,7 @@ def daily(args: Namespace) -> None:
     options = BatchOptions(not args.keep_going, send=partial(post_text, url) if url else None)
     batch = DailyBatch(_warehouse(args), args.data_dir, args.run_ts, options)
     batch.run()
-    _show(batch.summary())
+    _show(batch.summary.read())
 
 
 def jobs(_: Namespace) -> None:

@@ -48,7 +48,7 @@ def table_diff(new: DataFrame, old: DataFrame, key: str) -> DataFrame:
 
 def _periods(versions: DataFrame, groups: Groups) -> DataFrame:
     by_time = ["changed_at"]
-    timeline = greatest_per_key(versions, ["shipment_id", "changed_at"], ["update_id"])
+    timeline = greatest_per_key(groups.gather(versions), ["shipment_id", *by_time], ["update_id"])
     # A struct tells "no earlier version" from "an earlier version without status".
     status = F.struct("status")
     linked = groups.with_previous(timeline.drop("update_id"), by_time, "before", status)

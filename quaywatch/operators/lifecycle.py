@@ -12,7 +12,7 @@ from quaywatch.domain import DELAYED, DELIVERED, SEED, STAGES
 from quaywatch.functions import clock
 from quaywatch.functions.hashing import draw_integer
 from quaywatch.functions.numeric import rounded_ratio
-from quaywatch.operators.ordered_groups import nulls_last, per_group
+from quaywatch.operators.ordered_groups import Groups, nulls_last, per_group
 from quaywatch.operators.star import delivery_day
 
 SCAN_ORDER = ("event_sequence", "event_ts", "event_status")
@@ -134,41 +134,37 @@ def stage_bottlenecks(scans: DataFrame, shipments: DataFrame) -> DataFrame:
     )
 
 
-def audit_scans(scans: DataFrame) -> DataFrame:
-    """The shipments whose scans skip, repeat or backdate a stage, or lack a time.
-
-    Scans are reduced to one row per stage number first, so a reused label reaches the window small.
-    """
+def _audit(scans: DataFrame, groups: Groups) -> DataFrame:
     step = F.when(F.col("event_sequence") >= 0, F.col("event_sequence").cast("long"))
     steps = (
-        scans.where(F.isnotnull("shipment_id"))
+        groups.gather(scans)
         .groupBy("shipment_id", step.alias("step"))
         .agg(
             F.count("*").alias("scans"),
             F.count_if(F.isnull("event_ts")).alias("untimed"),
-            F.min("event_ts").alias("first_ts"),
+            F.min(F.when(step.isNotNull(), F.col("event_ts"))).alias("step_ts"),
         )
     )
-    lower_steps = (
-        Window.partitionBy("shipment_id")
-        .orderBy(F.asc_nulls_last("step"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    steps = steps.withColumn("lower_ts", F.last("first_ts", ignorenulls=True).over(lower_steps))
+    timed_first = [F.isnull("step_ts"), "step"]
+    linked = groups.with_previous(steps, timed_first, "lower_ts", F.col("step_ts"))
 
-    is_step = F.isnotnull("step")
     faults = {
-        "missing_steps": F.coalesce(F.max("step") + 1 - F.count("step"), F.lit(0)),
-        "repeated_steps": F.count_if(is_step & (F.col("scans") > 1)),
-        "backward_steps": F.count_if(is_step & (F.col("first_ts") < F.col("lower_ts"))),
+        "missing_steps": F.zeroifnull(F.max("step") + 1 - F.count("step")),
+        "repeated_steps": F.count_if(F.isnotnull("step") & (F.col("scans") > 1)),
+        "backward_steps": F.count_if(F.col("step_ts") < F.col("lower_ts")),
         "untimed_events": F.sum("untimed"),
     }
-    audited = steps.groupBy("shipment_id").agg(
+    audited = linked.groupBy("shipment_id").agg(
         F.sum("scans").alias("event_count"), *(count.alias(name) for name, count in faults.items())
     )
     return audited.where(F.greatest(*faults) > 0)
 
 
+def audit_scans(scans: DataFrame) -> DataFrame:
+    """The shipments whose scans skip, repeat or backdate a stage number, or lack a time."""
+    return per_group(scans.where(F.isnotnull("shipment_id")), ["shipment_id"], _audit)
+
+
 def reconcile_status(shipments: DataFrame, scans: DataFrame) -> DataFrame:
     """The shipments whose furthest scan is missing or is not the one their status implies."""
     staged = scans.select("shipment_id", "event_sequence", "event_status").dropna()

@@ -33,6 +33,10 @@ class Groups:
 
     keys: Sequence[str]
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring each group together if that is safe, so that all later steps share one shuffle."""
+        return rows.repartition(*self.keys)
+
     def with_next(self, rows: DataFrame, order: Order, name: str, value: Column) -> DataFrame:
         """Add the `value` of the following row, which is null on a group's last row."""
         return self._with_neighbour(rows, order, name, value, 1)
@@ -75,6 +79,9 @@ class SlicedGroups(Groups):
 
     slices: int | None = None
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        return rows
+
     def with_next_row(self, rows: DataFrame, order: Order, name: str) -> DataFrame:
         # No range can part exact copies, so they are counted first. All but one lead to a twin.
         itself = self._other_columns(rows)

@@ -64,10 +64,10 @@ class HotKeys:
     def salt(self, rows: DataFrame) -> Column:
         """The piece, from 0, that each of `rows` belongs to.
 
-        The input partition is hashed along with the values, which spreads exact copies too. Neither
+        The input partition counts along with the values, which spreads exact copies too. Neither
         changes when a task is retried, as a random salt or a row counter could.
         """
-        scatter = F.hash(F.spark_partition_id(), *rows.columns)
+        scatter = F.hash(*rows.columns).cast("long") + F.spark_partition_id()
         return F.when(self.is_hot(), F.pmod(scatter, self.pieces())).otherwise(0)
 
     def _key(self) -> Column:

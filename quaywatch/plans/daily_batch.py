@@ -75,6 +75,7 @@ class DailyBatch:
         self.options = options
         self.name = run_name(run_ts)
         self.run_log = RunLog(self.spark, warehouse.path("runs/steps"), self.name)
+        self.summary = warehouse.append_table("runs/summaries", RUN_SUMMARY).entry(self.name)
         self.steps = (
             self.validate,
             self.stage_events,
@@ -88,6 +89,7 @@ class DailyBatch:
             self.compute_metrics,
             self.narrate,
             self.publish,
+            self.summarize,
         )
 
     def run(self, until: str | None = None) -> None:
@@ -171,12 +173,12 @@ class DailyBatch:
         reports.append_reports(self.warehouse, self.run_ts)
 
     def publish(self) -> None:
-        """Store the digest, and send it if a sender is set."""
+        """Store the digest, and send it if a sender is set. A restart may send it once more."""
         history = self.warehouse.run_reports.read()
         reports.write_digest(self.warehouse, self._kpis(), history, self.run_ts, self.options.send)
 
-    def summary(self) -> DataFrame:
-        """One row on a finished run, counted from what it stored."""
+    def summarize(self) -> None:
+        """Store one row on the run, counted from its tables before a later run replaces them."""
         warehouse = self.warehouse
         stored = {
             "staged_rows": warehouse.staged_shipments.read(),
@@ -187,7 +189,7 @@ class DailyBatch:
             "findings": warehouse.findings.entry(self.name).read(),
         }
         counts = {name: _row_count(rows) for name, rows in stored.items()}
-        return self._with_gate(self._kpis().withColumns(counts), passed=True)
+        self.summary.replace(self._with_gate(self._kpis().withColumns(counts), passed=True))
 
     def rejection_summary(self) -> DataFrame:
         """The summary of a run that failed its gate, which is null for all that did not happen."""
@@ -235,7 +237,7 @@ def daily_batch_run(
     except ingest.GateFailed as failure:
         log.error("%s; nothing was loaded", failure)
         return batch.rejection_summary()
-    return batch.summary()
+    return batch.summary.read()
 
 
 def table_sizes(warehouse: Warehouse, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from quaywatch.session import defaults
+from quaywatch.sources import files
 from quaywatch.sources.inputs import INPUT_SCHEMAS, input_path
 from quaywatch.sources.warehouse import Warehouse
 
@@ -35,6 +36,8 @@ class Pace:
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
     """An input table as a stream of its files, with its declared schema."""
+    if not files.exists(spark, input_path(data_dir, name)):
+        raise FileNotFoundError(f"There is no {input_path(data_dir, name)} to follow")
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])
     # The braces make the path a pattern, which unlike a plain path may also name a single file.
     pattern = input_path(data_dir, f"{{{name}}}")

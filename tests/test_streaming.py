@@ -79,3 +79,8 @@ def test_a_replaced_cost_leaves_no_trace_in_the_carrier_figures(spark, tmp_path)
     corrections = [shipment(id_, cost=0.5, update_id=n, **arrival) for n, id_ in enumerate("bcde")]
     data_dir = write_inputs(tmp_path, shipments=loaded, shipment_updates=corrections)
     assert_rows(carriers.stream_carrier_kpis(spark, data_dir), [("C1", 5, 5, 5, 0, 1.0, 100.0)])
+
+
+def test_a_missing_input_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        stock.stream_stock_levels(spark, str(tmp_path))
