@@ -87,9 +87,8 @@ class _Census:
                 cells[model].append(self._cell(domain, slot))
         stacked = union_all(models[name].select(F.inline(F.array(cells[name]))) for name in cells)
         slots = range(max(map(len, self.members.values())))
-        return stacked.groupBy("domain", "value").agg(
-            *(F.count_if(F.col("slot") == slot).alias(f"count_{slot}") for slot in slots)
-        )
+        counts = (F.count_if(F.col("slot") == slot).alias(f"count_{slot}") for slot in slots)
+        return stacked.where("matters").groupBy("domain", "value").agg(*counts)
 
     def failures(self, tests: ColumnTests) -> dict[str, Column]:
         """By test name, the aggregates over the census that count a column's failures."""
@@ -113,9 +112,8 @@ class _Census:
 
     def _cell(self, domain: tuple[str, str], slot: int) -> Column:
         value = F.col(domain[1])
-        if domain not in self.by_value:
-            value = F.when(value.isNotNull(), "")
         return F.struct(
+            (value.isNull() | (domain in self.by_value)).alias("matters"),
             F.lit(self.numbers[domain]).alias("domain"),
             F.lit(slot).alias("slot"),
             value.cast("string").alias("value"),

@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from quaywatch.schemas import conform
@@ -22,6 +22,18 @@ def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     return conform(spark.range(0).select(), schema)
 
 
+def _scan(spark: SparkSession, schema: StructType, *folders: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(*folders).select(*schema.names)
+
+
+def _writer(rows: DataFrame, partition_by: str | None, overwrite: str) -> DataFrameWriter:
+    writer = rows.write
+    if partition_by:
+        # Gathers small partitions and splits large ones, instead of a file per task and partition.
+        writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
+    return writer.mode("overwrite").option("partitionOverwriteMode", overwrite)
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet folder with a declared schema, refreshed in full."""
@@ -29,6 +41,7 @@ class Table:
     spark: SparkSession
     path: str
     schema: StructType
+    partition_by: str | None = None
 
     def exists(self) -> bool:
         """Whether the last write finished. A half-written table does not count."""
@@ -36,7 +49,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows, with the declared columns."""
-        return self.spark.read.schema(self.schema).parquet(self._finished_path())
+        return _scan(self.spark, self.schema, self._finished_path())
 
     def read_as_stored(self) -> DataFrame:
         """The rows, with the columns that the files have, which may have drifted."""
@@ -48,9 +61,9 @@ class Table:
         Columns are matched by name to `schema`, by default the declared one.
         """
         schema = schema or self.schema
-        writer = conform(rows, schema).write.mode("overwrite").option(_MARK_SUCCESS, "true")
-        writer.parquet(self.path)
-        return self.spark.read.schema(schema).parquet(self.path)
+        writer = _writer(conform(rows, schema), self.partition_by, overwrite="static")
+        writer.option(_MARK_SUCCESS, "true").parquet(self.path)
+        return _scan(self.spark, schema, self.path)
 
     def load(self, rows: DataFrame) -> DataFrame:
         """Replace the rows but keep the stored columns. A missing table gets the declared ones."""
@@ -91,7 +104,7 @@ class AppendTable:
         folders = self._finished_folders()
         if not folders:
             return empty(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return _scan(self.spark, self.schema, *folders)
 
     def _finished_folders(self) -> list[str]:
         markers = files.matching(self.spark, f"{self.path}/{self.label}=*/_SUCCESS")
@@ -116,15 +129,13 @@ class DatedTable:
         """The rows of all days. A table that was never written has none."""
         if not self.days():
             return empty(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+        return _scan(self.spark, self.schema, self.path)
 
     def replace_days(self, rows: DataFrame, days: Iterable[date]) -> None:
         """Make `rows` the whole content of `days`, and leave the other days alone."""
         rewritten = self.days().intersection(days)
-        # Gathers small days and splits large ones, instead of writing a file per task and day.
-        by_day = conform(rows, self.schema).hint("rebalance", self.date_column)
-        writer = by_day.write.partitionBy(self.date_column)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+        writer = _writer(conform(rows, self.schema), self.date_column, overwrite="dynamic")
+        writer.parquet(self.path)
         if rewritten:
             # A dynamic overwrite skips the days that now have no rows.
             filled = {day for (day,) in rows.select(self.date_column).distinct().collect()}

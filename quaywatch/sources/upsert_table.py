@@ -1,5 +1,6 @@
 """A keyed Parquet table that takes upserts without being rewritten each time."""
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
@@ -97,13 +98,23 @@ class UpsertTable:
         conform(rows, self.schema).write.parquet(self._folder(name))
         return name
 
+    def _record_path(self, number: int) -> str:
+        return f"{self.path}/commits/{number:010d}.json"
+
     def _last_commit(self) -> Commit:
-        names = files.list_names(self.spark, f"{self.path}/commits")
-        if not names:
+        """Commits are numbered without gaps, so a search finds the last without listing them."""
+
+        def is_free(number: int) -> bool:
+            return not files.exists(self.spark, self._record_path(number))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        last = bisect_left(range(1, beyond), True, key=is_free)
+        if last == 0:
             return Commit()
-        return Commit(**files.read_record(self.spark, f"{self.path}/commits/{names[-1]}"))
+        return Commit(**files.read_record(self.spark, self._record_path(last)))
 
     def _commit(self, last: Commit, folders: list[str], notes: dict) -> None:
         commit = Commit(last.number + 1, folders, notes)
-        record_path = f"{self.path}/commits/{commit.number:010d}.json"
-        files.write_record(self.spark, record_path, asdict(commit))
+        files.write_record(self.spark, self._record_path(commit.number), asdict(commit))

@@ -20,6 +20,10 @@ MART_SCHEMAS = {
     "fact_shipment_status_history": schemas.STATUS_HISTORY,
 }
 
+# Set to "true" to store the dated facts in one folder per day. That pays once a day fills files.
+PARTITION_FACTS_SETTING = "spark.quaywatch.partitionFacts"
+FACT_DATES = {"fact_shipments": "order_date_key", "fact_inventory_snapshot": "snapshot_date"}
+
 
 def run_name(run_ts: datetime) -> str:
     """A run time as a folder name. Names sort in the order of time."""
@@ -51,8 +55,10 @@ class Warehouse:
         self.status_history = self.table("loaded/shipment_status_history", schemas.STATUS_HISTORY)
         self.inventory = self.table("loaded/inventory_snapshots", schemas.INVENTORY)
 
+        dates = FACT_DATES if spark.conf.get(PARTITION_FACTS_SETTING, "false") == "true" else {}
         self.marts = {
-            name: self.table(f"marts/{name}", schema) for name, schema in MART_SCHEMAS.items()
+            name: Table(spark, self.path(f"marts/{name}"), schema, dates.get(name))
+            for name, schema in MART_SCHEMAS.items()
         }
         self.test_results = self.table("marts/test_results", schemas.TEST_RESULTS)
 

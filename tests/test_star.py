@@ -6,8 +6,10 @@ from quaywatch import schemas
 from quaywatch.operators import data_tests
 from quaywatch.operators.data_tests import ColumnTests
 from quaywatch.plans import metrics, star
+from quaywatch.plans.star_sql import FACT_INVENTORY_SNAPSHOT
+from quaywatch.sources.warehouse import PARTITION_FACTS_SETTING
 from tests.builders import day, frame, shipment, write_inputs
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_sql, assert_rows
 
 COLUMNS = ("carrier_name", "part_name", "status", "actual_delivery_date", "cost")
 SHIPMENTS = {
@@ -66,6 +68,15 @@ def test_a_rebuild_replaces_the_marts_and_the_views(spark, small_dir, data_dir,
     assert spark.table("stg_status_history").schema == schemas.STATUS_HISTORY
 
 
+def test_facts_can_be_stored_by_day(spark, awkward_dir, data_dir, tmp_path, configure):
+    configure({PARTITION_FACTS_SETTING: "true"})
+    for inputs in (awkward_dir, data_dir):
+        fact = star.fact_inventory_snapshot(spark, inputs, tmp_path)
+        assert_matches_sql(fact, FACT_INVENTORY_SNAPSHOT, inputs)
+    days = sorted(path.name for path in tmp_path.glob("marts/fact_inventory_snapshot/*=*"))
+    assert days == ["snapshot_date=2024-01-01", "snapshot_date=2024-01-02"]
+
+
 def test_a_strict_build_fails_after_recording_all_tests(spark, data_dir, warehouse):
     with pytest.raises(star.BuildFailed, match="5 data test"):
         star.star_test_suite(spark, data_dir, warehouse.root, strict=True)
