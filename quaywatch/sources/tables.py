@@ -61,7 +61,7 @@ class Table:
         Columns are matched by name to `schema`, by default the declared one.
         """
         schema = schema or self.schema
-        writer = _writer(conform(rows, schema), self.partition_by, overwrite="static")
+        writer = _writer(conform(rows, schema), self.partition_by, overwrite="STATIC")
         writer.option(_MARK_SUCCESS, "true").parquet(self.path)
         return _scan(self.spark, schema, self.path)
 
@@ -134,7 +134,7 @@ class DatedTable:
     def replace_days(self, rows: DataFrame, days: Iterable[date]) -> None:
         """Make `rows` the whole content of `days`, and leave the other days alone."""
         rewritten = self.days().intersection(days)
-        writer = _writer(conform(rows, self.schema), self.date_column, overwrite="dynamic")
+        writer = _writer(conform(rows, self.schema), self.date_column, overwrite="DYNAMIC")
         writer.parquet(self.path)
         if rewritten:
             # A dynamic overwrite skips the days that now have no rows.
