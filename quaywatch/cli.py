@@ -10,14 +10,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from quaywatch.catalog import all_jobs
 from quaywatch.models.training import NoTrainingRows
-from quaywatch.plans.daily_batch import BatchOptions, DailyBatch, RunSuperseded
+from quaywatch.plans.daily_batch import STEPS, BatchOptions, DailyBatch, RunSuperseded
 from quaywatch.plans.faults import SCENARIOS, damage_loaded_shipments
 from quaywatch.plans.ingest import GateFailed
 from quaywatch.plans.loads import restore_shipments
 from quaywatch.plans.quality import check_quality
 from quaywatch.plans.star import BuildFailed
+from quaywatch.registry import all_jobs
 from quaywatch.session import build_session
 from quaywatch.sources.synthetic import SNAPSHOT_DAYS, Catalog, write_sample_inputs
 from quaywatch.sources.tables import TableNotReady
@@ -65,8 +65,9 @@ def daily(args: Namespace) -> None:
     url = os.environ.get(WEBHOOK_VARIABLE)
     options = BatchOptions(not args.keep_going, send=partial(post_text, url) if url else None)
     batch = DailyBatch(_warehouse(args), args.data_dir, args.run_ts, options)
-    batch.run()
-    _show(batch.summary.read())
+    batch.run(args.until)
+    if batch.summary.exists():
+        _show(batch.summary.read())
 
 
 def jobs(_: Namespace) -> None:
@@ -85,6 +86,13 @@ def run(args: Namespace) -> None:
         _show(result)
 
 
+def sql(args: Namespace) -> None:
+    """Run a Spark SQL query on the tables of a warehouse."""
+    warehouse = _warehouse(args)
+    warehouse.register_views()
+    _show(warehouse.spark.sql(args.query))
+
+
 def inject(args: Namespace) -> None:
     """Damage the loaded shipments of a warehouse on purpose."""
     fault = SCENARIOS[args.scenario].fault
@@ -119,11 +127,11 @@ def _parser() -> ArgumentParser:
     now = datetime.now(timezone.utc).replace(tzinfo=None)
     this_morning = datetime.combine(now.date(), DAILY_RUN_TIME)
 
-    def add(action: Callable, *folders: str, run_ts: datetime | None = None) -> ArgumentParser:
+    def add(action: Callable, *required: str, run_ts: datetime | None = None) -> ArgumentParser:
         command = commands.add_parser(action.__name__, help=action.__doc__)
         command.set_defaults(action=action)
-        for folder in folders:
-            command.add_argument(folder)
+        for name in required:
+            command.add_argument(name)
         if run_ts:
             hint = "the run's UTC time (default: %(default)s)"
             command.add_argument("--run-ts", type=_utc, default=run_ts, help=hint)
@@ -136,6 +144,7 @@ def _parser() -> ArgumentParser:
 
     command = add(daily, "data_dir", "out_dir", run_ts=this_morning)
     command.add_argument("--keep-going", action="store_true", help="go on after failed data tests")
+    command.add_argument("--until", choices=STEPS, default=STEPS[-1], help="the last step to do")
 
     add(jobs)
     command = add(run, run_ts=this_morning)
@@ -144,6 +153,7 @@ def _parser() -> ArgumentParser:
     command.add_argument("--out-dir", help="the warehouse root, for jobs that store tables")
     command.add_argument("--save", help="a new Parquet folder for the result")
 
+    add(sql, "out_dir", "query")
     _add_scenarios(add(inject, "out_dir"))
     add(check, "out_dir", run_ts=now)
     add(restore, "out_dir")

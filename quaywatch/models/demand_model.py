@@ -91,13 +91,17 @@ class DemandModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "DemandModel":
         """Read a model that `save` stored."""
-        parts = Table(spark, f"{path}/parts", PART_LAYOUT).read()
+        parts = Table(spark, f"{path}/pipeline/parts", PART_LAYOUT).read()
         return cls(parts, PipelineModel.load(f"{path}/pipeline"))
 
     def save(self, path: str) -> None:
-        """Store the model with its feature layout, in place of an earlier one."""
-        Table(self.parts.sparkSession, f"{path}/parts", PART_LAYOUT).replace(self.parts)
+        """Store the model with its feature layout, in place of an earlier one.
+
+        The layout goes last and inside the pipeline's folder, so a save that stops midway cannot
+        leave one model's trees with another's layout.
+        """
         self.pipeline.write().overwrite().save(f"{path}/pipeline")
+        Table(self.parts.sparkSession, f"{path}/pipeline/parts", PART_LAYOUT).replace(self.parts)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the `predicted_quantity` to feature rows."""

@@ -40,6 +40,23 @@ _RUN_COUNTS = schemas.declare(
 )
 RUN_SUMMARY = schemas.declare(_RUN_COUNTS, schemas.HEADLINE)
 
+# The steps in order. Each is a method of `DailyBatch`.
+STEPS = (
+    "validate",
+    "stage_events",
+    "load_shipments",
+    "load_status_history",
+    "load_inventory",
+    "build_star",
+    "test_star",
+    "forecast",
+    "check_quality",
+    "compute_metrics",
+    "narrate",
+    "publish",
+    "summarize",
+)
+
 
 class RunSuperseded(RuntimeError):
     """A later run has replaced the tables that this one would go on from."""
@@ -76,39 +93,22 @@ class DailyBatch:
         self.name = run_name(run_ts)
         self.run_log = RunLog(self.spark, warehouse.path("runs/steps"), self.name)
         self.summary = warehouse.append_table("runs/summaries", RUN_SUMMARY).entry(self.name)
-        self.steps = (
-            self.validate,
-            self.stage_events,
-            self.load_shipments,
-            self.load_status_history,
-            self.load_inventory,
-            self.build_star,
-            self.test_star,
-            self.forecast,
-            self.check_quality,
-            self.compute_metrics,
-            self.narrate,
-            self.publish,
-            self.summarize,
-        )
 
-    def run(self, until: str | None = None) -> None:
-        """Do the unfinished steps in order, to the end or up to and including the step `until`.
+    def run(self, until: str = STEPS[-1]) -> None:
+        """Do the unfinished steps in order, up to and including the step `until`.
 
         Raises `GateFailed`, with only the quarantine written, if the extract is too dirty.
         """
-        names = [step.__name__ for step in self.steps]
-        wanted = self.steps[: names.index(until) + 1] if until else self.steps
         finished = self.run_log.finished_steps()
-        pending = [step for step in wanted if step.__name__ not in finished]
+        pending = [step for step in STEPS[: STEPS.index(until) + 1] if step not in finished]
         if pending and (later := self.run_log.later_runs()):
             raise RunSuperseded(f"Run {self.name} cannot go on, as run {later[-1]} has started")
         for step in pending:
             started = time.monotonic()
-            step()
+            getattr(self, step)()
             seconds = time.monotonic() - started
-            self.run_log.mark_finished(step.__name__, seconds)
-            log.info("Run %s finished %s in %.1f s", self.name, step.__name__, seconds)
+            self.run_log.mark_finished(step, seconds)
+            log.info("Run %s finished %s in %.1f s", self.name, step, seconds)
 
     def validate(self) -> None:
         """Quarantine, gate and stage the extract."""
@@ -133,11 +133,12 @@ class DailyBatch:
 
     def build_star(self) -> None:
         """Replace the seven marts."""
-        star.write_marts(self.warehouse, self._staging_views())
+        star.write_marts(self.warehouse, star.offer_loaded_views(self.warehouse))
 
     def test_star(self) -> None:
         """Run the data tests and record them."""
-        star.run_star_tests(self.warehouse, self._staging_views(), self.options.stop_on_failed_test)
+        views = star.offer_loaded_views(self.warehouse)
+        star.run_star_tests(self.warehouse, views, self.options.stop_on_failed_test)
 
     def forecast(self) -> None:
         """Replace the forecast: the model's, or the linear rule's if the history is too short."""
@@ -148,6 +149,7 @@ class DailyBatch:
             log.warning("%s; forecasting by the linear rule instead", shortage)
             state = demand.forecast_state(features)
             self.warehouse.forecast.replace(demand.forecast_recursive(state, demand.linear_rule))
+            self.warehouse.forecast_errors.replace(empty(self.spark, schemas.FORECAST_ERRORS))
 
     def check_quality(self) -> None:
         """Append the profile of the loaded shipments and store the drift findings."""
@@ -205,10 +207,6 @@ class DailyBatch:
         }
         return schemas.conform(row.withColumns(gate), RUN_SUMMARY)
 
-    def _staging_views(self) -> dict[str, DataFrame]:
-        loaded = (self.warehouse.shipments, self.warehouse.inventory, self.warehouse.status_history)
-        return star.offer_staging_views(*(table.read_as_stored() for table in loaded))
-
     def _mart(self, name: str) -> DataFrame:
         return self.warehouse.marts[name].read()
 

@@ -65,6 +65,12 @@ def offer_staging_views(
     return views
 
 
+def offer_loaded_views(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The staging views over a warehouse's own loaded tables."""
+    loaded = (warehouse.shipments, warehouse.inventory, warehouse.status_history)
+    return offer_staging_views(*(table.read_as_stored() for table in loaded))
+
+
 def _replace_marts(warehouse: Warehouse, **marts: DataFrame) -> None:
     writes = [partial(warehouse.marts[name].replace, rows) for name, rows in marts.items()]
     run_concurrently(warehouse.spark, writes)

@@ -72,6 +72,23 @@ class Warehouse:
         self.run_reports = self.append_table("runs/reports", schemas.RUN_REPORTS)
         self.digests = self.append_table("runs/digests", schemas.DIGEST)
 
+    def register_views(self) -> None:
+        """Make the tables that have been written readable by name from Spark SQL."""
+        tables = {
+            "quarantine": self.quarantine,
+            "shipments": self.shipments,
+            "shipment_status_history": self.status_history,
+            "inventory_snapshots": self.inventory,
+            **self.marts,
+            "test_results": self.test_results,
+            "demand_forecast": self.forecast,
+            "quality_history": self.quality_history,
+            "run_reports": self.run_reports,
+        }
+        for name, table in tables.items():
+            if table.exists():
+                table.read().createOrReplaceTempView(name)
+
     def path(self, name: str) -> str:
         """A path under the root."""
         return f"{self.root}/{name}"

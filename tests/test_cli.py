@@ -28,7 +28,14 @@ def test_an_injected_fault_is_reported_until_it_is_restored(spark, tmp_path, war
     assert reported_at == {datetime(2024, 1, 1, 6)}
 
     assert cli.main(["restore", root]) == 0
-    assert warehouse.shipments.read().dropna(subset="part_name").count() == 200
+    named = "SELECT count(*) AS n FROM shipments JOIN dim_part USING (part_name)"
+    assert cli.main(["sql", root, named]) == 0
+    assert "|200|" in capsys.readouterr().out
+
+
+def test_a_scheduler_can_run_the_batch_step_by_step(small_dir, warehouse):
+    assert cli.main(["daily", small_dir, warehouse.root, "--until", "validate"]) == 0
+    assert warehouse.staged_shipments.exists() and not warehouse.shipments.exists()
 
 
 def test_a_job_can_be_listed_run_and_saved(spark, small_dir, tmp_path, capsys):

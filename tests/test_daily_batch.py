@@ -45,9 +45,8 @@ def test_restarts_redo_only_the_unfinished_step(spark, small_dir, warehouse, cap
     options = BatchOptions(model=FEW_TREES)
     sizes = daily_batch.daily_batch_resume(spark, small_dir, warehouse.root, options=options)
     assert_matches_sql(sizes, DAILY_BATCH_TABLE_SIZES, small_dir)
-    steps = [step.__name__ for step in DailyBatch(warehouse, small_dir, DEFAULT_RUN_TS).steps]
     finished = [entry.args[1] for entry in caplog.records if entry.name == daily_batch.__name__]
-    assert finished == steps
+    assert finished == list(daily_batch.STEPS)
 
 
 def test_a_failed_gate_writes_only_the_quarantine(spark, awkward_dir, warehouse):

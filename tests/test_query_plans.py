@@ -4,9 +4,9 @@ import re
 
 import pytest
 
-from quaywatch.catalog import all_jobs
 from quaywatch.operators import star
 from quaywatch.operators.feed import parse_shipments
+from quaywatch.registry import all_jobs
 from quaywatch.sources.inputs import read_input
 
 JOBS = all_jobs()
