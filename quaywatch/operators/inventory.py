@@ -28,10 +28,11 @@ def is_stockout() -> Column:
 
 def _readable_dates(inventory: DataFrame) -> DataFrame:
     """The distinct dates as `stored` and as a typed `day`; both are null if it is unreadable."""
-    dates = inventory.groupBy("snapshot_date").agg(
-        typed_column(inventory, INVENTORY["snapshot_date"]).alias("day")
-    )
-    return dates.select(F.when(F.isnotnull("day"), F.col("snapshot_date")).alias("stored"), "day")
+    # Without the count Spark would drop the grouping below a maximum, and parse every row.
+    dates = inventory.groupBy("snapshot_date").count().where(F.col("count") > 0)
+    day = typed_column(dates, INVENTORY["snapshot_date"])
+    stored = F.when(day.isNotNull(), F.col("snapshot_date"))
+    return dates.select(stored.alias("stored"), day.alias("day"))
 
 
 def _newest_day(inventory: DataFrame, plus_days: int = 0) -> Column:

@@ -96,7 +96,7 @@ class SlicedGroups(Groups):
         sizes = sliced.groupBy("_slice", *self.keys).agg(F.count("*").alias("_size"))
         earlier = F.sum("_size").over(self._window(["_slice"])) - F.col("_size")
         offsets = sizes.select("_slice", *self.keys, earlier.alias("_carried"))
-        inside = sliced.withColumn(name, F.row_number().over(self._window(order, "_slice")))
+        inside = self._within_slices(sliced, order, name, F.row_number())
         return self._stitch(inside, offsets, name, F.col("_carried") + F.col(name))
 
     def with_aggregate(self, rows: DataFrame, name: str, aggregate: Column) -> DataFrame:
@@ -114,6 +114,14 @@ class SlicedGroups(Groups):
         ranged = rows.repartitionByRange(*count, *self.keys, *order)
         return materialize(ranged.withColumn("_slice", F.spark_partition_id()))
 
+    def _within_slices(
+        self, sliced: DataFrame, order: Order, name: str, function: Column
+    ) -> DataFrame:
+        if self.slices:
+            # The rows of one key compress so well that Spark, going by bytes, would merge slices.
+            sliced = sliced.repartitionById(self.slices, "_slice")
+        return sliced.withColumn(name, function.over(self._window(order, "_slice")))
+
     def _link(
         self, sliced: DataFrame, order: Order, name: str, value: Column, offset: int
     ) -> DataFrame:
@@ -123,7 +131,7 @@ class SlicedGroups(Groups):
         ends = sliced.groupBy("_slice", *self.keys).agg(facing_end.alias("_end"))
         beyond = F.lead("_end", offset).over(self._window(["_slice"]))
         carried = ends.select("_slice", *self.keys, beyond.alias("_carried"))
-        inside = sliced.withColumn(name, F.lead(boxed, offset).over(self._window(order, "_slice")))
+        inside = self._within_slices(sliced, order, name, F.lead(boxed, offset))
         return self._stitch(inside, carried, name, F.coalesce(name, "_carried")["value"])
 
     def _stitch(self, inside: DataFrame, carried: DataFrame, name: str, value: Column) -> DataFrame:

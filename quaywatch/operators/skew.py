@@ -23,6 +23,7 @@ DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _PIECES_PER_TASK = 8
+_PIECES_OF_SMALLEST_HOT_KEY = 10
 
 
 def task_count(spark: SparkSession) -> int:
@@ -87,6 +88,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     spark = rows.sparkSession
     min_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
+    min_hits = max(2, min_rows * fraction)
     table_pieces = _PIECES_PER_TASK * task_count(spark)
 
     # Unlike `sample`, a filter moves below any parsing that the keys depend on.
@@ -95,11 +97,14 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         sample.select(_as_text([F.col(name) for name in keys]).alias("key"))
         .rollup("key")
         .agg(F.count("*").alias("hits"))
-        .where(F.col("hits") >= max(2, min_rows * fraction))
+        .where(F.col("hits") >= min_hits)
     )
     # The rollup's total has a null key and sorts first.
     largest = counts.orderBy(F.desc("hits"), F.asc_nulls_first("key")).take(table_pieces + 1)
-    pieces = {tuple(key): ceil(table_pieces * hits / largest[0].hits) for key, hits in largest[1:]}
+    if not largest:
+        return HotKeys(keys, {})
+    piece_hits = max(largest[0].hits / table_pieces, min_hits / _PIECES_OF_SMALLEST_HOT_KEY)
+    pieces = {tuple(key): ceil(hits / piece_hits) for key, hits in largest[1:]}
     return HotKeys(keys, {key: count for key, count in pieces.items() if count > 1})
 
 

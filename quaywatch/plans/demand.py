@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quaywatch.operators import demand
 from quaywatch.operators.relational import top_rows
+from quaywatch.scratch import materialize
 from quaywatch.sources.inputs import read_input
 
 
@@ -20,9 +21,9 @@ def demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the parts, and split the complete feature rows by time into train and holdout."""
-    split = demand.holdout_split(demand.complete_rows(demand_features(spark, data_dir)))
-    indexes = demand.part_indexes(read_input(spark, data_dir, "shipments"))
-    return split.join(indexes, "part_name").select(
+    features = materialize(demand_features(spark, data_dir))
+    split = demand.holdout_split(demand.complete_rows(features))
+    return split.join(demand.part_indexes(features), "part_name").select(
         "part_name", "order_date", "part_index", demand.DEMAND, *demand.FEATURES, "split_name"
     )
 

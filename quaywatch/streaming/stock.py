@@ -16,9 +16,11 @@ def stream_stock_levels(
     A late count of an older day changes nothing, but a lower recount of the same day wins.
     """
     counts = usable_counts(stream_input(spark, data_dir, "inventory_snapshots", pace))
-    newest_then_lowest = F.struct((-F.unix_date("snapshot_date")).alias("age"), STOCK)
+    # One number rather than a struct, so that tasks combine counts by hashing instead of sorting.
+    newest_then_lowest = F.shiftleft(F.unix_date("snapshot_date").cast("long"), 32) - F.col(STOCK)
     latest = counts.groupBy(*SHELF).agg(
-        F.max("snapshot_date").alias("snapshot_date"), F.min(newest_then_lowest)[STOCK].alias(STOCK)
+        F.max("snapshot_date").alias("snapshot_date"),
+        F.max_by(STOCK, newest_then_lowest).alias(STOCK),
     )
     levels = latest.withColumn("out_of_stock", is_stockout())
     return keep_current(Warehouse(spark, out_dir), "stock_levels", levels, list(SHELF), pace)

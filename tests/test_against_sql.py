@@ -20,7 +20,7 @@ from quaywatch.plans import (
 from quaywatch.registry import all_jobs
 from quaywatch.streaming import carriers_sql, scans_sql, stock_sql
 from quaywatch.streaming import feed_sql as feed_stream_sql
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, plan_of
 
 JOBS = all_jobs()
 
@@ -107,24 +107,23 @@ SLOW_OPERATORS = ("EvalPython", "InPandas", "CartesianProduct", "BroadcastNested
 each_job = pytest.mark.parametrize("name", STATEMENTS)
 
 
-def check(spark, name: str, data_dir: str, capsys) -> None:
+def check(spark, name: str, data_dir: str) -> None:
     result = JOBS[name](spark, data_dir)
-    result.explain()
-    plan = capsys.readouterr().out
+    plan = plan_of(result)
     assert not [operator for operator in SLOW_OPERATORS if operator in plan]
     assert_matches_sql(result, STATEMENTS[name], data_dir)
 
 
 @each_job
-def test_on_the_sample_tables(spark, name, small_dir, capsys):
-    check(spark, name, small_dir, capsys)
+def test_on_the_sample_tables(spark, name, small_dir):
+    check(spark, name, small_dir)
 
 
 @each_job
-def test_on_awkward_rows_with_hot_keys(spark, name, awkward_dir, at_scale, capsys):
-    check(spark, name, awkward_dir, capsys)
+def test_on_awkward_rows_with_hot_keys(spark, name, awkward_dir, at_scale):
+    check(spark, name, awkward_dir)
 
 
 @each_job
-def test_on_empty_tables(spark, name, empty_dir, capsys):
-    check(spark, name, empty_dir, capsys)
+def test_on_empty_tables(spark, name, empty_dir):
+    check(spark, name, empty_dir)

@@ -8,20 +8,15 @@ from quaywatch.operators import star
 from quaywatch.operators.feed import parse_shipments
 from quaywatch.registry import all_jobs
 from quaywatch.sources.inputs import read_input
+from tests.comparing import plan_of
 
 JOBS = all_jobs()
 
 
-@pytest.fixture
-def explain(capsys, configure):
+@pytest.fixture(autouse=True)
+def unabridged_plans(configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
 
-    def plan_of(rows) -> str:
-        rows.explain()
-        return capsys.readouterr().out
-
-    return plan_of
-
 
 @pytest.mark.parametrize(
     ("name", "shuffles"),
@@ -37,8 +32,8 @@ def explain(capsys, configure):
         ("forecast_recursive_linear", 2),
     ],
 )
-def test_shuffles(spark, small_dir, explain, name, shuffles):
-    assert explain(JOBS[name](spark, small_dir)).count("Exchange hashpartitioning") == shuffles
+def test_shuffles(spark, small_dir, name, shuffles):
+    assert plan_of(JOBS[name](spark, small_dir)).count("Exchange hashpartitioning") == shuffles
 
 
 @pytest.mark.parametrize(
@@ -50,19 +45,26 @@ def test_shuffles(spark, small_dir, explain, name, shuffles):
         ("report_history", "EqualTo(report_type,quality)"),
     ],
 )
-def test_filters_reach_the_scan(spark, small_dir, explain, name, pushed):
-    assert pushed in explain(JOBS[name](spark, small_dir))
+def test_filters_reach_the_scan(spark, small_dir, name, pushed):
+    assert pushed in plan_of(JOBS[name](spark, small_dir))
 
 
-def test_demand_reads_three_columns(spark, small_dir, explain):
-    schemas = re.findall(r"ReadSchema: (\S+)", explain(JOBS["demand_features"](spark, small_dir)))
+def test_demand_reads_three_columns(spark, small_dir):
+    schemas = re.findall(r"ReadSchema: (\S+)"(JOBS["demand_features"](spark, small_dir)))
     assert schemas == ["struct<part_name:string,quantity:int,order_date:date>"]
 
 
-def test_the_shipment_fact_needs_no_shuffle(spark, small_dir, explain):
-    assert "Exchange" not in explain(star.fact_shipments(JOBS["stg_shipments"](spark, small_dir)))
+def test_the_latest_date_is_found_among_distinct_dates_and_reaches_the_scan(spark, small_dir):
+    newest = JOBS["latest_inventory_snapshot"](spark, small_dir)
+    newest.collect()
+    assert "EqualTo(snapshot_date,ScalarSubquery" in plan_of(newest)
+    assert "HashAggregate(keys=[snapshot_date" in plan_of(newest)
+
+
+def test_the_shipment_fact_needs_no_shuffle(spark, small_dir):
+    assert "Exchange" not in plan_of(star.fact_shipments(JOBS["stg_shipments"](spark, small_dir)))
 
 
-def test_a_payload_is_parsed_once(spark, small_dir, explain):
-    plan = explain(parse_shipments(read_input(spark, small_dir, "shipment_feed")))
+def test_a_payload_is_parsed_once(spark, small_dir):
+    plan = plan_of(parse_shipments(read_input(spark, small_dir, "shipment_feed")))
     assert plan.count("from_json") == 1

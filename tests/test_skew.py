@@ -18,7 +18,7 @@ from quaywatch.operators.ordered_groups import (
     with_median,
 )
 from tests.builders import frame
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, plan_of
 
 ROWS = 600_000
 
@@ -76,6 +76,12 @@ def test_pairing_rows_spreads_exact_copies(lopsided):
     assert linked.where(F.isnotnull("next")).count() == ROWS // 3 - 1
 
 
+def test_adaptive_execution_does_not_merge_the_slices_of_a_hot_key(spark):
+    one_key = spark.range(ROWS).select(F.lit("hot").alias("key"), "id")
+    placed = per_group(one_key, ["key"], lambda rows, by: by.with_position(rows, ["id"], "place"))
+    assert largest_share(placed) < 0.05
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, at_scale, how):
     keys = ["hot"] * 60 + [None] * 30 + ["unknown"] * 30 + ["cold", "lost"]
@@ -85,10 +91,10 @@ def test_a_salted_join_equals_a_plain_one(spark, at_scale, how):
 
 
 @pytest.mark.parametrize(("limit", "broadcast"), [("1000", True), ("10", False)])
-def test_a_dimension_is_broadcast_only_below_the_limit(spark, configure, capsys, limit, broadcast):
+def test_a_dimension_is_broadcast_only_below_the_limit(spark, configure, limit, broadcast):
     configure({skew.BROADCAST_BYTES_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": "-1"})
-    skew.dimension_join(spark.range(100), spark.range(10), "id", "left").explain()
-    assert ("BroadcastHashJoin" in capsys.readouterr().out) == broadcast
+    joined = skew.dimension_join(spark.range(100), spark.range(10), "id", "left")
+    assert ("BroadcastHashJoin" in plan_of(joined)) == broadcast
 
 
 @pytest.mark.parametrize("slices", [1, 7, 40])
