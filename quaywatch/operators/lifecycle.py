@@ -64,10 +64,11 @@ def expand_lifecycle(shipments: DataFrame, jitter_hours: int = 2, seed: int = SE
 
 def next_event(scans: DataFrame) -> DataFrame:
     """Add to every scan the status and time of the next one of its shipment, by stage number."""
+    order, scan = nulls_last(*SCAN_ORDER), F.struct("event_status", "event_ts")
     linked = per_group(
         scans.select("shipment_id", *SCAN_ORDER),
         ["shipment_id"],
-        lambda rows, groups: groups.with_next_row(rows, nulls_last(*SCAN_ORDER), "next"),
+        lambda rows, groups: groups.with_next(rows, order, "next", scan),
     )
     return linked.select(
         "shipment_id",

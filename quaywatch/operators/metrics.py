@@ -192,7 +192,7 @@ def cost_outliers(shipments: DataFrame, factor: float = 10) -> DataFrame:
     )
     unit_cost = (F.col("cost") / F.col("quantity")).alias("unit_cost")
     costs = priced.select("shipment_id", "part_name", "carrier_name", unit_cost)
-    compared = with_median(costs, "part_name", "unit_cost", "shipment_id", "median_unit_cost")
+    compared = with_median(costs, "part_name", "unit_cost", "median_unit_cost")
     return compared.where(F.col("unit_cost") > factor * F.col("median_unit_cost"))
 
 

@@ -4,7 +4,7 @@ A window sorts each group in a single task. `per_group` leaves ordinary groups t
 groups are cut into sorted slices instead, each slice is handled by its own task, and one summary
 row per slice carries what the neighbouring slices need to know.
 
-An `order` here is a list of ascending columns that tells all different rows of a group apart.
+An `order` here is a list of ascending columns. Rows that tie in it must be interchangeable.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,13 +14,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quaywatch.operators.relational import null_safe_join
-from quaywatch.operators.skew import find_hot_keys, task_count
+from quaywatch.operators.skew import find_hot_keys
 from quaywatch.scratch import materialize
 
 Order = Sequence[Column | str]
 
-_COPIES_PER_RUN = 5_000
-
 
 def nulls_last(*names: str) -> list[Column]:
     """An order by the named columns in which null follows every value."""
@@ -45,10 +43,6 @@ class Groups:
         """Add the `value` of the row before, which is null on a group's first row."""
         return self._with_neighbour(rows, order, name, value, -1)
 
-    def with_next_row(self, rows: DataFrame, order: Order, name: str) -> DataFrame:
-        """Add the following row's other columns as a struct. Rows may have exact copies."""
-        return self.with_next(rows, order, name, self._other_columns(rows))
-
     def with_position(self, rows: DataFrame, order: Order, name: str) -> DataFrame:
         """Add each row's position in its group, from 1."""
         return rows.withColumn(name, F.row_number().over(self._window(order)).cast("long"))
@@ -65,9 +59,6 @@ class Groups:
     def _window(self, order: Order, *within: str) -> WindowSpec:
         return Window.partitionBy(*within, *self.keys).orderBy(*order)
 
-    def _other_columns(self, rows: DataFrame) -> Column:
-        return F.struct(*(name for name in rows.columns if name not in self.keys))
-
 
 @dataclass(frozen=True)
 class SlicedGroups(Groups):
@@ -82,15 +73,6 @@ class SlicedGroups(Groups):
     def gather(self, rows: DataFrame) -> DataFrame:
         return rows
 
-    def with_next_row(self, rows: DataFrame, order: Order, name: str) -> DataFrame:
-        # No range can part exact copies, so they are counted first. All but one lead to a twin.
-        itself = self._other_columns(rows)
-        distinct = rows.groupBy(*rows.columns).agg((F.count("*") - 1).alias("_twins"))
-        sliced = self._slice(distinct, order)
-        last_copies = self._link(sliced, order, name, itself, 1).drop("_twins")
-        twins = _repeat(sliced.drop("_slice"), "_twins").withColumn(name, itself)
-        return last_copies.unionByName(twins)
-
     def with_position(self, rows: DataFrame, order: Order, name: str) -> DataFrame:
         sliced = self._slice(rows, order)
         sizes = sliced.groupBy("_slice", *self.keys).agg(F.count("*").alias("_size"))
@@ -106,12 +88,22 @@ class SlicedGroups(Groups):
     def _with_neighbour(
         self, rows: DataFrame, order: Order, name: str, value: Column, offset: int
     ) -> DataFrame:
-        return self._link(self._slice(rows, order), order, name, value, offset)
+        sliced = self._slice(rows, order)
+        # The box tells a neighbour whose value is null from no neighbour in this slice.
+        boxed = F.struct(value.alias("value"))
+        facing_end = (F.min_by if offset > 0 else F.max_by)(boxed, F.struct(*order))
+        ends = sliced.groupBy("_slice", *self.keys).agg(facing_end.alias("_end"))
+        beyond = F.lead("_end", offset).over(self._window(["_slice"]))
+        carried = ends.select("_slice", *self.keys, beyond.alias("_carried"))
+        inside = self._within_slices(sliced, order, name, F.lead(boxed, offset))
+        return self._stitch(inside, carried, name, F.coalesce(name, "_carried")["value"])
 
     def _slice(self, rows: DataFrame, order: Order) -> DataFrame:
         """Number the rows by sorted range. The bounds are sampled, so the result is frozen."""
         count = [self.slices] if self.slices else []
-        ranged = rows.repartitionByRange(*count, *self.keys, *order)
+        # Exact copies can only be parted by where they came from.
+        sourced = rows.withColumn("_source", F.spark_partition_id())
+        ranged = sourced.repartitionByRange(*count, *self.keys, *order, "_source").drop("_source")
         return materialize(ranged.withColumn("_slice", F.spark_partition_id()))
 
     def _within_slices(
@@ -122,34 +114,11 @@ class SlicedGroups(Groups):
             sliced = sliced.repartitionById(self.slices, "_slice")
         return sliced.withColumn(name, function.over(self._window(order, "_slice")))
 
-    def _link(
-        self, sliced: DataFrame, order: Order, name: str, value: Column, offset: int
-    ) -> DataFrame:
-        # The box tells a neighbour whose value is null from no neighbour in this slice.
-        boxed = F.struct(value.alias("value"))
-        facing_end = (F.min_by if offset > 0 else F.max_by)(boxed, F.struct(*order))
-        ends = sliced.groupBy("_slice", *self.keys).agg(facing_end.alias("_end"))
-        beyond = F.lead("_end", offset).over(self._window(["_slice"]))
-        carried = ends.select("_slice", *self.keys, beyond.alias("_carried"))
-        inside = self._within_slices(sliced, order, name, F.lead(boxed, offset))
-        return self._stitch(inside, carried, name, F.coalesce(name, "_carried")["value"])
-
     def _stitch(self, inside: DataFrame, carried: DataFrame, name: str, value: Column) -> DataFrame:
         joined = null_safe_join(inside, F.broadcast(carried), ["_slice", *self.keys], "left")
         return joined.withColumn(name, value).drop("_slice", "_carried")
 
 
-def _repeat(rows: DataFrame, times: str) -> DataFrame:
-    """Emit each row as often as its `times` column says, sharing long runs among tasks."""
-    repeated = rows.where(F.col(times) > 0)
-    starts = F.explode(F.sequence(F.lit(0), F.col(times) - 1, F.lit(_COPIES_PER_RUN)))
-    runs = repeated.withColumn("_start", starts)
-    length = F.least(F.col(times) - F.col("_start"), F.lit(_COPIES_PER_RUN))
-    spread = runs.repartition(task_count(rows.sparkSession), *runs.columns)
-    copies = spread.withColumn("_copy", F.explode(F.sequence(F.lit(1), length)))
-    return copies.drop(times, "_start", "_copy")
-
-
 def per_group(
     rows: DataFrame, keys: Sequence[str], calculate: Callable[[DataFrame, Groups], DataFrame]
 ) -> DataFrame:
@@ -167,11 +136,11 @@ def with_global_position(rows: DataFrame, order: Order, name: str) -> DataFrame:
     return SlicedGroups(keys=()).with_position(rows, order, name)
 
 
-def with_median(rows: DataFrame, key: str, value: str, row_id: str, name: str) -> DataFrame:
+def with_median(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
     """Add the exact median of `value` within each key. No task holds a hot key's values."""
 
     def calculate(members: DataFrame, groups: Groups) -> DataFrame:
-        placed = groups.with_position(members, [value, row_id], "_position")
+        placed = groups.with_position(members, [value], "_position")
         sized = groups.with_aggregate(placed, "_size", F.count("*"))
         in_middle = F.abs(2 * F.col("_position") - F.col("_size") - 1) <= 1
         median = F.avg(F.when(in_middle, F.col(value)))

@@ -50,7 +50,7 @@ def test_filters_reach_the_scan(spark, small_dir, name, pushed):
 
 
 def test_demand_reads_three_columns(spark, small_dir):
-    schemas = re.findall(r"ReadSchema: (\S+)"(JOBS["demand_features"](spark, small_dir)))
+    schemas = re.findall(r"ReadSchema: (\S+)", plan_of(JOBS["demand_features"](spark, small_dir)))
     assert schemas == ["struct<part_name:string,quantity:int,order_date:date>"]
 
 

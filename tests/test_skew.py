@@ -70,7 +70,7 @@ def test_flagging_repeats_spreads_the_hot_key(lopsided):
 
 def test_pairing_rows_spreads_exact_copies(lopsided):
     linked = per_group(
-        lopsided, ["key"], lambda rows, groups: groups.with_next_row(rows, ["value"], "next")
+        lopsided, ["key"], lambda rows, groups: groups.with_next(rows, ["value"], "next", F.lit(1))
     )
     assert largest_share(linked) < 0.25
     assert linked.where(F.isnotnull("next")).count() == ROWS // 3 - 1
@@ -129,7 +129,7 @@ def test_medians_are_exact_for_hot_and_ordinary_keys(spark, at_scale):
     rows = [(key, value, n) for key in values for n, value in enumerate(values[key])]
     table = frame(spark, "key string, value double, n int", rows)
     expected = [(*row, median(values[row[0]])) for row in rows]
-    assert_rows(with_median(table, "key", "value", "n", "median"), expected)
+    assert_rows(with_median(table, "key", "value", "median"), expected)
 
 
 def test_an_asof_join_equals_a_search_per_row(spark, at_scale):
