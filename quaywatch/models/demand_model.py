@@ -111,11 +111,14 @@ class DemandModel:
         """Forecast every part of a forecast state, also those that the model never saw."""
         return forecast_recursive(self._identify(state), self._score, horizon)
 
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Add the part `indicators` and the `features` vector, as the trees see them."""
+        encoding = PipelineModel(self.pipeline.stages[:-1])
+        return encoding.transform(self._fill_unseen(self._identify(rows)))
+
     def errors_by_tree(self, rows: DataFrame) -> list[float]:
         """The mean absolute error on feature rows of the first tree, the first two, and so on."""
-        *encoding, trees = self.pipeline.stages
-        encoded = PipelineModel(encoding).transform(self._fill_unseen(self._identify(rows)))
-        return list(trees.evaluateEachIteration(encoded, "absolute"))
+        return list(self.pipeline.stages[-1].evaluateEachIteration(self.encode(rows), "absolute"))
 
     def _identify(self, rows: DataFrame) -> DataFrame:
         return rows.join(self.parts, "part_name", "left")

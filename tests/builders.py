@@ -63,7 +63,9 @@ def write_inputs(data_dir: Path, **tables: Sequence[dict | tuple]) -> str:
     for name, rows in tables.items():
         folder = Path(data_dir, f"{name}.parquet")
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(_arrow(rows, INPUT_SCHEMAS[name]), folder / f"{uuid4().hex}.parquet")
+        # A running stream must not see the file before it is whole.
+        pq.write_table(_arrow(rows, INPUT_SCHEMAS[name]), folder / "_draft")
+        (folder / "_draft").rename(folder / f"{uuid4().hex}.parquet")
     return str(data_dir)
 
 

@@ -91,6 +91,11 @@ def test_parts_without_their_own_indicator_are_still_told_apart(spark):
     predicted = model.predict(train).select("part_name", demand.PREDICTION)
     assert dict(predicted.collect()) == pytest.approx(levels)
 
+    encoded = model.encode(train.replace("part 1", "unseen")).collect()
+    indicators = {row.part_name: list(row.indicators.indices) for row in encoded}
+    expected = {"part 8": [0], "part 7": [1], "part 6": [2], "part 2": [2], "unseen": []}
+    assert {part: indicators[part] for part in expected} == expected
+
 
 def test_too_short_a_history_trains_nothing(spark, tmp_path):
     data_dir = write_inputs(tmp_path, shipments=orders(days=12))

@@ -40,6 +40,12 @@ def test_staged_milestones_follow_the_plan(spark, awkward_dir):
     assert_matches_sql(events.drop("event_ts"), PLANNED_MILESTONES, awkward_dir)
 
 
+def test_staging_replaces_the_history_and_reports_its_size(spark, warehouse):
+    for status, events in [("delivered", 6), ("delayed", 4)]:
+        shipments = frame(spark, schemas.SHIPMENTS, [shipment("s", status=status)])
+        assert jobs.stage_milestones(warehouse, shipments) == events
+
+
 def test_the_jitter_is_bounded_and_repeatable(spark, small_dir, configure):
     shipments = read_input(spark, small_dir, "shipments")
     events = lifecycle.expand_lifecycle(shipments).collect()

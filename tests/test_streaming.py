@@ -1,5 +1,7 @@
 """However a stream is cut, stopped and restarted, it ends with the result of the batch SQL."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from random import Random
 
@@ -84,3 +86,19 @@ def test_a_replaced_cost_leaves_no_trace_in_the_carrier_figures(spark, tmp_path)
 def test_a_missing_input_is_an_error_and_not_an_empty_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         stock.stream_stock_levels(spark, str(tmp_path))
+
+
+def test_a_paced_stream_keeps_following_its_input(spark, tmp_path):
+    data_dir = write_inputs(tmp_path, inventory_snapshots=[("2024-01-01", "P1", "W1", 5)])
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(stock.stream_stock_levels, spark, data_dir, pace=Pace(every="1 second"))
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            write_inputs(tmp_path, inventory_snapshots=[("2024-01-02", "P1", "W1", 0)])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_rows(job.result(), [("P1", "W1", day(2), 0, True)])
