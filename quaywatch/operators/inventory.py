@@ -80,7 +80,8 @@ def _shelf_counts(inventory: DataFrame) -> DataFrame:
     hot = find_hot_keys(_filled_in(inventory), SHELF)
     if not hot:
         return counts
-    return counts.where(~hot.is_hot()).unionByName(readings(inventory.where(hot.is_hot())))
+    ordinary, crowded = hot.split(counts)
+    return ordinary.unionByName(readings(crowded))
 
 
 def grain_conflicts(inventory: DataFrame) -> DataFrame:

@@ -126,9 +126,9 @@ def per_group(
     hot = find_hot_keys(rows, keys)
     if not hot:
         return calculate(rows, Groups(keys))
-    ordinary = calculate(rows.where(~hot.is_hot()), Groups(keys))
-    sliced = calculate(rows.where(hot.is_hot()), SlicedGroups(keys, hot.total_pieces()))
-    return ordinary.unionByName(sliced)
+    ordinary, crowded = hot.split(rows)
+    sliced = calculate(crowded, SlicedGroups(keys, hot.total_pieces()))
+    return calculate(ordinary, Groups(keys)).unionByName(sliced)
 
 
 def with_global_position(rows: DataFrame, order: Order, name: str) -> DataFrame:

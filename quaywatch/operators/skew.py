@@ -8,10 +8,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaywatch.domain import SEED
+from quaywatch.scratch import materialize
 
 # A key with fewer rows than this is never split, as one task gets through it in moments.
 HOT_KEY_ROWS_SETTING = "spark.quaywatch.hotKeyRows"
@@ -50,33 +52,42 @@ class HotKeys:
         """The pieces of all hot keys together."""
         return sum(self.pieces_by_key.values())
 
-    def is_hot(self) -> Column:
-        """Whether a row has a hot key. Null is a key like any other."""
-        return self._key().isin(*map(self._literal, self.pieces_by_key))
+    def with_pieces(self, rows: DataFrame) -> DataFrame:
+        """Add `_pieces`, into how many a row's key is split: 1 unless it is hot.
 
-    def pieces(self) -> Column:
-        """Into how many pieces a row's key is split: 1 unless it is hot."""
-        lookup = F.map_from_arrays(
-            F.array(*map(self._literal, self.pieces_by_key)),
-            F.lit(list(self.pieces_by_key.values())),
+        Null is a key like any other. The hot keys are broadcast, as `find_hot_keys` bounds them.
+        """
+        if not self:
+            return rows.withColumn("_pieces", F.lit(1))
+        listed = pa.table(
+            {
+                "_hot_key": pa.array(list(self.pieces_by_key), pa.list_(pa.string())),
+                "_pieces": pa.array(self.pieces_by_key.values(), pa.int32()),
+            }
         )
-        return F.when(self.is_hot(), lookup[self._key()]).otherwise(1)
+        is_listed = _as_text([F.col(name) for name in self.columns]) == F.col("_hot_key")
+        hot_keys = F.broadcast(rows.sparkSession.createDataFrame(listed))
+        joined = rows.join(hot_keys, is_listed, "left")
+        return joined.withColumn("_pieces", F.coalesce("_pieces", F.lit(1))).drop("_hot_key")
 
-    def salt(self, rows: DataFrame) -> Column:
-        """The piece, from 0, that each of `rows` belongs to.
+    def with_salt(self, rows: DataFrame) -> DataFrame:
+        """Add `_salt`, the piece, from 0, that each row belongs to.
 
-        The input partition counts along with the values, which spreads exact copies too. Neither
-        changes when a task is retried, as a random salt or a row counter could.
+        The input partition decides. That spreads exact copies too, reads no further column, and
+        does not change when a task is retried, as a random salt or a row counter could.
         """
-        scatter = F.hash(*rows.columns).cast("long") + F.spark_partition_id()
-        return F.when(self.is_hot(), F.pmod(scatter, self.pieces())).otherwise(0)
+        salt = F.spark_partition_id() % F.col("_pieces")
+        return self.with_pieces(rows).withColumn("_salt", salt).drop("_pieces")
 
-    def _key(self) -> Column:
-        return _as_text([F.col(name) for name in self.columns])
+    def with_every_salt(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row for every `_salt` of its key."""
+        salts = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
+        return self.with_pieces(rows).withColumn("_salt", salts).drop("_pieces")
 
-    @staticmethod
-    def _literal(key: tuple) -> Column:
-        return _as_text([F.lit(value) for value in key])
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows with ordinary keys, and those with hot keys."""
+        marked, is_hot = self.with_pieces(rows), F.col("_pieces") > 1
+        return marked.where(~is_hot).drop("_pieces"), marked.where(is_hot).drop("_pieces")
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -118,9 +129,7 @@ def salt_sides(
     hot = find_hot_keys(rows, keys)
     if not hot:
         return rows, lookup, list(keys)
-    every_piece = F.explode(F.sequence(F.lit(0), hot.pieces() - 1))
-    salted = rows.withColumn("_salt", hot.salt(rows))
-    return salted, lookup.withColumn("_salt", every_piece), [*keys, "_salt"]
+    return hot.with_salt(rows), hot.with_every_salt(lookup), [*keys, "_salt"]
 
 
 def lookup_join(
@@ -144,10 +153,11 @@ def dimension_join(rows: DataFrame, dimension: DataFrame, key: str, how: str) ->
 
 
 def flag_repeats(rows: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
-    """Add `flag`, which is true on every row whose key, null included, is on another row too."""
-    hot = find_hot_keys(rows, keys)
-    if not hot:
-        return rows.withColumn(flag, F.count("*").over(Window.partitionBy(*keys)) > 1)
-    # A hot key was sampled at least twice, so its pieces need not meet to know that it repeats.
-    repeated = hot.is_hot() | (F.count("*").over(Window.partitionBy(*keys, "_salt")) > 1)
-    return rows.withColumn("_salt", hot.salt(rows)).withColumn(flag, repeated).drop("_salt")
+    """Add `flag`, which is true on every row whose key, null included, is on another row too.
+
+    Only the keys are shuffled to count them. Whole rows move only if very many keys repeat.
+    """
+    keyed = rows.withColumn("_key", F.struct(*keys))
+    counts = keyed.groupBy("_key").agg((F.count("*") > 1).alias(flag))
+    flagged = dimension_join(keyed, materialize(counts.where(flag)), "_key", "left")
+    return flagged.select(*rows.columns, F.isnotnull(flag).alias(flag))

@@ -23,7 +23,7 @@ def unabridged_plans(configure):
     [
         ("stg_shipments", 0),
         ("approx_distinct_profile", 0),
-        ("quarantine_gate", 1),
+        ("quarantine_gate", 0),
         ("carrier_scorecard", 1),
         ("next_status_event", 1),
         ("cost_outliers", 1),

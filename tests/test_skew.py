@@ -1,5 +1,6 @@
 """Hot keys are found and spread, and spreading them never changes a result."""
 
+import re
 from random import Random
 from statistics import median
 
@@ -17,6 +18,7 @@ from quaywatch.operators.ordered_groups import (
     with_global_position,
     with_median,
 )
+from quaywatch.sources.inputs import read_input
 from tests.builders import frame
 from tests.comparing import assert_rows, plan_of
 
@@ -53,6 +55,30 @@ def test_the_number_of_hot_keys_does_not_grow_with_the_data(spark, at_scale):
     assert len(hot.pieces_by_key) < 8 * skew.task_count(spark)
 
 
+def test_a_plan_is_no_longer_for_thousands_of_hot_keys_than_for_one(spark):
+    rows = spark.range(10).select(F.col("id").cast("string").alias("key"))
+
+    def plan_length(keys: int) -> int:
+        hot = skew.HotKeys(["key"], {(str(key),): 3 for key in range(keys)})
+        assert hot.with_every_salt(rows).count() == 10 + 2 * min(keys, 10)
+        return len(re.sub(r"\d+", "", plan_of(hot.with_salt(rows))))
+
+    assert plan_length(5_000) == plan_length(1)
+
+
+def test_a_salted_join_reads_only_the_columns_in_use(spark, small_dir, at_scale):
+    shipments = read_input(spark, small_dir, "shipments")
+    names = frame(spark, "status string, name string", [("delivered", "done")])
+    plan = plan_of(skew.lookup_join(shipments, names, ["status"]).select("name", "cost"))
+    assert "_salt" in plan
+    assert re.findall(r"ReadSchema: (\S+)", plan) == ["struct<cost:double,status:string>"]
+
+
+def test_flagging_a_few_repeats_shuffles_no_whole_rows(spark, small_dir):
+    extract = read_input(spark, small_dir, "raw_shipments")
+    assert "hashpartitioning" not in plan_of(skew.flag_repeats(extract, ["shipment_id"], "again"))
+
+
 def test_a_plain_shuffle_of_the_lopsided_table_is_uneven(lopsided):
     assert largest_share(lopsided.repartition("key")) > 0.4
 
