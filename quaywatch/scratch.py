@@ -14,6 +14,16 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Lets Spark size cached partitions, and so the files written from them, by their bytes.
 _CACHE_DEFAULTS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
+# Once a table is written, the shuffle files behind it are of no further use.
+_STORE_DEFAULTS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+# A row may hold a long text or a block of vectors. Small row groups bound a task's memory.
+_WIDE_ROW_OPTIONS = {
+    "parquet.block.size": str(16 * 1024 * 1024),
+    "parquet.page.size.row.check.min": "4",
+    "parquet.page.size.row.check.max": "1000",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as the session names it.
@@ -43,6 +53,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as a Parquet table, of which later steps read only what they use."""
+    spark, path = rows.sparkSession, new_folder(rows.sparkSession)
+    with defaults(spark, _STORE_DEFAULTS):
+        rows.write.options(**_WIDE_ROW_OPTIONS).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the actions of one block. Lost blocks are recomputed from their lineage."""

@@ -1,4 +1,4 @@
-"""Listings and small JSON records, on whichever Hadoop file system a path names."""
+"""Listings and small files, on whichever Hadoop file system a path names."""
 
 import json
 from uuid import uuid4
@@ -11,6 +11,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and host, so that it means the same outside this session."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     system, location = _resolve(spark, path)
@@ -38,24 +44,34 @@ def total_bytes(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def read_record(spark: SparkSession, path: str) -> dict:
-    """Read a record that `write_record` stored."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     system, location = _resolve(spark, path)
     stream = system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
-def write_record(spark: SparkSession, path: str, record: dict) -> None:
-    """Store a new record. It is written under a hidden name, so it appears whole or not at all."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store a new file. It is written under a hidden name, so it appears whole or not at all."""
     system, location = _resolve(spark, path)
     _, draft = _resolve(spark, f"{location.getParent().toString()}/_draft-{uuid4().hex}")
     stream = system.create(draft, False)
     try:
-        stream.write(json.dumps(record).encode())
+        stream.write(content)
     finally:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(f"{path} was already written by another job")
+
+
+def read_record(spark: SparkSession, path: str) -> dict:
+    """Read a record that `write_record` stored."""
+    return json.loads(read_bytes(spark, path))
+
+
+def write_record(spark: SparkSession, path: str, record: dict) -> None:
+    """Store a new record, whole or not at all."""
+    write_bytes(spark, path, json.dumps(record).encode())
