@@ -1,14 +1,17 @@
 """Each corpus operator applied to a whole input table, with digests in place of bulky outputs."""
 
 import os
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaywatch.llm import corpus
+from quaywatch.llm import corpus, web_archives
 from quaywatch.llm.decision_list import apply_quality_rules, learn_quality_rules
 from quaywatch.llm.hilbert import hilbert_shards
+from quaywatch.llm.jaccard_join import JaccardSettings, jaccard_components
 from quaywatch.llm.language_id import fit_language_model, identify_languages
+from quaywatch.llm.nearest_neighbours import build_index, search
 from quaywatch.llm.packing import pack_documents
 from quaywatch.llm.quality_classifier import fit_quality_classifier, score_quality
 from quaywatch.llm.sentence_pieces import round_trip_pieces
@@ -19,6 +22,8 @@ from quaywatch.scratch import new_folder
 END_OF_DOCUMENT_ID = 1
 SHARDS = 24
 SHARD_DIMENSIONS = ("lang", "source", "n_chars")
+CLOSE_COPIES = JaccardSettings(width=4, threshold=Fraction(85, 100))
+QUERY_EVERY = 20
 MIN_QUALITY_SCORE = 0.3
 
 
@@ -96,6 +101,30 @@ def learned_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def web_archive_round_trip(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Archive all pages, and read back each one's record type and its payload's size and digest.
+
+    A response is measured from the bytes read. A revisit has none, and reports what it declares.
+    """
+    folder = out_dir or new_folder(spark)
+    web_archives.write_archives(corpus.read_pages(spark, data_dir), folder)
+    declared_digest = F.substring_index("declared_digest", ":", -1)
+    return web_archives.read_records(web_archives.read_index(spark, folder)).select(
+        web_archives.page_of("record_id").alias("page_id"),
+        F.coalesce(F.octet_length("payload"), "declared_bytes").alias("payload_bytes"),
+        F.coalesce(F.sha2("payload", 256), declared_digest).alias("payload_digest"),
+        "record_type",
+        web_archives.page_of("refers_to_record").alias("refers_to"),
+    )
+
+
+def token_group_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the smallest id among its close copies, and their copies in turn."""
+    return jaccard_components(corpus.read_documents(spark, data_dir), CLOSE_COPIES)
+
+
 def wavelet_token_shards(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -106,6 +135,12 @@ def wavelet_token_shards(
     return read_token_shards(manifest).select("doc_id", "start", "n_tokens", checksum)
 
 
+def adaptive_scan_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find, among all embeddings, the 20 largest inner products of every twentieth one."""
+    embeddings = corpus.read_embeddings(spark, data_dir)
+    return search(build_index(embeddings), embeddings.where(F.col("vec_id") % QUERY_EVERY == 0))
+
+
 def language_identification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, by a model that never saw the `held_out` quarter."""
     docs, held_out = corpus.read_documents(spark, data_dir), corpus.in_fold(2, folds=4)
