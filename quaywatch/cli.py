@@ -54,6 +54,13 @@ def _show(result: DataFrame) -> None:
     result.show(SHOWN_ROWS, truncate=False)
 
 
+def _show_or_save(result: DataFrame, args: Namespace) -> None:
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        _show(result)
+
+
 def generate(args: Namespace) -> None:
     """Write a sample extract and sample stock counts."""
     catalog, as_of = Catalog(parts=args.parts), args.run_ts.date()
@@ -80,17 +87,14 @@ def run(args: Namespace) -> None:
     """Run one job, and show or save its result."""
     job = all_jobs()[args.job]
     result = job(build_session(), args.data_dir, **_given_options(job, args, ["out_dir", "run_ts"]))
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        _show(result)
+    _show_or_save(result, args)
 
 
 def sql(args: Namespace) -> None:
-    """Run a Spark SQL query on the tables of a warehouse."""
+    """Run a Spark SQL query on the tables of a warehouse, and show or save its result."""
     warehouse = _warehouse(args)
     warehouse.register_views()
-    _show(warehouse.spark.sql(args.query))
+    _show_or_save(warehouse.spark.sql(args.query), args)
 
 
 def inject(args: Namespace) -> None:
@@ -151,9 +155,9 @@ def _parser() -> ArgumentParser:
     command.add_argument("job", choices=all_jobs(), metavar="job")
     command.add_argument("data_dir")
     command.add_argument("--out-dir", help="the warehouse root, for jobs that store tables")
-    command.add_argument("--save", help="a new Parquet folder for the result")
+    for with_result in (command, add(sql, "out_dir", "query")):
+        with_result.add_argument("--save", help="a new Parquet folder for the whole result")
 
-    add(sql, "out_dir", "query")
     _add_scenarios(add(inject, "out_dir"))
     add(check, "out_dir", run_ts=now)
     add(restore, "out_dir")

@@ -18,5 +18,5 @@ METRICS_REPORT = "metrics"
 FORECAST_DAYS = 7
 SEED = 42
 
-# Jobs never read the clock, so any run can be repeated. This UTC time applies when none is given.
+# No result holds the wall clock, so any run can be repeated. This UTC time applies by default.
 DEFAULT_RUN_TS = datetime(2024, 4, 29, 6)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaywatch.functions.text import ascii_lower
-from quaywatch.schemas import FEED, SHIPMENTS, conform, declare
+from quaywatch.schemas import FEED, FEED_RECEIPT, SHIPMENTS, conform, declare
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "end-of-payload"
@@ -22,12 +22,14 @@ def with_fields(lines: DataFrame) -> DataFrame:
 
     Both are null unless the payload is exactly one complete JSON object. `from_json` ignores what
     follows the first value, so the payload is parsed as the head of a list that must reach a mark.
+    The mark holds the payload's own hash, which the payload cannot contain.
     """
-    listed = F.concat(F.lit("["), "payload", F.lit(f',{{"{_END_MARK}":""}}]'))
+    seal = F.md5("payload")
+    listed = F.concat(F.lit("["), "payload", F.lit(f',{{"{_END_MARK}":"'), seal, F.lit('"}]'))
     parsed = lines.withColumn(
         "_objects", F.from_json(listed, "array<map<string,string>>", _STRICT_JSON)
     )
-    complete = (F.size("_objects") == 2) & F.get("_objects", 1)[_END_MARK].isNotNull()
+    complete = (F.size("_objects") == 2) & (F.get("_objects", 1)[_END_MARK] == seal)
     fields = F.when(complete, F.get("_objects", 0))
     return parsed.select(
         *lines.columns,
@@ -36,10 +38,13 @@ def with_fields(lines: DataFrame) -> DataFrame:
     )
 
 
+def _field_text(name: Column) -> Column:
+    return F.get("field_values", F.array_position("field_names", name).cast("int") - 1)
+
+
 def field_texts(names: Sequence[str]) -> list[Column]:
     """The named fields of a line from `with_fields`. Of a repeated name the last field wins."""
-    places = {name: F.array_position("field_names", name).cast("int") - 1 for name in names}
-    return [F.get("field_values", place).alias(name) for name, place in places.items()]
+    return [_field_text(F.lit(name)).alias(name) for name in names]
 
 
 def parse_shipments(lines: DataFrame) -> DataFrame:
@@ -48,6 +53,23 @@ def parse_shipments(lines: DataFrame) -> DataFrame:
     return conform(texts, declare(FEED, SHIPMENTS))
 
 
+def batch_fields(lines: DataFrame) -> DataFrame:
+    """Per `batch_date`, the declared columns that none of its lines has, and the `undeclared` ones."""
+    named = with_fields(lines).select("batch_date", F.explode_outer("field_names").alias("name"))
+    names, declared = F.collect_set("name"), F.lit(SHIPMENTS.names)
+    return named.groupBy("batch_date").agg(
+        F.array_except(declared, names).alias("missing"),
+        F.array_except(names, F.concat(declared, F.lit(FEED_RECEIPT.names))).alias("undeclared"),
+    )
+
+
+def parse_with_added_fields(lines: DataFrame) -> DataFrame:
+    """Each line's shipment columns as text, and its undeclared fields as the map `added_fields`."""
+    names = F.array_except("field_names", F.lit([*FEED_RECEIPT.names, *SHIPMENTS.names]))
+    added = F.map_from_arrays(names, F.transform(names, _field_text)).alias("added_fields")
+    return with_fields(lines).select(*FEED_RECEIPT.names, *field_texts(SHIPMENTS.names), added)
+
+
 def resent_ids(lines: DataFrame) -> DataFrame:
     """The non-blank shipment ids that came in more than one batch, and between which days."""
     ids = with_fields(lines).select("batch_date", *field_texts(["shipment_id"]))

@@ -13,6 +13,7 @@ from quaywatch.operators import validation
 from quaywatch.operators.changes import table_diff
 from quaywatch.operators.relational import union_all
 from quaywatch.scratch import cached
+from quaywatch.sources.extract import tagged_extract, valid_extract
 from quaywatch.sources.inputs import read_input
 from quaywatch.sources.warehouse import Warehouse
 
@@ -52,16 +53,6 @@ def require_gate(figures: DataFrame) -> Gate:
     return gate
 
 
-def tagged_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw extract with each row's reason for rejection."""
-    return validation.tag_reasons(read_input(spark, data_dir, "raw_shipments"))
-
-
-def valid_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed rows of the raw extract that break no rule."""
-    return validation.valid_rows(tagged_extract(spark, data_dir))
-
-
 def stage_extract(warehouse: Warehouse, tagged: DataFrame, run_date: date) -> Gate:
     """Quarantine the rejects, then gate, then stage: a bad extract never replaces a good one."""
     with cached(tagged):

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quaywatch.plans.ingest import valid_extract
+from quaywatch.sources.extract import valid_extract
 from quaywatch.sources.inputs import read_input
 from quaywatch.sources.warehouse import Warehouse
 

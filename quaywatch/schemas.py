@@ -60,6 +60,9 @@ FEED_RECEIPT = declare(line_id=LONG, batch_date=DATE)
 FEED = declare(FEED_RECEIPT, payload=TEXT)
 FEED_SHIPMENTS = declare(FEED_RECEIPT, SHIPMENTS)
 FEED_QUARANTINE = declare(FEED, shipment_id=TEXT, reason=TEXT)
+EVOLVING_FEED = declare(FEED_SHIPMENTS, added_fields=T.MapType(TEXT, TEXT))
+ADDED_COLUMNS = declare(column_name=TEXT, added_on=DATE)
+HELD_FEED = declare(FEED, missing_columns=TEXT)
 
 VERSION = declare(update_id=LONG, changed_at=TIME)
 SHIPMENT_UPDATES = declare(VERSION, declare(load_date=DATE), SHIPMENTS)
@@ -114,6 +117,7 @@ STATUS_PERIODS = declare(
 FORECAST = declare(order_date=DATE, part_name=TEXT, predicted_quantity=DOUBLE)
 PAST_FORECASTS = declare(declare(issued_date=DATE), FORECAST)
 FORECAST_ERRORS = declare(holdout_rows=LONG, mae=DOUBLE, rmse=DOUBLE)
+FORECAST_METHODS = declare(run_ts=TIME, method=TEXT)
 
 QUALITY_HISTORY = declare(
     run_ts=TIME, row_count=LONG, null_rates=TEXT, distinct_statuses=TEXT, column_names=TEXT

@@ -1,6 +1,9 @@
-"""Listings and small files, on whichever Hadoop file system a path names."""
+"""Listings, small files and folder swaps, on whichever Hadoop file system a path names."""
 
 import json
+import posixpath
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -44,6 +47,36 @@ def total_bytes(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    system, location = _resolve(spark, target)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(_resolve(spark, source)[1], location):
+        raise OSError(f"{source} could not be renamed to {target}")
+
+
+def _beside(folder: str, kind: str) -> str:
+    parent, name = posixpath.split(folder)
+    return posixpath.join(parent, kind, f"{name}-{uuid4().hex}")
+
+
+def set_aside(spark: SparkSession, folder: str) -> None:
+    """Keep a folder, if it exists, under `_replaced` beside it, where no reader looks."""
+    if exists(spark, folder):
+        _move(spark, folder, _beside(folder, "_replaced"))
+
+
+@contextmanager
+def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Give a path to write to, whose content takes the place of `folder` if the block succeeds."""
+    if not exists(spark, folder):
+        yield folder
+        return
+    draft = _beside(folder, "_drafts")
+    yield draft
+    set_aside(spark, folder)
+    _move(spark, draft, folder)
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a small file."""
     system, location = _resolve(spark, path)

@@ -26,12 +26,12 @@ def _scan(spark: SparkSession, schema: StructType, *folders: str) -> DataFrame:
     return spark.read.schema(schema).parquet(*folders).select(*schema.names)
 
 
-def _writer(rows: DataFrame, partition_by: str | None, overwrite: str) -> DataFrameWriter:
-    writer = rows.write
-    if partition_by:
-        # Gathers small partitions and splits large ones, instead of a file per task and partition.
-        writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
-    return writer.mode("overwrite").option("partitionOverwriteMode", overwrite)
+def partitioned_writer(rows: DataFrame, partition_by: str | None) -> DataFrameWriter:
+    """A writer for one subfolder per value of `partition_by`, or without it for a plain folder."""
+    if not partition_by:
+        return rows.write
+    # Gathers small partitions and splits large ones, instead of a file per task and partition.
+    return rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
 
 
 @dataclass(frozen=True)
@@ -58,11 +58,13 @@ class Table:
     def replace(self, rows: DataFrame, schema: StructType | None = None) -> DataFrame:
         """Recreate the table from `rows` and read it back.
 
-        Columns are matched by name to `schema`, by default the declared one.
+        Columns are matched by name to `schema`, by default the declared one. An earlier table stays
+        in place until the new one is whole, and is then set aside.
         """
         schema = schema or self.schema
-        writer = _writer(conform(rows, schema), self.partition_by, overwrite="STATIC")
-        writer.option(_MARK_SUCCESS, "true").parquet(self.path)
+        writer = partitioned_writer(conform(rows, schema), self.partition_by)
+        with files.replacing(self.spark, self.path) as draft:
+            writer.option(_MARK_SUCCESS, "true").parquet(draft)
         return _scan(self.spark, schema, self.path)
 
     def load(self, rows: DataFrame) -> DataFrame:
@@ -95,6 +97,14 @@ class AppendTable:
         """Store `rows` under `name`, even if there are none, and read them back."""
         return self.entry(name).replace(rows)
 
+    def read_previous(self, name: object) -> DataFrame:
+        """The rows of the last finished append whose name sorts before `name`, if there is one."""
+        own = f"{self.label}={name}"
+        earlier = [path for path in self._finished_folders() if path.rpartition("/")[2] < own]
+        if not earlier:
+            return empty(self.spark, self.schema)
+        return _scan(self.spark, self.schema, max(earlier))
+
     def exists(self) -> bool:
         """Whether any append has finished."""
         return bool(self._finished_folders())
@@ -134,8 +144,8 @@ class DatedTable:
     def replace_days(self, rows: DataFrame, days: Iterable[date]) -> None:
         """Make `rows` the whole content of `days`, and leave the other days alone."""
         rewritten = self.days().intersection(days)
-        writer = _writer(conform(rows, self.schema), self.date_column, overwrite="DYNAMIC")
-        writer.parquet(self.path)
+        writer = partitioned_writer(conform(rows, self.schema), self.date_column)
+        writer.mode("overwrite").option("partitionOverwriteMode", "DYNAMIC").parquet(self.path)
         if rewritten:
             # A dynamic overwrite skips the days that now have no rows.
             filled = {day for (day,) in rows.select(self.date_column).distinct().collect()}

@@ -5,14 +5,14 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quaywatch.operators.relational import greatest_per_key, rows_not_matching, union_all
 from quaywatch.schemas import conform
 from quaywatch.sources import files
-from quaywatch.sources.tables import empty
+from quaywatch.sources.tables import empty, partitioned_writer
 
 
 @dataclass(frozen=True)
@@ -39,6 +39,7 @@ class UpsertTable:
     schema: StructType
     key: Sequence[str]
     max_changes: int = 8
+    partition_by: str | None = None
 
     def exists(self) -> bool:
         """Whether anything was ever committed."""
@@ -48,9 +49,9 @@ class UpsertTable:
         """What the writer noted with the last commit."""
         return self._last_commit().notes
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._merged(self._last_commit().folders)
+    def read(self, keys_wanted: Column | str = "true") -> DataFrame:
+        """The current rows, or those that meet a condition on the key, which prunes every folder."""
+        return self._merged(self._last_commit().folders, keys_wanted)
 
     def replace(self, rows: DataFrame, **notes: object) -> None:
         """Make `rows` the whole table."""
@@ -76,11 +77,11 @@ class UpsertTable:
         first = next(outweighed, last_pair)
         return [*folders[:first], self._write(self._merged(folders[first:]))]
 
-    def _merged(self, folders: Sequence[str]) -> DataFrame:
+    def _merged(self, folders: Sequence[str], keys_wanted: Column | str = "true") -> DataFrame:
         if not folders:
             return empty(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema)
-        base, *changes = (reader.parquet(self._folder(name)) for name in folders)
+        base, *changes = (reader.parquet(self._folder(name)).where(keys_wanted) for name in folders)
         if not changes:
             return base
         ranked = (rows.withColumn("_commit", F.lit(rank)) for rank, rows in enumerate(changes))
@@ -95,7 +96,8 @@ class UpsertTable:
 
     def _write(self, rows: DataFrame) -> str:
         name = uuid4().hex
-        conform(rows, self.schema).write.parquet(self._folder(name))
+        writer = partitioned_writer(conform(rows, self.schema), self.partition_by)
+        writer.parquet(self._folder(name))
         return name
 
     def _record_path(self, number: int) -> str:

@@ -9,8 +9,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from quaywatch.sources.inputs import INPUT_SCHEMAS
-
 DUCKDB_TYPES = {
     "string": "VARCHAR",
     "int": "INTEGER",
@@ -25,11 +23,9 @@ DUCKDB_TYPES = {
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view of every input that `data_dir` has."""
     connection = duckdb.connect()
-    for name in INPUT_SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 

@@ -31,6 +31,8 @@ def test_an_injected_fault_is_reported_until_it_is_restored(spark, tmp_path, war
     named = "SELECT count(*) AS n FROM shipments JOIN dim_part USING (part_name)"
     assert cli.main(["sql", root, named]) == 0
     assert "|200|" in capsys.readouterr().out
+    assert cli.main(["sql", root, "SELECT * FROM shipments", "--save", f"{tmp_path}/all"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/all").count() == 200
 
 
 def test_a_scheduler_can_run_the_batch_step_by_step(small_dir, warehouse):
@@ -40,7 +42,8 @@ def test_a_scheduler_can_run_the_batch_step_by_step(small_dir, warehouse):
 
 def test_a_job_can_be_listed_run_and_saved(spark, small_dir, tmp_path, capsys):
     assert cli.main(["jobs"]) == 0
-    assert "fact_shipments" in capsys.readouterr().out
+    listed = capsys.readouterr().out
+    assert "fact_shipments" in listed and "_extract" not in listed
     folders = ["--out-dir", f"{tmp_path}/out", "--save", f"{tmp_path}/result"]
     assert cli.main(["run", "fact_shipments", small_dir, *folders]) == 0
     rows = read_input(spark, small_dir, "shipments").count()

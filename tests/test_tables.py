@@ -51,6 +51,15 @@ def test_a_half_written_table_is_not_read(spark, warehouse):
         table.read()
 
 
+def test_a_failed_replace_leaves_the_previous_table(spark, warehouse):
+    table = warehouse.table("t", PAIRS)
+    table.replace(frame(spark, PAIRS, [("a", 1)]))
+    with pytest.raises(WRITE_ERRORS):
+        table.replace(failing_rows(spark))
+    assert_rows(table.read(), [("a", 1)])
+    assert_rows(table.replace(table.read().withColumn("amount", F.lit(2))), [("a", 2)])
+
+
 def test_appending_under_the_same_name_replaces_only_that_entry(spark, warehouse):
     table = warehouse.append_table("t", PAIRS)
     assert table.read().count() == 0
