@@ -1,71 +1,102 @@
 """Predicting, when an order is placed, whether it will be late and how long it will take.
 
-Both models learn from the shipments ordered up to a cutoff and score those ordered after it.
-Names are hashed into a vector of fixed size, so null and unseen ones need no special case and no
-list of names is ever collected. `shipments` is the staging view.
+Both models learn from the shipments ordered up to a cutoff and score those ordered after it. Every
+carrier, warehouse and part, null included, has a slot of its own in a sparse vector, and an unseen
+one has none. The names are numbered in tables and never collected. `shipments` is the staging view.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaywatch.models.training import settle
+from quaywatch.operators.ordered_groups import with_global_position
 from quaywatch.operators.relational import greatest_value
+from quaywatch.operators.skew import dimension_join
+from quaywatch.scratch import materialize
+from quaywatch.session import run_concurrently
 
 RECENT_DAYS = 28
 
-_CATEGORIES = ["carrier_name", "warehouse_id", "order_weekday", "promised_weekday"]
-_NUMBERS = ["allowed_days", "log_quantity"]
-_HASHED_FEATURES = 4096
-_SOLVER = {"maxIter": 50, "tol": 1e-4}
+_NAMES = ("carrier_name", "warehouse_id", "part_name")
+_WEEKDAYS = ("order_weekday", "promised_weekday")
+_NUMBERS = ("allowed_days", "log_allowed_days", "days_promised_too_early", "log_quantity")
 
-# A promise outside this range of days is a typing error, which must not tilt a linear model.
-_PLAUSIBLE_DAYS = (0, 60)
+# The penalty on the coefficients, as a weight against single rows. It is the same for every slot,
+# so a name needs some shipments before it moves the score.
+_PRIOR_WEIGHT = 4.0
 
 
 def _with_order_features(shipments: DataFrame, recent_days: int) -> DataFrame:
     promised_days = F.datediff("promised_delivery_date", "order_date")
-    shortest, longest = map(F.lit, _PLAUSIBLE_DAYS)
+    allowed_days = F.zeroifnull(promised_days)
     cutoff = greatest_value(shipments, F.date_sub("order_date", recent_days))
     return shipments.withColumns(
         {
             "promised_days": promised_days,
-            "allowed_days": F.least(F.greatest(promised_days, shortest), longest),
+            "allowed_days": allowed_days,
+            "log_allowed_days": F.asinh(allowed_days),
+            # A promise dated before its order has a slope of its own, and so tilts no other.
+            "days_promised_too_early": F.greatest(-allowed_days, F.lit(0)),
             "log_quantity": F.log(F.greatest("quantity", F.lit(1))),
-            "order_weekday": F.dayname("order_date"),
-            "promised_weekday": F.dayname("promised_delivery_date"),
+            "order_weekday": F.zeroifnull(F.dayofweek("order_date")),
+            "promised_weekday": F.zeroifnull(F.dayofweek("promised_delivery_date")),
             "is_recent": F.col("order_date") > cutoff,
         }
     )
 
 
-def _score_recent(orders: DataFrame, label: Column, learner: Estimator, score: Column) -> DataFrame:
+def _slots(train: DataFrame, column: str) -> DataFrame:
+    """Number a column's values from 1. Boxed in a struct, null joins like any other value."""
+    names = train.select(F.struct(column).alias("_name")).distinct()
+    return materialize(with_global_position(names, ["_name"], f"{column}_slot"))
+
+
+def _with_slots(rows: DataFrame, slots: list[DataFrame]) -> DataFrame:
+    """Unseen names get slot 0, which no training row has and so has no weight."""
+    for column, numbered in zip(_NAMES, slots):
+        joined = dimension_join(rows.withColumn("_name", F.struct(column)), numbered, "_name", "left")
+        rows = joined.drop("_name").fillna({f"{column}_slot": 0})
+    return rows
+
+
+def _score_recent(
+    orders: DataFrame, label: Column, learner: Callable[..., Estimator], score: Column
+) -> DataFrame:
     """Fit on the earlier orders that have a label, and add a `score` to the recent ones."""
     labelled = orders.where(~F.col("is_recent") & label.isNotNull())
-    inputs = ["shipment_id", *_CATEGORIES, *_NUMBERS]
-    train = labelled.select(*inputs, label.cast("double").alias("label"))
+    inputs = ["shipment_id", *_NAMES, *_WEEKDAYS, *_NUMBERS]
+    train = materialize(labelled.select(*inputs, label.cast("double").alias("label")))
     recent = orders.where("is_recent")
     row_count = train.count()
     if row_count == 0:
         return recent.withColumn("score", F.lit(None).cast("double"))
+
+    slots = run_concurrently(orders.sparkSession, [partial(_slots, train, name) for name in _NAMES])
+    categories = [*(f"{name}_slot" for name in _NAMES), *_WEEKDAYS]
+    indicators = [f"{category}_indicators" for category in categories]
     stages = [
-        FeatureHasher(inputCols=_CATEGORIES, outputCol="names", numFeatures=_HASHED_FEATURES),
-        VectorAssembler(inputCols=[*_NUMBERS, "names"], outputCol="features"),
-        learner,
+        OneHotEncoder(inputCols=categories, outputCols=indicators, handleInvalid="keep"),
+        VectorAssembler(inputCols=[*_NUMBERS, *indicators], outputCol="features"),
+        learner(regParam=_PRIOR_WEIGHT / row_count, standardization=False, maxIter=60, tol=1e-5),
     ]
-    model = Pipeline(stages=stages).fit(settle(train, row_count, ["shipment_id"]))
-    return model.transform(recent).withColumn("score", score)
+    examples = _with_slots(train, slots).drop(*_NAMES)
+    model = Pipeline(stages=stages).fit(settle(examples, row_count, ["shipment_id"]))
+    return model.transform(_with_slots(recent, slots)).withColumn("score", score)
 
 
 def late_delivery_risk(shipments: DataFrame, recent_days: int = RECENT_DAYS) -> DataFrame:
     """The probability that each recent shipment misses its promised date."""
     labelled = shipments.withColumn("is_late", ~F.col("is_on_time"))
     orders = _with_order_features(labelled, recent_days)
-    learner = LogisticRegression(family="binomial", regParam=0.01, **_SOLVER)
+    learner = partial(LogisticRegression, family="binomial")
     scored = _score_recent(orders, F.col("is_late"), learner, vector_to_array("probability")[1])
     return scored.select("shipment_id", "is_late", F.col("score").alias("late_probability"))
 
@@ -78,8 +109,7 @@ def lead_time_estimate(shipments: DataFrame, recent_days: int = RECENT_DAYS) ->
     """
     orders = _with_order_features(shipments, recent_days)
     slip = F.col("lead_time_days") - F.col("allowed_days")
-    learner = LinearRegression(loss="huber", regParam=0.01, **_SOLVER)
     days = F.greatest(F.col("allowed_days") + F.col("prediction"), F.lit(0.0))
-    return _score_recent(orders, slip, learner, days).select(
+    return _score_recent(orders, slip, partial(LinearRegression, loss="huber"), days).select(
         "shipment_id", "promised_days", "lead_time_days", F.col("score").alias("predicted_days")
     )

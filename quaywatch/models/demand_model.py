@@ -3,59 +3,29 @@
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from quaywatch import schemas
 from quaywatch.domain import FORECAST_DAYS, SEED
+from quaywatch.models.part_layout import PartLayout
 from quaywatch.models.training import NoTrainingRows, settle
 from quaywatch.operators.demand import DEMAND, FEATURES, LOOKBACK, PREDICTION, forecast_recursive
-from quaywatch.operators.relational import top_rows
-from quaywatch.scratch import materialize
-from quaywatch.sources.tables import Table
-
-PART_LAYOUT = schemas.declare(
-    part_name=schemas.TEXT, part_level=schemas.DOUBLE, indicator=schemas.INT
-)
-
-# Beyond every fitted indicator, so the encoder sets none.
-_NO_INDICATOR = 2**31 - 1
+from quaywatch.sources import files
 
 
 @dataclass(frozen=True)
 class DemandSettings:
-    """How the trees are boosted, and how many parts get an indicator of their own."""
+    """How the trees are boosted."""
 
     trees: int = 100
     depth: int = 3
     rate: float = 0.1
     seed: int = SEED
-    own_indicators: int = 128
-
 
-def part_layout(train: DataFrame, own_indicators: int) -> DataFrame:
-    """How each part's identity is shown to the trees.
-
-    Spark's trees hold every feature for every row, so one indicator per part costs rows x parts.
-    Instead every part is known by its own mean demand. On top of that the largest parts, on which
-    squared loss turns, each have an indicator, and the others share one.
-    """
-    parts = train.groupBy("part_name").agg(
-        F.avg(DEMAND).alias("part_level"), F.sum(DEMAND).alias("volume")
-    )
-    largest = top_rows(parts, [F.desc("volume"), F.asc("part_name")], own_indicators)
-    ranked = parts.join(F.broadcast(largest.select("part_name", "position")), "part_name", "left")
-    indicator = F.coalesce(F.col("position") - 1, F.lit(own_indicators))
-    return ranked.select("part_name", "part_level", indicator.alias("indicator"))
 
-
-def _pipeline(settings: DemandSettings) -> Pipeline:
-    encoder = OneHotEncoder(inputCol="indicator", outputCol="indicators", handleInvalid="keep")
-    assembler = VectorAssembler(
-        inputCols=[*FEATURES, "part_level", "indicators"], outputCol="features"
-    )
+def _pipeline(layout: PartLayout, settings: DemandSettings) -> Pipeline:
+    assembler = VectorAssembler(inputCols=[*FEATURES, *layout.indicators], outputCol="features")
     trees = GBTRegressor(
         labelCol=DEMAND,
         predictionCol=PREDICTION,
@@ -65,18 +35,20 @@ def _pipeline(settings: DemandSettings) -> Pipeline:
         stepSize=settings.rate,
         seed=settings.seed,
     )
-    return Pipeline(stages=[encoder, assembler, trees])
+    return Pipeline(stages=[assembler, trees])
 
 
 @dataclass(frozen=True)
 class DemandModel:
-    """The fitted pipeline and its part layout, which is a table and is joined, never collected."""
+    """The fitted pipeline and the part layout that it was fitted with."""
 
-    parts: DataFrame
+    layout: PartLayout
     pipeline: PipelineModel
 
     @classmethod
-    def fit(cls, train: DataFrame, settings: DemandSettings = DemandSettings()) -> "DemandModel":
+    def fit(
+        cls, train: DataFrame, layout: PartLayout, settings: DemandSettings = DemandSettings()
+    ) -> "DemandModel":
         """Learn from complete feature rows."""
         row_count = train.count()
         if row_count == 0:
@@ -84,54 +56,32 @@ class DemandModel:
                 "No rows to train the demand model on: a part needs more than "
                 f"{LOOKBACK} days of demand before the held-out period"
             )
-        parts = materialize(part_layout(train, settings.own_indicators))
-        rows = settle(train.join(parts, "part_name"), row_count, ["part_name", "order_date"])
-        return cls(parts, _pipeline(settings).fit(rows))
+        rows = settle(layout.encode(train), row_count, ["part_name", "order_date"])
+        return cls(layout, _pipeline(layout, settings).fit(rows))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "DemandModel":
-        """Read a model that `save` stored."""
-        parts = Table(spark, f"{path}/pipeline/parts", PART_LAYOUT).read()
-        return cls(parts, PipelineModel.load(f"{path}/pipeline"))
+        """Read a model that `save` stored. Raises `TableNotReady` if there is none."""
+        return cls(PartLayout.load(spark, f"{path}/parts"), PipelineModel.load(f"{path}/pipeline"))
 
     def save(self, path: str) -> None:
-        """Store the model with its feature layout, in place of an earlier one.
-
-        The layout goes last and inside the pipeline's folder, so a save that stops midway cannot
-        leave one model's trees with another's layout.
-        """
-        self.pipeline.write().overwrite().save(f"{path}/pipeline")
-        Table(self.parts.sparkSession, f"{path}/pipeline/parts", PART_LAYOUT).replace(self.parts)
+        """Store the trees and the layout, which take an earlier model's place together."""
+        with files.replacing(self.layout.parts.sparkSession, path) as draft:
+            self.pipeline.save(f"{draft}/pipeline")
+            self.layout.save(f"{draft}/parts")
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the `predicted_quantity` to feature rows."""
-        return self._score(self._identify(rows)).select(*rows.columns, PREDICTION)
+        return self.pipeline.transform(self.layout.encode(rows)).select(*rows.columns, PREDICTION)
 
     def forecast(self, state: DataFrame, horizon: int = FORECAST_DAYS) -> DataFrame:
         """Forecast every part of a forecast state, also those that the model never saw."""
-        return forecast_recursive(self._identify(state), self._score, horizon)
+        return forecast_recursive(self.layout.encode(state), self.pipeline.transform, horizon)
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Add the part `indicators` and the `features` vector, as the trees see them."""
-        encoding = PipelineModel(self.pipeline.stages[:-1])
-        return encoding.transform(self._fill_unseen(self._identify(rows)))
+        """Add the part's indicators and the `features` vector, as the trees see them."""
+        return self.pipeline.stages[0].transform(self.layout.encode(rows))
 
     def errors_by_tree(self, rows: DataFrame) -> list[float]:
         """The mean absolute error on feature rows of the first tree, the first two, and so on."""
         return list(self.pipeline.stages[-1].evaluateEachIteration(self.encode(rows), "absolute"))
-
-    def _identify(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self.parts, "part_name", "left")
-
-    def _score(self, identified: DataFrame) -> DataFrame:
-        return self.pipeline.transform(self._fill_unseen(identified))
-
-    @staticmethod
-    def _fill_unseen(identified: DataFrame) -> DataFrame:
-        """An unseen part has no indicator, and its recent mean stands in for its level."""
-        return identified.withColumns(
-            {
-                "part_level": F.coalesce("part_level", "rolling_mean_7"),
-                "indicator": F.coalesce("indicator", F.lit(_NO_INDICATOR)),
-            }
-        )

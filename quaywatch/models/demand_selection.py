@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quaywatch import schemas
 from quaywatch.models.demand_model import DemandModel, DemandSettings
+from quaywatch.models.part_layout import PartLayout
 from quaywatch.models.training import NoTrainingRows
 from quaywatch.operators.demand import DEMAND, HOLDOUT_DAYS, PREDICTION, mean_absolute_error
 from quaywatch.operators.relational import small_table
@@ -72,29 +73,31 @@ def weekly_folds(rows: DataFrame, count: int) -> list[Fold]:
     return [fold(number) for number in range(1, count + 1)]
 
 
-def _score_fold(fold: Fold, settings: DemandSettings) -> tuple:
+def _score_fold(fold: Fold, layout: PartLayout, settings: DemandSettings) -> tuple:
     errors = (None, None, None)
     if fold.usable():
         (train_mean,) = fold.train.agg(F.avg(DEMAND)).first()
         guesses = (F.col("lag_1"), F.lit(train_mean), F.col(PREDICTION))
-        predicted = DemandModel.fit(fold.train, settings).predict(fold.test)
+        predicted = DemandModel.fit(fold.train, layout, settings).predict(fold.test)
         errors = predicted.agg(*map(mean_absolute_error, guesses)).first()
     return fold.number, fold.cutoff, fold.train_rows, fold.test_rows, *errors
 
 
-def backtest(rows: DataFrame, settings: DemandSettings, folds: int = 3) -> DataFrame:
+def backtest(
+    rows: DataFrame, layout: PartLayout, settings: DemandSettings, folds: int = 3
+) -> DataFrame:
     """Per fold, the model's error beside those of the last value and of the training mean."""
     spark = rows.sparkSession
-    jobs = [partial(_score_fold, fold, settings) for fold in weekly_folds(rows, folds)]
+    jobs = [partial(_score_fold, fold, layout, settings) for fold in weekly_folds(rows, folds)]
     return small_table(spark, run_concurrently(spark, jobs), BACKTEST)
 
 
-def _errors_by_tree(settings: DemandSettings, fold: Fold) -> list[float]:
-    return DemandModel.fit(fold.train, settings).errors_by_tree(fold.test)
+def _errors_by_tree(layout: PartLayout, settings: DemandSettings, fold: Fold) -> list[float]:
+    return DemandModel.fit(fold.train, layout, settings).errors_by_tree(fold.test)
 
 
 def search_settings(
-    rows: DataFrame, grid: SearchGrid, folds: int = 2
+    rows: DataFrame, layout: PartLayout, grid: SearchGrid, folds: int = 2
 ) -> dict[DemandSettings, float]:
     """The mean absolute error over the folds of every combination in the grid.
 
@@ -107,7 +110,7 @@ def search_settings(
         DemandSettings(trees=max(grid.trees), depth=depth, rate=rate)
         for depth, rate in product(grid.depths, grid.rates)
     ]
-    jobs = [partial(_errors_by_tree, *trial) for trial in product(longest, usable)]
+    jobs = [partial(_errors_by_tree, layout, *trial) for trial in product(longest, usable)]
     curves = iter(run_concurrently(rows.sparkSession, jobs))
 
     errors = {}

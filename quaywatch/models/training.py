@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from quaywatch.scratch import materialize
 
+_TASKS_FOR_SMALL_SETS = 8
 _MIN_ROWS_PER_TASK = 5_000
 _MAX_ROWS_PER_TASK = 500_000
 
@@ -17,9 +18,10 @@ class NoTrainingRows(ValueError):
 def settle(rows: DataFrame, row_count: int, keys: Sequence[str]) -> DataFrame:
     """Checkpoint training rows in even partitions and in a fixed order.
 
-    A fit starts a job for every pass, so a small set should not pay for many tasks. The fixed order
-    makes the model independent of how the input files were laid out.
+    A fit starts a job for every pass, so a small set should not pay for many tasks. Spark samples
+    split points per partition, so their number follows from the rows alone: the model depends
+    neither on the cluster nor on how the input files were laid out.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, row_count // _MIN_ROWS_PER_TASK), row_count // _MAX_ROWS_PER_TASK)
+    few = min(_TASKS_FOR_SMALL_SETS, row_count // _MIN_ROWS_PER_TASK)
+    tasks = max(1, few, row_count // _MAX_ROWS_PER_TASK)
     return materialize(rows.repartition(tasks, *keys).sortWithinPartitions(*keys))

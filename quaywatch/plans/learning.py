@@ -7,14 +7,15 @@ from quaywatch import schemas
 from quaywatch.models import delivery
 from quaywatch.models.demand_model import DemandModel, DemandSettings
 from quaywatch.models.demand_selection import SearchGrid, backtest, search_settings
+from quaywatch.models.part_layout import PartLayout
 from quaywatch.models.training import NoTrainingRows
 from quaywatch.operators import demand
 from quaywatch.operators.demand import DEMAND, PREDICTION
 from quaywatch.operators.relational import small_table
-from quaywatch.plans.ingest import valid_extract
 from quaywatch.plans.star import stg_shipments
 from quaywatch.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, TEXT
 from quaywatch.scratch import materialize
+from quaywatch.sources.extract import valid_extract
 from quaywatch.sources.inputs import read_input
 from quaywatch.sources.tables import empty
 from quaywatch.sources.warehouse import Warehouse
@@ -45,7 +46,7 @@ def fit_and_score(
     Returns the model and its one-step predictions for the held-out rows.
     """
     train, holdout = _train_and_holdout(features)
-    model = DemandModel.fit(train, settings)
+    model = DemandModel.fit(train, PartLayout.of(features), settings)
     predictions = model.predict(holdout).select("part_name", "order_date", DEMAND, PREDICTION)
     warehouse.forecast_errors.replace(demand.forecast_errors(predictions))
     return model, predictions
@@ -101,8 +102,9 @@ def saved_model_scoring(
     The fitted model's own prediction stands beside it, to show that saving lost nothing.
     """
     path = Warehouse(spark, out_dir).demand_model_path
-    train, _ = _train_and_holdout(_features(spark, data_dir))
-    fitted = DemandModel.fit(train, settings)
+    features = _features(spark, data_dir)
+    train, _ = _train_and_holdout(features)
+    fitted = DemandModel.fit(train, PartLayout.of(features), settings)
     fitted.save(path)
 
     state = demand.forecast_state(demand.daily_demand(valid_extract(spark, data_dir)))
@@ -113,11 +115,26 @@ def saved_model_scoring(
     return after.select(*inputs, PREDICTION, "predicted_before_saving")
 
 
+def demand_part_encoding(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Show how the demand model identifies each loaded part, and which of today's parts are new.
+
+    The layout is saved, and the parts are encoded from the saved files alone.
+    """
+    path = Warehouse(spark, out_dir).path("forecast/part_layout")
+    tables = ("shipments", "raw_shipments")
+    loaded, extract = (read_input(spark, data_dir, name).select("part_name") for name in tables)
+    PartLayout.of(loaded).save(path)
+    return PartLayout.load(spark, path).describe(loaded.union(extract))
+
+
 def demand_model_backtest(
     spark: SparkSession, data_dir: str, settings: DemandSettings = DemandSettings()
 ) -> DataFrame:
     """Test the demand model on each of the last three weeks against two naive guesses."""
-    return backtest(demand.complete_rows(_features(spark, data_dir)), settings)
+    features = _features(spark, data_dir)
+    return backtest(demand.complete_rows(features), PartLayout.of(features), settings)
 
 
 def demand_model_tuning(
@@ -132,7 +149,7 @@ def demand_model_tuning(
     results = warehouse.table("forecast/tuning", schemas.declare(TRIALS, holdout_mae=DOUBLE))
     features = _features(spark, data_dir)
     try:
-        errors = search_settings(_train_and_holdout(features)[0], grid)
+        errors = search_settings(_train_and_holdout(features)[0], PartLayout.of(features), grid)
     except NoTrainingRows:
         return results.replace(empty(spark, TRIALS))
 

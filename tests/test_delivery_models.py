@@ -1,6 +1,7 @@
 """Lateness and lead time: held-out accuracy, no leakage, and inputs with little to learn from."""
 
 import math
+from random import Random
 
 import pytest
 
@@ -11,27 +12,51 @@ from tests.comparing import assert_rows
 each_model = pytest.mark.parametrize("job", [late_delivery_risk, lead_time_estimate])
 
 
-def order(shipment_id: str, ordered: int, slip: int, **changes: object) -> dict:
+def order(shipment_id: str, ordered: int, slip: int, promise: int = 4, **changes: object) -> dict:
     dates = {
         "order_date": day(ordered),
-        "promised_delivery_date": day(ordered + 4),
-        "actual_delivery_date": day(ordered + 4 + slip),
+        "promised_delivery_date": day(ordered + promise),
+        "actual_delivery_date": day(ordered + promise + slip),
     }
     return shipment(shipment_id, **dates, **changes)
 
 
-def test_late_shipments_get_the_higher_probabilities(spark, medium_dir):
-    scored = late_delivery_risk(spark, medium_dir).dropna().toPandas()
+def area_under_curve(spark, data_dir: str) -> float:
+    scored = late_delivery_risk(spark, data_dir).dropna().toPandas()
     late, on_time = scored.is_late.sum(), (~scored.is_late).sum()
     late_ranks = scored.late_probability.rank()[scored.is_late].sum()
-    area_under_curve = (late_ranks - late * (late + 1) / 2) / (late * on_time)
-    assert area_under_curve > 0.78
+    return (late_ranks - late * (late + 1) / 2) / (late * on_time)
 
 
-def test_estimates_beat_the_promise(spark, medium_dir):
-    scored = lead_time_estimate(spark, medium_dir).dropna().toPandas()
+def error_against_promise(spark, data_dir: str) -> float:
+    scored = lead_time_estimate(spark, data_dir).dropna().toPandas()
     errors = scored[["predicted_days", "promised_days"]].sub(scored.lead_time_days, axis=0).abs()
-    assert errors.predicted_days.mean() < 0.85 * errors.promised_days.mean()
+    return errors.predicted_days.mean() / errors.promised_days.mean()
+
+
+def test_late_shipments_get_the_higher_probabilities(spark, medium_dir):
+    assert area_under_curve(spark, medium_dir) > 0.78
+
+
+def test_estimates_beat_the_promise(spark, medium_dir):
+    assert error_against_promise(spark, medium_dir) < 0.85
+
+
+def test_estimates_beat_promises_of_several_months(spark, tmp_path):
+    random = Random(4)
+    orders = [
+        order(f"s{n}", n % 100 + 1, random.randint(1, 3), random.choice([5, 30, 90, 120]))
+        for n in range(800)
+    ]
+    assert error_against_promise(spark, write_inputs(tmp_path, shipments=orders)) < 0.5
+
+
+def test_lateness_that_only_the_part_decides_is_learned(spark, tmp_path):
+    random = Random(5)
+    slips = {part: random.choice([0, 3]) for part in [None, *(f"P{n}" for n in range(300))]}
+    parts = random.choices(list(slips), k=3_000)
+    orders = [order(f"s{n}", n % 100 + 1, slips[part], part_name=part) for n, part in enumerate(parts)]
+    assert area_under_curve(spark, write_inputs(tmp_path, shipments=orders)) > 0.9
 
 
 @pytest.mark.parametrize(("job", "most"), [(late_delivery_risk, 1), (lead_time_estimate, 30)])

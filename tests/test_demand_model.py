@@ -5,17 +5,18 @@ from datetime import timedelta
 from random import Random
 from statistics import fmean
 
-import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from quaywatch.models.demand_model import DemandModel, DemandSettings
 from quaywatch.models.demand_selection import SearchGrid
+from quaywatch.models.part_layout import PartLayout
 from quaywatch.models.training import NoTrainingRows
 from quaywatch.operators import demand
 from quaywatch.plans import learning
 from quaywatch.plans.demand import demand_holdout_split, forecast_state
-from tests.builders import day, raw_shipment, shipment, write_inputs
+from tests.builders import day, frame, raw_shipment, shipment, write_inputs
 from tests.comparing import assert_rows
 
 # For tests of the plumbing, which do not depend on the number of trees.
@@ -82,19 +83,50 @@ def test_a_saved_model_replaces_the_last_and_scores_unseen_parts(spark, tmp_path
         assert row.predicted_quantity == row.predicted_before_saving
 
 
-def test_parts_without_their_own_indicator_are_still_told_apart(spark):
-    levels = {f"part {n}": 10 * n for n in range(1, 9)}
-    train = spark.createDataFrame(
-        pd.DataFrame(list(levels.items()), columns=["part_name", demand.DEMAND])
-    ).withColumns({"order_date": F.lit(day(1)), **dict.fromkeys(demand.FEATURES, F.lit(1))})
-    model = DemandModel.fit(train, DemandSettings(trees=1, own_indicators=2))
+def test_each_of_many_parts_has_its_own_code_also_after_saving(spark, tmp_path):
+    names = [f"part {n}" for n in range(600)]
+    asked = frame(spark, "part_name string", [(name,) for name in [*names, "unseen"]])
+    layout = PartLayout.of(asked.where("part_name != 'unseen'"))
+    layout.save(f"{tmp_path}/layout")
+    described = PartLayout.load(spark, f"{tmp_path}/layout").describe(asked).collect()
+    assert_rows(described, layout.describe(asked))
+
+    codes = {row.part_name: row.indicators_set for row in described}
+    assert codes.pop("unseen") == ""
+    assert len(set(codes.values()) - {""}) == len(names)
+    assert {row.indicator_count for row in described} == {10}
+
+
+def test_the_trees_tell_parts_apart_by_their_code_alone(spark):
+    levels = {f"part {n}": 10 * n for n in range(1, 8)}
+    train = frame(spark, f"part_name string, {demand.DEMAND} long", list(levels.items())).withColumns(
+        {"order_date": F.lit(day(1)), **dict.fromkeys(demand.FEATURES, F.lit(1))}
+    )
+    model = DemandModel.fit(train, PartLayout.of(train), DemandSettings(trees=1))
     predicted = model.predict(train).select("part_name", demand.PREDICTION)
     assert dict(predicted.collect()) == pytest.approx(levels)
 
-    encoded = model.encode(train.replace("part 1", "unseen")).collect()
-    indicators = {row.part_name: list(row.indicators.indices) for row in encoded}
-    expected = {"part 8": [0], "part 7": [1], "part 6": [2], "part 2": [2], "unseen": []}
-    assert {part: indicators[part] for part in expected} == expected
+    encoded = model.encode(train.replace("part 1", "unseen")).select("part_name", "features")
+    codes = {name: list(features[len(demand.FEATURES) :]) for name, features in encoded.collect()}
+    assert (codes["part 6"], codes["unseen"]) == ([0, 1, 1], [0, 0, 0])
+
+
+def test_a_fit_does_not_depend_on_the_size_of_the_cluster(spark, configure, monkeypatch):
+    # Enough rows for several tasks, and for Spark to sample its split points.
+    rows = spark.range(24_000).select(
+        (F.col("id") % 200).cast("string").alias("part_name"),
+        F.date_add(F.lit(day(1)), (F.col("id") / 200).cast("int")).alias("order_date"),
+        *(F.pmod(F.hash("id", F.lit(name)), F.lit(5_000)).alias(name) for name in demand.FEATURES),
+    )
+    rows = rows.withColumn(demand.DEMAND, F.col("lag_1") + F.col("lag_7"))
+
+    def predictions(cores: int) -> list:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        configure({"spark.sql.shuffle.partitions": str(cores)})
+        model = DemandModel.fit(rows.repartition(cores), PartLayout.of(rows), FEW_TREES)
+        return model.predict(rows.where("part_name = '7'")).collect()
+
+    assert_rows(predictions(2), predictions(16))
 
 
 def test_too_short_a_history_trains_nothing(spark, tmp_path):
