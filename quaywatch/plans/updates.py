@@ -34,12 +34,6 @@ class Load:
         return updates
 
 
-# Unless told otherwise, changes are applied in two parts that meet on this day.
-DEFAULT_CUT = date(2024, 5, 6)
-
-# Sources deliver at least once, so the first load may well come again after the second.
-DEFAULT_LOADS = (Load(until=DEFAULT_CUT), Load(after=DEFAULT_CUT), Load(until=DEFAULT_CUT))
-
 DIMENSION_NAMES = {
     "dim_carrier": "carrier_name",
     "dim_warehouse": "warehouse_id",
@@ -56,11 +50,11 @@ def merge_shipment_updates(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    loads: Sequence[Load] = DEFAULT_LOADS,
+    loads: Sequence[Load] = (Load(),),
 ) -> DataFrame:
     """Upsert changed and new shipments into a stored copy of the loaded ones, load by load.
 
-    Loads may overlap, repeat and come in any order.
+    By default all changes are one load. Loads may overlap, repeat and come in any order.
     """
     warehouse = Warehouse(spark, out_dir)
     table = warehouse.upsert_table("current/shipments", schemas.VERSIONED_SHIPMENTS, "shipment_id")
@@ -122,11 +116,12 @@ def incremental_fact_refresh(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    runs_until: Sequence[date | None] = (DEFAULT_CUT, None),
+    runs_until: Sequence[date | None] = (None,),
 ) -> DataFrame:
     """Bring the stored shipment fact up to date, with the same result as a full rebuild.
 
-    Each of `runs_until` is one run, which takes the changes that arrived up to that day.
+    Each of `runs_until` is one run, which takes the changes that arrived up to that day. By default
+    a single run takes them all.
     """
     tables = IncrementalStar(Warehouse(spark, out_dir))
     tables.create(read_input(spark, data_dir, "shipments"))

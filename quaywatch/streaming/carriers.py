@@ -1,17 +1,21 @@
 """The streaming job that keeps carrier figures current while shipments change.
 
 Figures are never recomputed from all shipments. Each micro-batch adds the versions that it brings
-and subtracts the versions that they replace.
+and subtracts the versions that they replace. Those are stored in buckets by id, of which a
+micro-batch reads only the ones it touches.
 """
 
+from dataclasses import replace
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaywatch import schemas
 from quaywatch.functions.numeric import is_finite
-from quaywatch.operators.changes import VERSION_ORDER, winning_versions
+from quaywatch.operators.changes import winning_versions
 from quaywatch.operators.metrics import delivery_flags, otif_pct
-from quaywatch.operators.relational import greatest_per_key, rows_matching, union_all
+from quaywatch.operators.relational import rows_matching, union_all
 from quaywatch.operators.star import with_delivery_measures
 from quaywatch.schemas import DOUBLE, LONG, TEXT
 from quaywatch.scratch import materialize
@@ -25,6 +29,9 @@ _COUNTS = schemas.declare(
 )
 TALLIES = schemas.declare(_CARRIER, _COUNTS, cost_band=DOUBLE, total_cost=DOUBLE)
 FIGURES = schemas.declare(_CARRIER, _COUNTS, avg_cost=DOUBLE, otif_pct=DOUBLE)
+VERSIONS = schemas.declare(schemas.VERSIONED_SHIPMENTS, bucket=LONG)
+
+BUCKET_ROWS = 100_000
 
 
 def _contributions(versions: DataFrame, sign: int) -> DataFrame:
@@ -60,23 +67,27 @@ def _figures(tallies: DataFrame) -> DataFrame:
     return carriers.select("*", otif_pct())
 
 
+def _with_bucket(rows: DataFrame, buckets: int) -> DataFrame:
+    return rows.withColumn("bucket", F.pmod(F.xxhash64("shipment_id"), F.lit(buckets)))
+
+
 class CarrierLedger:
-    """The stored figures, the tallies behind them, and the current version of changed shipments."""
+    """The stored figures, the tallies behind them, and the current version of every shipment."""
 
-    def __init__(self, warehouse: Warehouse, shipments: DataFrame):
-        self.shipments = schemas.conform(shipments, schemas.VERSIONED_SHIPMENTS)
-        self.versions = warehouse.upsert_table(
-            "streams/changed_shipments", schemas.VERSIONED_SHIPMENTS, "shipment_id"
-        )
+    def __init__(self, warehouse: Warehouse):
+        versions = warehouse.upsert_table("streams/shipments", VERSIONS, "bucket", "shipment_id")
+        self.versions = replace(versions, partition_by="bucket")
         self.tallies = warehouse.upsert_table(
             "streams/carrier_tallies", TALLIES, "carrier_name", "cost_band"
         )
         self.figures = warehouse.upsert_table("streams/carrier_figures", FIGURES, "carrier_name")
 
-    def open(self) -> None:
+    def open(self, shipments: DataFrame, bucket_rows: int = BUCKET_ROWS) -> None:
         """Start from the loaded shipments, unless an earlier run did."""
         if not self.figures.exists():
-            self.tallies.replace(_add_up(_contributions(self.shipments, 1)))
+            buckets = max(1, ceil(shipments.count() / bucket_rows))
+            self.versions.replace(_with_bucket(shipments, buckets), buckets=buckets)
+            self.tallies.replace(_add_up(_contributions(self.versions.read(), 1)))
             self.figures.replace(_figures(self.tallies.read()))
 
     def apply(self, updates: DataFrame, batch_id: int) -> None:
@@ -85,15 +96,16 @@ class CarrierLedger:
         The versions are stored last, so a replay finds the same winners until all is written. The
         tallies note the batch, and so are not moved twice.
         """
-        changed = self.versions.read()
-        winners = materialize(winning_versions(updates, changed))
+        buckets = self.versions.notes()["buckets"]
+        touched = _with_bucket(updates, buckets).select("bucket").distinct().collect()
+        nearby = self.versions.read(F.col("bucket").isin([bucket for (bucket,) in touched]))
+        winners = materialize(winning_versions(updates, nearby))
         if self.tallies.notes().get("batch_id") != batch_id:
-            known = rows_matching(self.shipments.unionByName(changed), winners, ["shipment_id"])
-            replaced = greatest_per_key(known, ["shipment_id"], VERSION_ORDER)
+            replaced = rows_matching(nearby, winners, ["shipment_id"])
             moves = (_contributions(winners, 1), _contributions(replaced, -1))
             self.tallies.replace(_add_up(self.tallies.read(), *moves), batch_id=batch_id)
         self.figures.replace(_figures(self.tallies.read()))
-        self.versions.upsert(winners)
+        self.versions.upsert(_with_bucket(winners, buckets), buckets=buckets)
 
 
 def stream_carrier_kpis(
@@ -101,8 +113,8 @@ def stream_carrier_kpis(
 ) -> DataFrame:
     """Keep each carrier's counts, mean cost and on-time rate as shipment updates arrive."""
     warehouse = Warehouse(spark, out_dir)
-    ledger = CarrierLedger(warehouse, read_input(spark, data_dir, "shipments"))
-    ledger.open()
+    ledger = CarrierLedger(warehouse)
+    ledger.open(read_input(spark, data_dir, "shipments"))
     updates = stream_input(spark, data_dir, "shipment_updates", pace)
     run_stream(warehouse, "carrier_kpis", updates, ledger.apply, pace)
     return ledger.figures.read()

@@ -3,11 +3,13 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from pathlib import Path
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from quaywatch.schemas import SHIPMENT_UPDATES, SHIPMENTS
 from quaywatch.sources.tables import AppendTable
 from quaywatch.sources.upsert_table import UpsertTable
 from quaywatch.streaming import (
@@ -22,7 +24,7 @@ from quaywatch.streaming import (
 )
 from quaywatch.streaming.runner import STATE_DEFAULTS, Pace
 from tests.awkward import INFINITY, NAN, awkward_tables
-from tests.builders import day, files_under, shipment, write_inputs
+from tests.builders import day, files_under, frame, shipment, write_inputs
 from tests.comparing import assert_matches_sql, assert_rows
 
 SCAN_LOG = "shipment_status_history"
@@ -83,6 +85,27 @@ def test_a_replaced_cost_leaves_no_trace_in_the_carrier_figures(spark, tmp_path)
     assert_rows(carriers.stream_carrier_kpis(spark, data_dir), [("C1", 5, 5, 5, 0, 1.0, 100.0)])
 
 
+def test_a_small_batch_reads_only_its_own_bucket_of_shipments(spark, warehouse):
+    ledger = carriers.CarrierLedger(warehouse)
+    ledger.open(frame(spark, SHIPMENTS, [shipment(f"s{n}") for n in range(80)]), bucket_rows=10)
+    own = ledger.versions.read().where("shipment_id = 's7'").first().bucket
+    others = [
+        file
+        for file in Path(ledger.versions.path).rglob("*.parquet")
+        if file.parent.name != f"bucket={own}"
+    ]
+    assert len(others) == 7
+    for file in others:
+        file.write_text("Deliberately corrupted for the test: reading this file fails.")
+
+    for number, carrier in enumerate(["C2", "C3"]):
+        arrival = {"update_id": number, "changed_at": datetime(2024, 5, 1), "load_date": day(122)}
+        moved = shipment("s7", carrier_name=carrier, **arrival)
+        ledger.apply(frame(spark, SHIPMENT_UPDATES, [moved]), batch_id=number)
+    counts = ledger.figures.read().select("carrier_name", "shipment_count")
+    assert_rows(counts, [("C1", 79), ("C3", 1)])
+
+
 def test_a_missing_input_is_an_error_and_not_an_empty_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         stock.stream_stock_levels(spark, str(tmp_path))
