@@ -56,27 +56,32 @@ def avg_lead_time_days() -> Column:
     return mean.alias("avg_lead_time_days")
 
 
-def headline_kpis(shipments: DataFrame, inventory: DataFrame) -> DataFrame:
-    """On-time rate, lead time, delay rate and stockout rate, in one row."""
+def _headline(totals: DataFrame, inventory: DataFrame) -> DataFrame:
     stockouts = stockout_rate_pct(inventory).scalar().alias("stockout_rate_pct")
-    totals = shipments.agg(*_tallies())
     return totals.select(otif_pct(), avg_lead_time_days(), delay_rate_pct(), stockouts)
 
 
-def carrier_figures(shipments: DataFrame) -> DataFrame:
-    """On-time rate, mean cost and delay rate of every named carrier."""
-    totals = (
-        shipments.where(F.isnotnull("carrier_name"))
-        .groupBy("carrier_name")
-        .agg(*_tallies(), mean_money(F.col("cost")).alias("avg_cost"))
-    )
-    return totals.select("carrier_name", otif_pct(), "avg_cost", delay_rate_pct())
+def headline_kpis(shipments: DataFrame, inventory: DataFrame) -> DataFrame:
+    """On-time rate, lead time, delay rate and stockout rate, in one row."""
+    return _headline(shipments.agg(*_tallies()), inventory)
+
+
+def carrier_tallies(shipments: DataFrame, carrier: str = "carrier_name") -> DataFrame:
+    """The tallies and the mean cost per carrier, null included, so that they add up to the whole."""
+    return shipments.groupBy(carrier).agg(*_tallies(), mean_money(F.col("cost")).alias("avg_cost"))
+
+
+def carrier_figures(tallies: DataFrame) -> DataFrame:
+    """On-time rate, mean cost and delay rate of every named carrier, from `carrier_tallies`."""
+    named = tallies.where(F.isnotnull("carrier_name"))
+    return named.select("carrier_name", otif_pct(), "avg_cost", delay_rate_pct())
 
 
 def carrier_scorecard(shipments: DataFrame) -> DataFrame:
     """The carrier figures with a `position`, from the worst on-time rate up."""
     worst_first = Window.orderBy(F.asc_nulls_last("otif_pct"), "carrier_name")
-    return carrier_figures(shipments).withColumn("position", F.row_number().over(worst_first))
+    figures = carrier_figures(carrier_tallies(shipments))
+    return figures.withColumn("position", F.row_number().over(worst_first))
 
 
 def kpi_cube(shipments: DataFrame) -> DataFrame:
@@ -203,19 +208,36 @@ def _as_metrics(rows: DataFrame, subject: Column, metrics: Mapping[str, str]) ->
 
 
 def metric_table(
-    headline: DataFrame, carriers: DataFrame, transitions: DataFrame, forecast_totals: DataFrame
+    tallies: DataFrame, inventory: DataFrame, transitions: DataFrame, forecast_totals: DataFrame
 ) -> DataFrame:
-    """Stack the results of the single metrics into rows of metric, subject and value."""
+    """All metrics as rows of metric, subject and value.
+
+    The `carrier_tallies` give both the overall and the carrier figures, so they should be stored.
+    """
+    additive = (name for name in tallies.columns if name.endswith(("_count", "_sum")))
+    headline = _headline(tallies.agg(*(F.sum(name).alias(name) for name in additive)), inventory)
     per_carrier = {f"carrier_{name}": name for name in ("otif_pct", "avg_cost", "delay_rate_pct")}
     parts = [
         _as_metrics(headline, F.lit(OVERALL), {name: name for name in headline.columns}),
-        _as_metrics(carriers, F.col("carrier_name"), per_carrier),
+        _as_metrics(carrier_figures(tallies), F.col("carrier_name"), per_carrier),
         _as_metrics(transitions, F.col("transition"), {"transition_avg_hours": "avg_hours"}),
         _as_metrics(forecast_totals, F.col("part_name"), {"next_7_day_total": "next_7_day_total"}),
     ]
     return union_all(parts).select("metric", "subject", "metric_value")
 
 
+def forecast_changes(totals: DataFrame) -> DataFrame:
+    """As rows of a metric table, how far each part's forecast moved from its `previous_total`."""
+    moved = totals.withColumn("change", F.col("next_7_day_total") - F.col("previous_total"))
+    return _as_metrics(moved, F.col("part_name"), {"forecast_change": "change"})
+
+
+def forecast_totals_of(metrics: DataFrame, name: str = "next_7_day_total") -> DataFrame:
+    """Each part's forecast total in a metric table, back in a column called `name`."""
+    totals = metrics.where(F.col("metric") == "next_7_day_total")
+    return totals.select("subject", "metric_value").toDF("part_name", name)
+
+
 def headline_of(metrics: DataFrame) -> DataFrame:
     """The headline figures of a metric table, back in one row."""
     value = F.col("metric_value")

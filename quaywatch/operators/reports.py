@@ -4,7 +4,9 @@ The wording is filled in from figures that were already computed. It never decid
 never holds a number that the checks and metrics did not give.
 """
 
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,19 +25,56 @@ DIGEST_HEADINGS = {"quality_report": "Data quality", "metrics_report": "Supply c
 # The one-line summary of a run, with a slot for each headline figure.
 HEADLINE_FORMAT = "OTIF: %s%% | Avg lead time: %sd | Delay rate: %s%% | Stockout rate: %s%%"
 
-HIGHEST, LOWEST = -1, 1
 
-# The sentences of the metrics report: a metric, which end of it is news, and the wording, in
-# which %1$ is the value and %2$ the subject.
-METRIC_SENTENCES = (
-    ("otif_pct", LOWEST, "Of the delivered shipments, %1$.1f%% arrived on time."),
-    ("avg_lead_time_days", HIGHEST, "An order took %1$.1f days on average."),
-    ("delay_rate_pct", HIGHEST, "Delays hold up %1$.1f%% of all shipments."),
-    ("carrier_otif_pct", LOWEST, 'The least punctual carrier is "%2$s", with %1$.1f%% on time.'),
-    ("transition_avg_hours", HIGHEST, 'The slowest step is "%2$s", at %1$.1f hours.'),
-    ("stockout_rate_pct", HIGHEST, "In the latest stock count, %1$.1f%% of shelves were empty."),
-    ("next_7_day_total", HIGHEST, 'Forecast demand is highest for "%2$s", at %1$,.0f units.'),
-)
+class Sentence(NamedTuple):
+    """A metric, an order that puts its most notable value first, and the words for that value.
+
+    In the wording, %1$ is the value and %2$ its subject.
+    """
+
+    metric: str
+    order: Callable[[Column], Column]
+    wording: str
+
+
+def _furthest_from_zero(value: Column) -> Column:
+    return -F.abs(value)
+
+
+_highest, _lowest = F.negative, F.positive
+
+OVERVIEW = {
+    "otif": Sentence("otif_pct", _lowest, "Of the delivered shipments, %1$.1f%% arrived on time."),
+    "lead_time": Sentence("avg_lead_time_days", _highest, "An order took %1$.1f days on average."),
+    "delays": Sentence("delay_rate_pct", _highest, "Delays hold up %1$.1f%% of all shipments."),
+}
+HIGHLIGHTS = {
+    "worst_carrier_otif": Sentence(
+        "carrier_otif_pct", _lowest, 'The least punctual carrier is "%2$s", with %1$.1f%% on time.'
+    ),
+    "highest_carrier_cost": Sentence(
+        "carrier_avg_cost", _highest, 'The dearest carrier is "%2$s", at %1$.2f per shipment.'
+    ),
+    "highest_carrier_delay": Sentence(
+        "carrier_delay_rate_pct", _highest, 'Delays are most common with "%2$s", at %1$.1f%%.'
+    ),
+    "slowest_transition": Sentence(
+        "transition_avg_hours", _highest, 'The slowest step is "%2$s", at %1$.1f hours.'
+    ),
+    "stockout_rate": Sentence(
+        "stockout_rate_pct", _highest, "In the latest stock count, %1$.1f%% of shelves were empty."
+    ),
+    "sharpest_forecast_change": Sentence(
+        "forecast_change",
+        _furthest_from_zero,
+        'The weekly forecast moved most for "%2$s", by %1$+.1f units.',
+    ),
+}
+OUTLOOK = {
+    "highest_forecast": Sentence(
+        "next_7_day_total", _highest, 'Forecast demand is highest for "%2$s", at %1$,.0f units.'
+    ),
+}
 
 
 def latest_reports(reports: DataFrame) -> DataFrame:
@@ -58,40 +97,66 @@ def _report(summary: DataFrame, run_ts: datetime, report_type: str, content: Col
     )
 
 
-def narrate_quality(profile: DataFrame, findings: DataFrame, run_ts: datetime) -> DataFrame:
-    """The quality report of a run, from its profile and its findings, of which there are few."""
+def narrate_quality(
+    profile: DataFrame, findings: DataFrame, run_ts: datetime, failed_tests: Sequence[str] = ()
+) -> DataFrame:
+    """The quality report of a run, from its profile, its few findings and its failed data tests."""
     summary = findings.agg(F.sort_array(F.collect_list("message")).alias("messages"))
     row_count = profile.select("row_count").scalar()
     size = F.format_string("The shipment table holds %,d rows.", row_count)
-    verdict = F.when(F.size("messages") == 0, "No check fired, so the batch looks healthy.")
-    verdict = verdict.otherwise(
+    calm, failures = "No check fired, so the batch looks healthy.", None
+    if failed_tests:
+        calm = "No drift was found."
+        failures = f"The build failed {len(failed_tests)} data test(s): {', '.join(failed_tests)}."
+    drift = F.when(F.size("messages") == 0, calm).otherwise(
         F.format_string(
             "The checks raised %d finding(s). %s.",
             F.size("messages"),
             F.array_join("messages", ". "),
         )
     )
-    return _report(summary, run_ts, QUALITY_REPORT, F.concat_ws(" ", size, verdict))
+    return _report(summary, run_ts, QUALITY_REPORT, F.concat_ws(" ", size, F.lit(failures), drift))
 
 
-def narrate_metrics(metrics: DataFrame, run_ts: datetime) -> DataFrame:
-    """The metrics report of a run, from its metric table. Undefined figures go unmentioned."""
+def highlights(metrics: DataFrame, sentences: Mapping[str, Sentence] = HIGHLIGHTS) -> DataFrame:
+    """Per `highlight`, the `subject` and `metric_value` that come first in its sentence's order.
+
+    Null subjects and values that are not finite do not compete. Ties go to the first subject.
+    """
+    value = F.col("metric_value")
+    entries = (
+        F.when(F.col("metric") == metric, F.struct(F.lit(name), order(value)))
+        for name, (metric, order, _) in sentences.items()
+    )
+    entry = F.coalesce(*entries).cast("struct<highlight: string, rank: double>")
+    competing = metrics.where(is_finite(value) & F.isnotnull("subject") & entry.isNotNull())
+    best = F.min(F.struct(entry["rank"], "subject", value)).alias("best")
+    winners = competing.groupBy(entry["highlight"].alias("highlight")).agg(best)
+    return winners.select("highlight", "best.subject", "best.metric_value")
+
+
+def narrate_highlights(
+    found: DataFrame, run_ts: datetime, sentences: Mapping[str, Sentence] = HIGHLIGHTS
+) -> DataFrame:
+    """A metrics report with one sentence for each row of `highlights`."""
 
-    def sentence(metric: str, direction: int, wording: str) -> Column:
-        ranked = F.struct(F.col("metric_value") * direction, "subject", "metric_value")
-        pick = F.min(F.when(F.col("metric") == metric, ranked))
-        words = F.format_string(wording, pick["metric_value"], pick["subject"])
-        return F.when(pick.isNotNull(), words)
+    def words(name: str, wording: str) -> Column:
+        filled_in = F.format_string(wording, "metric_value", "subject")
+        return F.max(F.when(F.col("highlight") == name, filled_in))
 
+    prose = F.concat_ws(" ", *(words(name, entry.wording) for name, entry in sentences.items()))
+    content = F.coalesce(F.nullif("prose", F.lit("")), F.lit("No metric could be computed."))
+    return _report(found.agg(prose.alias("prose")), run_ts, METRICS_REPORT, content)
+
+
+def narrate_metrics(metrics: DataFrame, run_ts: datetime) -> DataFrame:
+    """The full metrics report of a run, from its metric table. Undefined figures go unmentioned."""
     # Lost and repeated scans make up transitions that are long but are no step of the process.
     irregular = (F.col("metric") == "transition_avg_hours") & ~F.col("subject").isin(
         REGULAR_TRANSITIONS
     )
-    defined = metrics.where(is_finite(F.col("metric_value")) & ~irregular)
-    prose = F.concat_ws(" ", *(sentence(*entry) for entry in METRIC_SENTENCES))
-    summary = defined.agg(prose.alias("prose"))
-    content = F.coalesce(F.nullif("prose", F.lit("")), F.lit("No metric could be computed."))
-    return _report(summary, run_ts, METRICS_REPORT, content)
+    sentences = {**OVERVIEW, **HIGHLIGHTS, **OUTLOOK}
+    return narrate_highlights(highlights(metrics.where(~irregular), sentences), run_ts, sentences)
 
 
 def run_digest(kpis: DataFrame, reports: DataFrame) -> DataFrame:

@@ -119,9 +119,9 @@ def fact_inventory_snapshot(staged: DataFrame, warehouses: DataFrame) -> DataFra
     return keyed.select(*schemas.FACT_INVENTORY.names)
 
 
-def attach_dimension(fact: DataFrame, names: DataFrame, key: str) -> DataFrame:
-    """Put a dimension's names back on a fact. Rows with a null key drop out."""
-    return dimension_join(fact, names, key, "inner")
+def attach_dimension(fact: DataFrame, names: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Put a dimension's names back on a fact. Unless `how` is left, null keys drop out."""
+    return dimension_join(fact, names, key, how)
 
 
 def with_order_counts(calendar: DataFrame, shipments: DataFrame) -> DataFrame:

@@ -5,12 +5,15 @@ import time
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaywatch import schemas
 from quaywatch.domain import DEFAULT_RUN_TS
+from quaywatch.functions.clock import clock_literal
 from quaywatch.models.demand_model import DemandSettings
 from quaywatch.models.training import NoTrainingRows
 from quaywatch.operators import demand, metrics
@@ -19,6 +22,10 @@ from quaywatch.operators.relational import union_all
 from quaywatch.operators.star import attach_dimension
 from quaywatch.plans import ingest, learning, lifecycle, loads, quality, reports, star
 from quaywatch.schemas import BOOLEAN, DATE, LONG
+from quaywatch.scratch import materialize
+from quaywatch.session import run_concurrently
+from quaywatch.sources import files
+from quaywatch.sources.extract import tagged_extract
 from quaywatch.sources.inputs import read_history, read_input
 from quaywatch.sources.run_log import RunLog
 from quaywatch.sources.tables import Table, empty
@@ -57,6 +64,9 @@ STEPS = (
     "summarize",
 )
 
+# Neighbouring steps that do not depend on each other, and so run at the same time.
+_INDEPENDENT_STEPS = ("load_shipments", "load_status_history", "load_inventory")
+
 
 class RunSuperseded(RuntimeError):
     """A later run has replaced the tables that this one would go on from."""
@@ -103,16 +113,15 @@ class DailyBatch:
         pending = [step for step in STEPS[: STEPS.index(until) + 1] if step not in finished]
         if pending and (later := self.run_log.later_runs()):
             raise RunSuperseded(f"Run {self.name} cannot go on, as run {later[-1]} has started")
-        for step in pending:
-            started = time.monotonic()
-            getattr(self, step)()
-            seconds = time.monotonic() - started
-            self.run_log.mark_finished(step, seconds)
-            log.info("Run %s finished %s in %.1f s", self.name, step, seconds)
+        for _, group in groupby(pending, lambda step: step in _INDEPENDENT_STEPS or step):
+            steps = list(group)
+            times = run_concurrently(self.spark, [partial(self._do, step) for step in steps])
+            for step, seconds in zip(steps, times):
+                log.info("Run %s finished %s in %.1f s", self.name, step, seconds)
 
     def validate(self) -> None:
         """Quarantine, gate and stage the extract."""
-        tagged = ingest.tagged_extract(self.spark, self.data_dir)
+        tagged = tagged_extract(self.spark, self.data_dir)
         ingest.stage_extract(self.warehouse, tagged, self.run_ts.date())
 
     def stage_events(self) -> None:
@@ -141,15 +150,23 @@ class DailyBatch:
         star.run_star_tests(self.warehouse, views, self.options.stop_on_failed_test)
 
     def forecast(self) -> None:
-        """Replace the forecast: the model's, or the linear rule's if the history is too short."""
-        features = learning.feature_rows(self.warehouse.shipments.read())
+        """Replace the forecast and record its method.
+
+        If the history is too short for a model, the linear rule is used and no model is current.
+        """
+        warehouse, method = self.warehouse, "boosted_trees"
+        features = learning.feature_rows(warehouse.shipments.read())
         try:
-            learning.publish_forecast(self.warehouse, features, self.options.model)
+            learning.publish_forecast(warehouse, features, self.options.model)
         except NoTrainingRows as shortage:
             log.warning("%s; forecasting by the linear rule instead", shortage)
-            state = demand.forecast_state(features)
-            self.warehouse.forecast.replace(demand.forecast_recursive(state, demand.linear_rule))
-            self.warehouse.forecast_errors.replace(empty(self.spark, schemas.FORECAST_ERRORS))
+            method, state = "linear_rule", demand.forecast_state(features)
+            files.set_aside(self.spark, warehouse.demand_model_path)
+            warehouse.forecast.replace(demand.forecast_recursive(state, demand.linear_rule))
+            warehouse.forecast_errors.replace(empty(self.spark, schemas.FORECAST_ERRORS))
+        record = {"run_ts": clock_literal(self.run_ts), "method": F.lit(method)}
+        row = self.spark.range(1, numPartitions=1).withColumns(record)
+        warehouse.forecast_methods.append(row, self.name)
 
     def check_quality(self) -> None:
         """Append the profile of the loaded shipments and store the drift findings."""
@@ -159,20 +176,25 @@ class DailyBatch:
 
     def compute_metrics(self) -> None:
         """Store all metrics, computed from the marts and the new forecast."""
-        fact = self._mart("fact_shipments")
-        with_carriers = attach_dimension(fact, self._mart("dim_carrier"), "carrier_key")
+        tallies = metrics.carrier_tallies(self._mart("fact_shipments"), "carrier_key")
         table = metrics.metric_table(
-            metrics.headline_kpis(fact, self._mart("fact_inventory_snapshot")),
-            metrics.carrier_figures(with_carriers),
+            materialize(attach_dimension(tallies, self._mart("dim_carrier"), "carrier_key", "left")),
+            self._mart("fact_inventory_snapshot"),
             transition_hours(self._mart("fact_shipment_status_history")),
             demand.forecast_totals(self.warehouse.forecast.read()),
         )
         self.warehouse.metrics.append(table, self.name)
 
     def narrate(self) -> None:
-        """Append the quality report and the metrics report."""
-        import_history(self.warehouse.run_reports, self._earlier("run_reports"))
-        reports.append_reports(self.warehouse, self.run_ts)
+        """Append the quality report, which names any failed data test, and the metrics report."""
+        warehouse = self.warehouse
+        import_history(warehouse.run_reports, self._earlier("run_reports"))
+        now = warehouse.metrics.entry(self.name).read()
+        before = warehouse.metrics.read_previous(self.name)
+        previous = metrics.forecast_totals_of(before, "previous_total")
+        totals = metrics.forecast_totals_of(now).join(previous, "part_name")
+        failed_tests = star.failed_test_names(warehouse.test_results.read())
+        reports.append_reports(warehouse, self.run_ts, totals, failed_tests)
 
     def publish(self) -> None:
         """Store the digest, and send it if a sender is set. A restart may send it once more."""
@@ -197,6 +219,13 @@ class DailyBatch:
         """The summary of a run that failed its gate, which is null for all that did not happen."""
         return self._with_gate(self.spark.range(1, numPartitions=1), passed=False)
 
+    def _do(self, step: str) -> float:
+        started = time.monotonic()
+        getattr(self, step)()
+        seconds = time.monotonic() - started
+        self.run_log.mark_finished(step, seconds)
+        return seconds
+
     def _with_gate(self, row: DataFrame, passed: bool) -> DataFrame:
         run_date = self.run_ts.date()
         gate = {

@@ -7,6 +7,7 @@ from quaywatch.operators.inventory import SHELF, stock_at_order
 from quaywatch.operators.star import is_delivered
 from quaywatch.plans.lifecycle import status_transition_hours
 from quaywatch.plans.star import stg_shipments
+from quaywatch.scratch import materialize
 from quaywatch.sources.inputs import read_input
 
 
@@ -25,8 +26,8 @@ def supply_chain_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every metric, overall and per carrier, transition and part, as one long table."""
     forecast = demand.latest_issue(read_input(spark, data_dir, "past_forecasts"))
     return metrics.metric_table(
-        headline_kpis(spark, data_dir),
-        metrics.carrier_figures(stg_shipments(spark, data_dir)),
+        materialize(metrics.carrier_tallies(stg_shipments(spark, data_dir))),
+        read_input(spark, data_dir, "inventory_snapshots"),
         status_transition_hours(spark, data_dir),
         demand.forecast_totals(forecast),
     )

@@ -1,14 +1,17 @@
 """Writing, fetching and publishing the prose reports of runs."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quaywatch.domain import DEFAULT_RUN_TS, QUALITY_REPORT
 from quaywatch.operators import reports
+from quaywatch.operators.metrics import forecast_changes
+from quaywatch.plans.demand import forecast_totals
 from quaywatch.plans.metrics import headline_kpis, supply_chain_metrics
 from quaywatch.plans.quality import quality_check_run
+from quaywatch.scratch import materialize
 from quaywatch.sources.inputs import read_history
 from quaywatch.sources.warehouse import Warehouse, import_history, run_name
 
@@ -16,12 +19,18 @@ from quaywatch.sources.warehouse import Warehouse, import_history, run_name
 Sender = Callable[[str], None]
 
 
-def append_reports(warehouse: Warehouse, run_ts: datetime) -> DataFrame:
-    """Narrate the stored profile, findings and metrics of a run, and add both reports once."""
+def append_reports(
+    warehouse: Warehouse, run_ts: datetime, totals: DataFrame, failed_tests: Sequence[str] = ()
+) -> DataFrame:
+    """Narrate the stored profile, findings and metrics of a run, and add both reports once.
+
+    `totals` are each part's forecast beside its `previous_total`.
+    """
     run = run_name(run_ts)
-    profile = warehouse.quality_history.entry(run).read()
-    quality = reports.narrate_quality(profile, warehouse.findings.entry(run).read(), run_ts)
-    metrics = reports.narrate_metrics(warehouse.metrics.entry(run).read(), run_ts)
+    stored = (warehouse.quality_history, warehouse.findings, warehouse.metrics)
+    profile, findings, figures = (table.entry(run).read() for table in stored)
+    quality = reports.narrate_quality(profile, findings, run_ts, failed_tests)
+    metrics = reports.narrate_metrics(figures.unionByName(forecast_changes(totals)), run_ts)
     return warehouse.run_reports.append(quality.unionByName(metrics), run)
 
 
@@ -46,7 +55,26 @@ def narrate_run_reports(
     import_history(warehouse.run_reports, read_history(spark, data_dir, "run_reports"))
     quality_check_run(spark, data_dir, warehouse.root, run_ts)
     warehouse.metrics.append(supply_chain_metrics(spark, data_dir), run_name(run_ts))
-    return append_reports(warehouse, run_ts)
+    return append_reports(warehouse, run_ts, forecast_totals(spark, data_dir))
+
+
+def metrics_report_highlights(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_ts: datetime = DEFAULT_RUN_TS,
+) -> DataFrame:
+    """Pick the run's most notable figures, and append a metrics report that tells them.
+
+    Returns each highlight beside the stored `report`.
+    """
+    history = Warehouse(spark, out_dir).run_reports
+    import_history(history, read_history(spark, data_dir, "run_reports"))
+    changes = forecast_changes(forecast_totals(spark, data_dir))
+    found = materialize(reports.highlights(supply_chain_metrics(spark, data_dir).unionByName(changes)))
+    report = reports.narrate_highlights(found, run_ts)
+    stored = history.append(report, f"{run_name(run_ts)}-highlights")
+    return found.withColumn("report", stored.select("content").scalar())
 
 
 def publish_digest(

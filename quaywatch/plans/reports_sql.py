@@ -1,6 +1,7 @@
 """What the jobs in `reports` return, in DuckDB SQL."""
 
-from quaywatch.plans.metrics_sql import HEADLINE_KPIS
+from quaywatch.plans.demand_sql import FORECAST_TOTALS
+from quaywatch.plans.metrics_sql import HEADLINE_KPIS, SUPPLY_CHAIN_METRICS
 
 LATEST_REPORTS = """
 SELECT report_type, run_ts, content FROM run_reports
@@ -15,6 +16,27 @@ SELECT row_number() OVER (ORDER BY run_ts DESC, content DESC NULLS LAST)::INTEGE
 FROM run_reports WHERE report_type = 'quality' QUALIFY position <= 10
 """
 
+# All but the report, whose wording is not fixed.
+METRIC_HIGHLIGHTS = f"""
+WITH figures AS (
+    FROM ({SUPPLY_CHAIN_METRICS})
+    UNION ALL
+    SELECT 'change', part_name, next_7_day_total - previous_total FROM ({FORECAST_TOTALS})
+), wanted (highlight, metric, direction) AS (
+    VALUES ('worst_carrier_otif', 'carrier_otif_pct', 1),
+           ('highest_carrier_cost', 'carrier_avg_cost', -1),
+           ('highest_carrier_delay', 'carrier_delay_rate_pct', -1),
+           ('slowest_transition', 'transition_avg_hours', -1),
+           ('stockout_rate', 'stockout_rate_pct', -1),
+           ('sharpest_forecast_change', 'change', NULL)
+)
+SELECT highlight, subject, metric_value FROM wanted JOIN figures USING (metric)
+WHERE subject IS NOT NULL AND isfinite(metric_value)
+QUALIFY row_number() OVER (
+    PARTITION BY highlight ORDER BY coalesce(direction * metric_value, -abs(metric_value)), subject
+) = 1
+"""
+
 PUBLISH_DIGEST = f"""
 WITH newest AS ({LATEST_REPORTS}), parts AS (
     SELECT *,

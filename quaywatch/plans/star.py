@@ -17,6 +17,7 @@ from quaywatch.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+SOURCES = ("shipments", "inventory_snapshots", "shipment_status_history")
 KEY_COLUMNS = ("carrier_key", "warehouse_key", "part_key", "date_key", "shipment_id")
 
 STAR_TESTS = (
@@ -95,6 +96,12 @@ def write_marts(warehouse: Warehouse, views: Mapping[str, DataFrame]) -> None:
     )
 
 
+def failed_test_names(results: DataFrame) -> list[str]:
+    """The tests that did not pass, like "not_null of dim_part.part_key", in a fixed order."""
+    failed = sorted(results.where(~F.col("passed")).collect())
+    return [f"{test.test_name} of {test.model}.{test.column_name}" for test in failed]
+
+
 def run_star_tests(warehouse: Warehouse, views: Mapping[str, DataFrame], strict: bool) -> DataFrame:
     """Run all tests on the views and the stored marts, and record the results.
 
@@ -112,8 +119,7 @@ def run_star_tests(warehouse: Warehouse, views: Mapping[str, DataFrame], strict:
 
 
 def _build(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> dict[str, DataFrame]:
-    sources = ("shipments", "inventory_snapshots", "shipment_status_history")
-    views = offer_staging_views(*(read_input(spark, data_dir, name) for name in sources))
+    views = offer_staging_views(*(read_input(spark, data_dir, name) for name in SOURCES))
     write_marts(warehouse, views)
     return views
 

@@ -20,9 +20,9 @@ MART_SCHEMAS = {
     "fact_shipment_status_history": schemas.STATUS_HISTORY,
 }
 
-# Set to "true" to store the dated facts in one folder per day. That pays once a day fills files.
+# Set to "true" to store the shipment fact in one folder per day. That pays once a day fills files.
+# The inventory fact is always stored that way, as the stockout rate wants only its newest day.
 PARTITION_FACTS_SETTING = "spark.quaywatch.partitionFacts"
-FACT_DATES = {"fact_shipments": "order_date_key", "fact_inventory_snapshot": "snapshot_date"}
 
 
 def run_name(run_ts: datetime) -> str:
@@ -55,7 +55,9 @@ class Warehouse:
         self.status_history = self.table("loaded/shipment_status_history", schemas.STATUS_HISTORY)
         self.inventory = self.table("loaded/inventory_snapshots", schemas.INVENTORY)
 
-        dates = FACT_DATES if spark.conf.get(PARTITION_FACTS_SETTING, "false") == "true" else {}
+        dates = {"fact_inventory_snapshot": "snapshot_date"}
+        if spark.conf.get(PARTITION_FACTS_SETTING, "false") == "true":
+            dates["fact_shipments"] = "order_date_key"
         self.marts = {
             name: Table(spark, self.path(f"marts/{name}"), schema, dates.get(name))
             for name, schema in MART_SCHEMAS.items()
@@ -69,6 +71,7 @@ class Warehouse:
         self.quality_history = self.append_table("runs/quality_history", schemas.QUALITY_HISTORY)
         self.findings = self.append_table("runs/findings", schemas.FINDINGS)
         self.metrics = self.append_table("runs/metrics", schemas.METRICS)
+        self.forecast_methods = self.append_table("runs/forecast_methods", schemas.FORECAST_METHODS)
         self.run_reports = self.append_table("runs/reports", schemas.RUN_REPORTS)
         self.digests = self.append_table("runs/digests", schemas.DIGEST)
 
@@ -82,6 +85,7 @@ class Warehouse:
             **self.marts,
             "test_results": self.test_results,
             "demand_forecast": self.forecast,
+            "forecast_methods": self.forecast_methods,
             "quality_history": self.quality_history,
             "run_reports": self.run_reports,
         }

@@ -11,8 +11,9 @@ from quaywatch.plans import daily_batch
 from quaywatch.plans.daily_batch import BatchOptions, DailyBatch, RunSuperseded
 from quaywatch.plans.daily_batch_sql import DAILY_BATCH_SUMMARY, DAILY_BATCH_TABLE_SIZES
 from quaywatch.plans.star import BuildFailed
-from tests.builders import files_under, raw_shipment, write_inputs
-from tests.comparing import assert_matches_sql
+from quaywatch.sources.tables import TableNotReady
+from tests.builders import day, files_under, raw_shipment, write_inputs
+from tests.comparing import assert_matches_sql, assert_rows
 
 # The counts under test do not depend on the number of trees.
 FEW_TREES = DemandSettings(trees=3)
@@ -31,7 +32,7 @@ def test_a_run_stores_everything_once(spark, small_dir, warehouse):
     summary = daily_batch.daily_batch_run(spark, small_dir, warehouse.root, options=options)
     assert_matches_sql(summary, DAILY_BATCH_SUMMARY, small_dir)
     assert warehouse.test_results.read().count() == 35
-    assert DemandModel.load(spark, warehouse.demand_model_path).parts.count() > 0
+    assert DemandModel.load(spark, warehouse.demand_model_path).layout.part_count > 0
     (digest,) = sent
     assert f"OTIF: {summary.first().otif_pct}%" in digest and "The shipment table holds" in digest
 
@@ -67,6 +68,27 @@ def test_a_run_that_stopped_on_a_failed_test_can_be_let_through(spark, first_day
     summary = daily_batch.daily_batch_run(spark, first_day, warehouse.root).first()
     assert (summary.failed_tests, summary.findings, summary.forecast_rows) == (2, 0, 7)
     assert {row.predicted_quantity for row in warehouse.forecast.read().collect()} == {10.0}
+    digest = warehouse.digests.read().first().digest
+    assert "failed 2 data test(s): not_null of dim_carrier.carrier_key, not_null of fact_" in digest
+    assert "healthy" not in digest
+
+
+def test_an_earlier_model_is_not_taken_for_that_of_a_day_without_one(tmp_path, warehouse):
+    def run(days_later: int, extract: list[dict]) -> None:
+        data_dir = write_inputs(tmp_path / f"{days_later}", raw_shipments=extract, inventory_snapshots=[])
+        run_ts = DEFAULT_RUN_TS + timedelta(days=days_later)
+        DailyBatch(warehouse, data_dir, run_ts, BatchOptions(model=FEW_TREES)).run(until="narrate")
+
+    run(0, [raw_shipment(f"s{n}", order_date=day(n)) for n in range(1, 21)])
+    assert DemandModel.load(warehouse.spark, warehouse.demand_model_path).layout.part_count == 1
+    run(1, [raw_shipment("a", quantity=4)])
+    with pytest.raises(TableNotReady):
+        DemandModel.load(warehouse.spark, warehouse.demand_model_path)
+
+    methods = [(DEFAULT_RUN_TS, "boosted_trees"), (DEFAULT_RUN_TS + timedelta(1), "linear_rule")]
+    assert_rows(warehouse.forecast_methods.read(), methods)
+    newest = max(warehouse.run_reports.read().where("report_type = 'metrics'").collect())
+    assert 'moved most for "P1", by -42.0 units' in newest.content
 
 
 def test_a_stopped_run_cannot_go_on_after_a_later_one_started(first_day, warehouse):

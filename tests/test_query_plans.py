@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from quaywatch.operators import star
+from quaywatch.operators import inventory, star
 from quaywatch.operators.feed import parse_shipments
 from quaywatch.registry import all_jobs
 from quaywatch.sources.inputs import read_input
@@ -68,3 +68,12 @@ def test_the_shipment_fact_needs_no_shuffle(spark, small_dir):
 def test_a_payload_is_parsed_once(spark, small_dir):
     plan = plan_of(parse_shipments(read_input(spark, small_dir, "shipment_feed")))
     assert plan.count("from_json") == 1
+
+
+def test_all_metrics_need_no_second_scan_of_the_shipments(spark, small_dir):
+    assert "/shipments.parquet" not in plan_of(JOBS["supply_chain_metrics"](spark, small_dir))
+
+
+def test_the_stockout_rate_reads_one_day_of_the_inventory_fact(spark, awkward_dir):
+    rate = inventory.stockout_rate_pct(JOBS["fact_inventory_snapshot"](spark, awkward_dir))
+    assert re.search(r"PartitionFilters: \[[^]]*\(snapshot_date#\d+ = Subquery", plan_of(rate))

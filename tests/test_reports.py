@@ -1,16 +1,21 @@
 """The prose reports and the digest."""
 
 import json
+import re
 from io import BytesIO
 
+import pytest
+
 from quaywatch import schemas
 from quaywatch.domain import DEFAULT_RUN_TS
 from quaywatch.operators.reports import narrate_metrics, narrate_quality
 from quaywatch.plans import reports
 from quaywatch.plans.metrics import headline_kpis
+from quaywatch.plans.reports_sql import METRIC_HIGHLIGHTS
 from quaywatch.sources import webhook
 from quaywatch.sources.inputs import read_input
 from tests.builders import frame
+from tests.comparing import assert_matches_sql
 
 
 def test_the_metrics_report_names_the_extremes_and_skips_the_undefined(spark):
@@ -20,6 +25,13 @@ def test_the_metrics_report_names_the_extremes_and_skips_the_undefined(spark):
         ("carrier_otif_pct", "Slow", 12.5),
         ("carrier_otif_pct", "Fast", 90.0),
         ("carrier_otif_pct", "Idle", None),
+        ("carrier_avg_cost", "Slow", 9.5),
+        ("carrier_avg_cost", "Fast", 120.25),
+        ("carrier_avg_cost", "Idle", float("nan")),
+        ("carrier_delay_rate_pct", "Slow", 40.0),
+        ("carrier_delay_rate_pct", "Idle", 40.0),
+        ("forecast_change", "bolt", 30.0),
+        ("forecast_change", "nut", -75.25),
         ("transition_avg_hours", "picked -> packed", 30.0),
         ("transition_avg_hours", "created -> picked", 2.0),
         ("transition_avg_hours", "delivered -> created", 900.0),
@@ -30,7 +42,10 @@ def test_the_metrics_report_names_the_extremes_and_skips_the_undefined(spark):
     assert report.content == (
         "Of the delivered shipments, 37.0% arrived on time. "
         'The least punctual carrier is "Slow", with 12.5% on time. '
+        'The dearest carrier is "Fast", at 120.25 per shipment. '
+        'Delays are most common with "Idle", at 40.0%. '
         'The slowest step is "picked -> packed", at 30.0 hours. '
+        'The weekly forecast moved most for "nut", by -75.3 units. '
         'Forecast demand is highest for "bolt", at 1,234 units.'
     )
 
@@ -55,6 +70,20 @@ def test_narration_appends_two_reports_with_the_figures_of_the_run(spark, small_
     assert warehouse.run_reports.read().count() == earlier + 2
 
 
+@pytest.mark.parametrize("inputs", ["small_dir", "awkward_dir", "empty_dir"])
+def test_every_highlight_is_told_in_the_appended_report(spark, request, warehouse, inputs):
+    data_dir = request.getfixturevalue(inputs)
+    found = reports.metrics_report_highlights(spark, data_dir, warehouse.root)
+    assert_matches_sql(found.drop("report"), METRIC_HIGHLIGHTS, data_dir)
+    for row in found.collect():
+        numbers = map(float, re.findall(r"-?\d+\.\d+", row.report))
+        assert any(abs(number - row.metric_value) < 0.051 for number in numbers)
+        assert row.subject == "all" or f'"{row.subject}"' in row.report
+    earlier = read_input(spark, data_dir, "run_reports")
+    assert warehouse.run_reports.read().exceptAll(earlier).count() == 1
+    assert warehouse.run_reports.read().count() == earlier.count() + 1
+
+
 def test_the_digest_is_stored_and_sent(spark, empty_dir, warehouse):
     sent = []
     reports.publish_digest(spark, empty_dir, warehouse.root, send=sent.append)
