@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from quaywatch import schemas
 from quaywatch.operators import drift, validation
-from quaywatch.operators.feed import parse_shipments, resent_ids
+from quaywatch.operators.feed import (
+    batch_fields,
+    parse_shipments,
+    parse_with_added_fields,
+    resent_ids,
+)
 from quaywatch.scratch import cached, materialize
 from quaywatch.sources.inputs import read_input
 from quaywatch.sources.warehouse import Warehouse
@@ -49,6 +54,78 @@ def backfill_feed_batches(
     return verdicts.join(stored, "batch_date", "left").fillna({"loaded_rows": 0})
 
 
+class EvolvingFeed:
+    """Feed lines stored by day, in a table that takes on new columns as text and never loses one.
+
+    Added columns are stored in one map. So earlier days are never rewritten, and a field may have
+    any name. `read` shows them as ordinary columns.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        self.lines = warehouse.dated_table("feed/evolving", schemas.EVOLVING_FEED, "batch_date")
+        self.held = warehouse.dated_table("quarantine/held_feed", schemas.HELD_FEED, "batch_date")
+        self.added = warehouse.upsert_table("feed/columns", schemas.ADDED_COLUMNS, "column_name")
+
+    def load(self, lines: DataFrame) -> None:
+        """Load each batch in place of its day, or hold it back if it lacks a declared column."""
+        batches = materialize(batch_fields(lines))
+        is_whole = F.size("missing") == 0
+        seen = batches.where(is_whole).select("*", F.explode("undeclared").alias("column_name"))
+        first_seen = seen.groupBy("column_name").agg(F.min("batch_date").alias("added_on"))
+        new = materialize(first_seen.join(self.added.read(), "column_name", "left_anti"))
+        if not new.isEmpty():
+            self.added.upsert(new)
+
+        # What is broadcast and collected has one row per day.
+        judged = lines.join(F.broadcast(batches.drop("undeclared")), "batch_date")
+        whole_by_day = dict(batches.select("batch_date", is_whole).collect())
+        held = judged.where(~is_whole).withColumn("missing_columns", F.array_join("missing", ","))
+        self.held.replace_days(held, whole_by_day)
+        admitted = [day for day, whole in whole_by_day.items() if whole]
+        self.lines.replace_days(parse_with_added_fields(judged.where(is_whole)), admitted)
+
+    def read(self) -> DataFrame:
+        """All loaded lines, with the added columns in the order of their arrival."""
+        added = self.added.read().orderBy("added_on", "column_name").collect()
+        columns = (F.col("added_fields")[name].alias(name) for name, _ in added)
+        return self.lines.read().select(*schemas.FEED_SHIPMENTS.names, *columns)
+
+    def fill_counts(self) -> DataFrame:
+        """Per stored day and column, how many rows were loaded and how many of them have a value."""
+        lines, declared = self.lines.read(), schemas.SHIPMENTS.names
+        filled = F.concat(
+            F.array_compact(F.array(*(F.when(F.isnotnull(name), name) for name in declared))),
+            F.map_keys(F.map_filter("added_fields", lambda _, value: value.isNotNull())),
+        )
+        cells = lines.select("batch_date", F.explode(filled).alias("column_name"))
+        counts = cells.groupBy(*cells.columns).agg(F.count("*").alias("filled_rows"))
+
+        received = lines.unionByName(self.held.read(), allowMissingColumns=True)
+        days = received.groupBy("batch_date").agg(
+            (F.count("missing_columns") > 0).alias("held"),
+            F.count_if(F.isnull("missing_columns")).alias("loaded_rows"),
+        )
+        added = self.added.read()
+        names = F.concat(F.lit(declared), added.agg(F.collect_list("column_name")).scalar())
+        grid = days.withColumn("names", names).withColumn("column_name", F.explode("names"))
+        return (
+            grid.join(added, "column_name", "left")
+            .join(counts, cells.columns, "left")
+            .select(*cells.columns, "held", "added_on", "loaded_rows", "filled_rows")
+            .fillna({"filled_rows": 0})
+        )
+
+
+def evolve_feed_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the feed into a table that gains new fields, holding back batches that lost one.
+
+    Returns how well each column is filled on each day.
+    """
+    table = EvolvingFeed(Warehouse(spark, out_dir))
+    table.load(read_input(spark, data_dir, "shipment_feed"))
+    return table.fill_counts()
+
+
 def feed_resent_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ids that several batches sent, which a backfill would store once for each."""
     return resent_ids(read_input(spark, data_dir, "shipment_feed"))

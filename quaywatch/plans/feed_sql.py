@@ -48,6 +48,34 @@ SELECT batch_date, count(*) AS total_rows, count(*) FILTER (rejected) AS quarant
 FROM judged GROUP BY batch_date
 """
 
+EVOLVE_FEED_SCHEMA = f"""
+WITH {PARSED_LINES}, days AS (
+    SELECT batch_date, count(DISTINCT line_id) AS line_count,
+           count(DISTINCT name) FILTER (name IN {SHIPMENT_NAMES}) < {len(SHIPMENT_NAMES)} AS held
+    FROM shipment_feed LEFT JOIN fields USING (line_id, batch_date) GROUP BY batch_date
+), added AS (
+    SELECT batch_date, name, last(text ORDER BY place) AS text
+    FROM fields JOIN days USING (batch_date)
+    WHERE NOT held AND name NOT IN {[*SHIPMENT_NAMES, "line_id", "batch_date"]}
+    GROUP BY line_id, batch_date, name
+), cells AS (
+    FROM added
+    UNION ALL
+    FROM (
+        UNPIVOT (SELECT batch_date, COLUMNS({SHIPMENT_NAMES})::VARCHAR FROM lines)
+        ON {SHIPMENT_COLUMNS} INTO NAME name VALUE text
+    )
+), target AS (
+    SELECT name, min(batch_date) AS added_on FROM added GROUP BY name
+    UNION ALL
+    SELECT unnest({SHIPMENT_NAMES}), NULL
+)
+SELECT batch_date, name AS column_name, held, added_on, if(held, 0, line_count) AS loaded_rows,
+       count(text) FILTER (NOT held) AS filled_rows
+FROM (FROM days, target) LEFT JOIN cells USING (batch_date, name)
+GROUP BY ALL
+"""
+
 FEED_RESENT_SHIPMENTS = f"""
 WITH {PARSED_LINES}
 SELECT shipment_id, count(DISTINCT batch_date) AS batch_count, count(*) AS line_count,

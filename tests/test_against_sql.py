@@ -1,6 +1,7 @@
 """Every job that has a DuckDB statement beside it must return the same table as that statement."""
 
 import pytest
+from pyspark.sql import DataFrame
 
 from quaywatch.plans import (
     audits_sql,
@@ -9,10 +10,12 @@ from quaywatch.plans import (
     feed_sql,
     ingest_sql,
     inventory_sql,
+    learning_sql,
     lifecycle_sql,
     loads_sql,
     metrics_sql,
     quality_sql,
+    releases_sql,
     reports_sql,
     star_sql,
     updates_sql,
@@ -44,6 +47,7 @@ STATEMENTS = {
     "inject_new_status": faults_sql.INJECT_NEW_STATUS,
     "inject_schema_change": faults_sql.INJECT_SCHEMA_CHANGE,
     "backfill_feed_batches": feed_sql.BACKFILL_FEED_BATCHES,
+    "evolve_feed_schema": feed_sql.EVOLVE_FEED_SCHEMA,
     "feed_drift_findings": feed_sql.FEED_DRIFT_FINDINGS,
     "feed_resent_shipments": feed_sql.FEED_RESENT_SHIPMENTS,
     "feed_schema_drift": feed_sql.FEED_SCHEMA_DRIFT,
@@ -60,6 +64,7 @@ STATEMENTS = {
     "stock_at_order": inventory_sql.STOCK_AT_ORDER,
     "stockout_risk": inventory_sql.STOCKOUT_RISK,
     "stockout_spells": inventory_sql.STOCKOUT_SPELLS,
+    "demand_part_encoding": learning_sql.DEMAND_PART_ENCODING,
     "next_status_event": lifecycle_sql.NEXT_STATUS_EVENT,
     "stage_bottlenecks": lifecycle_sql.STAGE_BOTTLENECKS,
     "status_transition_hours": lifecycle_sql.STATUS_TRANSITION_HOURS,
@@ -77,6 +82,7 @@ STATEMENTS = {
     "drift_history_replay": quality_sql.DRIFT_HISTORY_REPLAY,
     "profile_shipments": quality_sql.PROFILE_SHIPMENTS,
     "quality_check_run": quality_sql.QUALITY_CHECK_RUN,
+    "publish_tested_marts": releases_sql.PUBLISH_TESTED_MARTS,
     "latest_reports": reports_sql.LATEST_REPORTS,
     "publish_digest": reports_sql.PUBLISH_DIGEST,
     "report_history": reports_sql.REPORT_HISTORY,
@@ -107,10 +113,27 @@ SLOW_OPERATORS = ("EvalPython", "InPandas", "CartesianProduct", "BroadcastNested
 each_job = pytest.mark.parametrize("name", STATEMENTS)
 
 
+def assert_no_slow_operator(rows: DataFrame) -> None:
+    plan = plan_of(rows)
+    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+
+
+@pytest.fixture(autouse=True)
+def plans_checked_before_storing(spark, monkeypatch):
+    """What a job stores is read back by a plain scan, so its real plan is checked on the way."""
+    frame_type = type(spark.range(0))
+    write, checkpoint = frame_type.write.fget, frame_type.checkpoint
+
+    def checked(store):
+        return lambda rows: assert_no_slow_operator(rows) or store(rows)
+
+    monkeypatch.setattr(frame_type, "write", property(checked(write)))
+    monkeypatch.setattr(frame_type, "checkpoint", checked(checkpoint))
+
+
 def check(spark, name: str, data_dir: str) -> None:
     result = JOBS[name](spark, data_dir)
-    plan = plan_of(result)
-    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+    assert_no_slow_operator(result)
     assert_matches_sql(result, STATEMENTS[name], data_dir)
 
 

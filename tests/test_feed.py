@@ -4,7 +4,7 @@ import json
 
 from quaywatch import schemas
 from quaywatch.operators.feed import parse_shipments
-from quaywatch.plans.feed import backfill_feed_batches
+from quaywatch.plans.feed import EvolvingFeed, backfill_feed_batches
 from tests.awkward import BROKEN_PAYLOADS
 from tests.builders import day, frame, raw_shipment, write_inputs
 from tests.comparing import assert_rows
@@ -24,6 +24,7 @@ def test_fields_are_matched_without_case_and_the_last_one_wins(spark):
         '{"\u017ftatus":"a"}': None,
         '{"status":"a",}': None,
         '{"status":"a"}]': None,
+        '{"status":"a"},{"end-of-payload":""}] junk': None,
         **dict.fromkeys(BROKEN_PAYLOADS),
     }
     lines = frame(spark, schemas.FEED, [(n, day(1), payload) for n, payload in enumerate(statuses)])
@@ -45,3 +46,22 @@ def test_a_backfill_gates_each_batch_and_a_rerun_touches_one_date(spark, tmp_pat
     backfill_feed_batches(spark, data_dir, warehouse.root, only=[day(2), day(3)])
     assert_rows(loaded.read().select("line_id", "batch_date"), [(1, day(1)), (6, day(2))])
     assert_rows(quarantine.read().select("line_id"), [(7,)])
+
+
+def test_an_evolving_table_gains_columns_and_holds_back_a_batch_that_lost_one(spark, warehouse):
+    whole = json.loads(line(0, 0, "a")[2])
+    short = {name: value for name, value in whole.items() if name != "cost"}
+    payloads = [whole, {**whole, "Dock.Door": "", "line_id": "9"}, {**short, "pin": "1"}]
+    lines = [(n, day(n), json.dumps(payload)) for n, payload in enumerate(payloads, start=1)]
+    table = EvolvingFeed(warehouse)
+    for arriving in (lines[:1], [*lines[1:], (4, day(2), "cut {")], lines[:1]):
+        table.load(frame(spark, schemas.FEED, arriving))
+
+    assert table.read().columns == [*schemas.FEED_SHIPMENTS.names, "dock.door"]
+    loaded = [(row.line_id, row.cost, row["dock.door"]) for row in table.read().collect()]
+    assert_rows(loaded, [(1, 2.0, None), (2, 2.0, ""), (4, None, None)])
+    assert_rows(table.held.read(), [(*lines[2], "cost")])
+    assert_rows(
+        table.fill_counts().where("column_name = 'dock.door'").drop("column_name"),
+        [(day(1), False, day(2), 1, 0), (day(2), False, day(2), 2, 1), (day(3), True, day(2), 0, 0)],
+    )
