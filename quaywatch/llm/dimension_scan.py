@@ -88,8 +88,8 @@ class Segment:
 
     def surviving_pairs(
         self, asking: list[np.ndarray], floors: np.ndarray, significance: float
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The query and the candidate of each pair that no test abandons.
+    ) -> tuple[np.ndarray, np.ndarray, list[int]]:
+        """The queries and candidates of the pairs that pass, and how many pairs read each block.
 
         `asking` are the blocks of unit queries, and `floors` are in the same units as the scores.
         """
@@ -108,19 +108,20 @@ class Segment:
 
         scores = asking[0] @ self.blocks[0].T
         rows, columns = np.nonzero(scores >= np.add.outer(*lowest_plausible(0)))
-        scores = scores[rows, columns]
+        pairs_per_block, scores = [scores.size], scores[rows, columns]
         for step in range(1, len(asking)):
+            pairs_per_block.append(len(scores))
             scores += _paired(asking[step], self.blocks[step], rows, columns, _quick_products)
             per_query, per_candidate = lowest_plausible(step)
             alive = scores >= per_query[rows] + per_candidate[columns]
             rows, columns, scores = rows[alive], columns[alive], scores[alive]
-        return rows, columns
+        return rows, columns, pairs_per_block
 
     def scan(self, queries: Queries, count: int, rotation: Rotation, significance: float) -> Matches:
         """Each query's best `count` of the candidates that reach its floor."""
         directions = unit_length(queries.vectors)
         floors = queries.floors / _quick_products(queries.vectors, directions) / self.scale
-        pairs = self.surviving_pairs(rotation.blocks(directions), floors, significance)
+        *pairs, _ = self.surviving_pairs(rotation.blocks(directions), floors, significance)
         return self._best(queries, *pairs, count)
 
     def scan_fully(self, queries: Queries, count: int) -> Matches:
