@@ -23,7 +23,7 @@ def _first_neighbours(links: DataFrame, seed: int) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """Each `node` at the `left` or `right` of a link, and one `root` node for its whole component.
 
-    Every step merges the nodes that chose the same neighbour, which takes even a long chain apart in
+    Every step merges the nodes that chose the same neighbour, which shrinks even a long chain in
     a logarithmic number of steps. Each step is stored, and a hub's links never meet in one task.
     """
     steps = []

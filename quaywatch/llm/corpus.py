@@ -51,7 +51,7 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
 
 
 def quality_labels(labels: DataFrame) -> DataFrame:
-    """One `quality` per `doc_id`: 0 if its labels disagree. Values other than 0 and 1 are ignored."""
+    """One `quality` per `doc_id`: 0 if its labels disagree. Only the values 0 and 1 count."""
     usable = labels.where(F.isnotnull("doc_id") & F.col("quality").isin(0, 1))
     return usable.groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
 

@@ -65,8 +65,8 @@ def _scored_conditions(rows: DataFrame, features: Sequence[str]) -> Iterator[tup
         for cell, following in pairwise(cells):
             bad_below, rows_below = bad_below + cell.bad, rows_below + cell.rows
             threshold = (cell.level + following.level) / 2
-            sides = {"<": (bad_below, rows_below), ">=": (all_bad - bad_below, all_rows - rows_below)}
-            for side, (bad, covered) in sides.items():
+            below, above = (bad_below, rows_below), (all_bad - bad_below, all_rows - rows_below)
+            for side, (bad, covered) in {"<": below, ">=": above}.items():
                 if bad:
                     gain = bad * log(bad * all_rows / (covered * all_bad))
                     yield gain, f"{features[feature]} {side} {threshold:.6g}"

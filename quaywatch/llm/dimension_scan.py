@@ -6,6 +6,7 @@ follows Beta(d / 2, (D - d) / 2). So after each block of columns a pair is teste
 if its partial distance is too large for that. The pairs that last are scored exactly.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from math import sqrt
 from statistics import NormalDist
@@ -33,7 +34,8 @@ class Rotation:
     def random(cls, dimensions: int, block_columns: int, seed: int) -> "Rotation":
         """The first block is twice as wide, since a test on fewer columns rejects too little."""
         gaussian = np.random.default_rng(seed).normal(size=(dimensions, dimensions))
-        return cls(np.linalg.qr(gaussian)[0], list(range(2 * block_columns, dimensions, block_columns)))
+        cuts = list(range(2 * block_columns, dimensions, block_columns))
+        return cls(np.linalg.qr(gaussian)[0], cuts)
 
     def blocks(self, vectors: np.ndarray) -> list[np.ndarray]:
         """The rotated vectors in single precision, one contiguous array per block of columns."""
@@ -53,10 +55,13 @@ def common_scale(vectors: np.ndarray) -> float:
     return float(largest * np.linalg.norm(vectors / largest, axis=1).mean())
 
 
-def _paired(left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray, product):
-    step = max(1, _VALUES_PER_STEP // left.shape[1])
-    parts = (slice(start, start + step) for start in range(0, max(len(rows), 1), step))
-    return np.concatenate([product(left.take(rows[p], 0), right.take(columns[p], 0)) for p in parts])
+def _paired(
+    left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray, product: Callable
+) -> np.ndarray:
+    """The `product` of `left[rows]` and `right[columns]`, a bounded number of pairs at a time."""
+    steps = 1 + len(rows) * left.shape[1] // _VALUES_PER_STEP
+    parts = zip(np.array_split(rows, steps), np.array_split(columns, steps))
+    return np.concatenate([product(left.take(at, 0), right.take(to, 0)) for at, to in parts])
 
 
 def _quick_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -79,7 +84,7 @@ class Queries:
 
 @dataclass(frozen=True)
 class Segment:
-    """A bounded part of one list: its vectors, and their `blocks` after dividing them by `scale`."""
+    """A bounded part of one list: its vectors, and their `blocks` in units of `scale`."""
 
     ids: np.ndarray
     vectors: np.ndarray
@@ -99,7 +104,7 @@ class Segment:
         seen = np.cumsum([block.shape[1] for block in asking]) / dimensions
 
         def lowest_plausible(step: int) -> tuple[np.ndarray, np.ndarray]:
-            """The test on partial distances as a least partial score: a query's and a candidate's part."""
+            """The test as a least partial score, in a part per query and one per candidate."""
             spread = sqrt(2 * seen[step] * (1 - seen[step]) / (dimensions + 2))
             share = min(1.0, float(seen[step]) + critical * spread)
             per_query = (theirs[step] - share * (1 - 2 * floors)) / 2
@@ -117,7 +122,9 @@ class Segment:
             rows, columns, scores = rows[alive], columns[alive], scores[alive]
         return rows, columns, pairs_per_block
 
-    def scan(self, queries: Queries, count: int, rotation: Rotation, significance: float) -> Matches:
+    def scan(
+        self, queries: Queries, count: int, rotation: Rotation, significance: float
+    ) -> Matches:
         """Each query's best `count` of the candidates that reach its floor."""
         directions = unit_length(queries.vectors)
         floors = queries.floors / _quick_products(queries.vectors, directions) / self.scale
@@ -136,5 +143,6 @@ class Segment:
         others = queries.ids[rows] != self.ids[columns]
         rows, columns = rows[others], columns[others]
         scores = _paired(queries.vectors, self.vectors, rows, columns, _exact_products)
-        best = np.lexsort((self.ids[columns], -scores, rows))[places_within(np.bincount(rows)) < count]
+        order = np.lexsort((self.ids[columns], -scores, rows))
+        best = order[places_within(np.bincount(rows)) < count]
         return queries.ids[rows[best]], self.ids[columns[best]], scores[best]

@@ -82,8 +82,8 @@ def hilbert_shards(
     value. Whole rows are shuffled once.
 
     Null is a dimension's lowest value. Ties on the curve go by `doc_id`, null first, and then by a
-    hash of `text`, which may be null, empty or of any length. Repeated rows get a slot each. Columns
-    with the three new names are replaced, and no rows give none.
+    hash of `text`, which may be null, empty or of any length. Repeated rows get a slot each.
+    Columns with the three new names are replaced, and no rows give none.
     """
     if shards < 1 or not 0 < bits * len(dimensions) < 64 or bits > 16:
         raise ValueError("Needs a shard, a dimension, at most 16 bits each and 63 bits in all")
@@ -109,7 +109,7 @@ def write_shards(sharded: DataFrame, dimensions: Sequence[str], folder: str) ->
 
 
 def read_box(spark: SparkSession, folder: str, box: Mapping[str, tuple]) -> DataFrame:
-    """The rows whose dimensions lie in the inclusive ranges of `box`, from the shards it touches."""
+    """The rows inside the inclusive ranges of `box`, read from the shards that it touches."""
     touches, inside = [], []
     for name, (low, high) in box.items():
         touches.append((F.col(name)["low"] <= high) & (F.col(name)["high"] >= low))

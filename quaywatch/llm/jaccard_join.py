@@ -39,7 +39,8 @@ class JaccardSettings:
 
 def _row_key() -> Column:
     """Finds a row's text again, even if its id is null or repeated. Null ids sort last."""
-    return F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text")).cast(_ROW_KEY).alias("row_key")
+    key = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text"))
+    return key.cast(_ROW_KEY).alias("row_key")
 
 
 def _describe_rows(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
@@ -54,8 +55,12 @@ def _describe_rows(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
     def describe(batches: Batches) -> Iterator[tuple]:
         for chunk in chunks(batches, "text"):
             sets = list(shingle_sets(chunk["text"], settings.width))
-            witnesses = [tokens[: np.searchsorted(tokens, last_witness, "right")] for tokens in sets]
-            yield chunk["row_key"], list(map(xxh3_128_digest, sets)), list(map(len, sets)), witnesses
+            yield (
+                chunk["row_key"],
+                [xxh3_128_digest(tokens) for tokens in sets],
+                [len(tokens) for tokens in sets],
+                [tokens[: np.searchsorted(tokens, last_witness, "right")] for tokens in sets],
+            )
 
     texts = docs.select(_row_key(), whole_text().alias("text"))
     columns = f"row_key {_ROW_KEY}, digest binary, size long, witnesses array<long>"
@@ -65,8 +70,9 @@ def _describe_rows(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
 
 def _may_link(rows: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The sets that are not ruled out by their witnesses that no other set has."""
-    seen = rows.select("row_id", F.xxhash64("digest").alias("set"), F.explode("witnesses").alias("w"))
-    holders = seen.groupBy("w").agg(
+    tagged = rows.withColumn("set", F.xxhash64("digest"))
+    seen = tagged.select("row_id", "set", F.explode("witnesses").alias("witness"))
+    holders = seen.groupBy("witness").agg(
         F.min("row_id").alias("set_id"), (F.min("set") == F.max("set")).alias("unshared")
     )
     unshared = holders.where("unshared").groupBy("set_id").count()
@@ -89,7 +95,7 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
 
 
 def _grouped_rows(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """Per row: `row_key`, `size`, and the smallest key of its group as `first`, or null if alone."""
+    """Per row: `row_key`, `size`, and as `first` its group's smallest key, or null if alone."""
     threshold, rows = settings.threshold, _describe_rows(docs, settings)
     by_set = rows.where("size > 0").groupBy("digest", "size")
     firsts = F.min("row_id").alias("set_id"), F.min("row_key").alias("row_key")
@@ -111,20 +117,21 @@ def jaccard_components(docs: DataFrame, settings: JaccardSettings = JaccardSetti
     """Per row: `doc_id`, `n_shingles`, and `component_id`, the smallest id that links lead to.
 
     Whole texts of any length are compared, and a similarity that ties with the threshold links. A
-    null or blank text links with nothing. Each row is judged by its own text, so repeated rows share
-    a component. A null id names a component only if it has no other. Other columns are ignored, and
-    no rows give none.
+    null or blank text links with nothing. Each row is judged by its own text, so repeated rows
+    share a component. A null id names a component only if it has no other. Other columns are
+    ignored, and no rows give none.
     """
     own = F.col("row_key.doc_id")
-    return _grouped_rows(docs, settings).select(
-        own, F.col("size").alias("n_shingles"), F.coalesce("first.doc_id", own).alias("component_id")
-    )
+    component = F.coalesce("first.doc_id", own).alias("component_id")
+    return _grouped_rows(docs, settings).select(own, F.col("size").alias("n_shingles"), component)
 
 
-def drop_near_duplicates(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, settings: JaccardSettings = JaccardSettings()
+) -> DataFrame:
     """Keep one row of each of `jaccard_components`' groups, that with the smallest `doc_id`.
 
-    All columns are kept, whatever their names. Of repeated rows one stays, unless they have no words.
+    Columns of any name are kept. Of repeated rows one stays, unless they have no words.
     """
     grouped = _grouped_rows(docs, settings).where(F.isnotnull("first"))
     verdicts = grouped.select("row_key", (F.col("row_key") == F.col("first")).alias("stays"))

@@ -30,8 +30,8 @@ _MIN_STEPS = 1_000
 class LanguageSettings:
     """The size of the model and of its training.
 
-    At most `max_examples` whole texts are used, in equal parts per language, and one in `shares` + 1
-    of them serves for calibration. More than `max_languages` labels are an error.
+    At most `max_examples` whole texts are used, in equal parts per language, and dealt into
+    `shares` for training and one more for calibration. Over `max_languages` labels are an error.
     """
 
     max_examples: int = 8_000

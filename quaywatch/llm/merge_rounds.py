@@ -29,7 +29,7 @@ class MergeTable:
         self._by_pair = {merge[:2]: merge[2:] for merge in merges}
 
     def merge(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Merge inside each word until no pair is left. A result stands where its first symbol did."""
+        """Merge in each word until no pair is left. A result stands where its first symbol did."""
         merged = np.full(len(symbols), ABSORBED)
         is_long, offsets = lengths > LONGEST_IN_ROUNDS, offsets_of(lengths)
         for start, end in zip(offsets[:-1][is_long], offsets[1:][is_long]):

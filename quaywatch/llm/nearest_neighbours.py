@@ -1,4 +1,4 @@
-"""Largest-inner-product search over inverted lists that are scanned a block of dimensions at a time.
+"""Largest-inner-product search over inverted lists, scanned a block of dimensions at a time.
 
 Every vector is filed under its nearest centroid. A query first scans its own list, which gives it
 a floor, and then its other probed lists, where that floor lets most candidates be abandoned early.
@@ -140,7 +140,8 @@ def _fit_centroids(vectors: DataFrame, dimensions: int, settings: IndexSettings)
 
 def _parts_per_list(rows: DataFrame, rows_per_part: int, name: str) -> DataFrame:
     """Into how many parts of bounded size each list's rows are dealt. It has a row per list."""
-    return F.broadcast(stored(rows.groupBy("list").agg(F.ceil(F.count("*") / rows_per_part).alias(name))))
+    parts = F.ceil(F.count("*") / rows_per_part).alias(name)
+    return F.broadcast(stored(rows.groupBy("list").agg(parts)))
 
 
 def _own_part(key: str, parts: str) -> Column:
@@ -155,8 +156,8 @@ def build_index(rows: DataFrame, settings: IndexSettings = IndexSettings()) -> V
     """Index the `embedding` of every `vec_id`.
 
     No part is taken by a row whose id is null, or whose vector is null, empty or zero, holds a null
-    or non-finite value, or has another length than most. An id on several rows counts once, with its
-    smallest vector. Other columns are ignored, and no rows give an empty index.
+    or non-finite value, or has another length than most. An id on several rows counts once, with
+    its smallest vector. Other columns are ignored, and no rows give an empty index.
     """
     usable = _usable_vectors(rows)
     (dimensions,) = usable.agg(F.coalesce(F.mode(F.size("vector"), True), F.lit(1))).first()
@@ -225,7 +226,7 @@ def _nearest(matches: DataFrame, count: int) -> DataFrame:
 
 def _prepare_queries(index: VectorIndex, rows: DataFrame) -> DataFrame:
     vectors = _one_per_id(_usable_vectors(rows), index.centroids.shape[1])
-    return vectors.select(F.col("vec_id").alias("query_id"), "vector", F.lit(-np.inf).alias("floor"))
+    return vectors.withColumnRenamed("vec_id", "query_id").withColumn("floor", F.lit(-np.inf))
 
 
 def _scan_fully(index: VectorIndex, probes: DataFrame, settings: SearchSettings) -> DataFrame:
@@ -279,11 +280,13 @@ def exact_search(
     index: VectorIndex, queries: DataFrame, settings: SearchSettings = SearchSettings()
 ) -> DataFrame:
     """What `search` approximates, by scanning every segment in full."""
-    return _true_neighbours(index, _prepare_queries(index, queries), settings).select(*_RESULT_COLUMNS)
+    asking = _prepare_queries(index, queries)
+    return _true_neighbours(index, asking, settings).select(*_RESULT_COLUMNS)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
     """The share of the neighbours in `exact` that are also in `found`; 1 if there are none."""
     hits = found.select("query_id", "vec_id", F.lit(1).alias("hit"))
-    (share,) = exact.join(hits, ["query_id", "vec_id"], "left").agg(F.avg(F.zeroifnull("hit"))).first()
+    compared = exact.join(hits, ["query_id", "vec_id"], "left")
+    (share,) = compared.agg(F.avg(F.zeroifnull("hit"))).first()
     return 1.0 if share is None else share

@@ -150,7 +150,7 @@ def language_identification(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boosted_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document's quality, by trees that never saw the labels of the `held_out` fifth."""
+    """Score every document's quality, by trees that never saw the `held_out` fifth's labels."""
     docs = corpus.read_documents(spark, data_dir).select("doc_id", "text")
     held_out = corpus.in_fold(0, folds=5)
     model = fit_quality_classifier(docs, corpus.read_labels(spark, data_dir).where(~held_out))

@@ -7,7 +7,8 @@ BASE_QUALITY_COUNTS = f"""
 WITH split AS (
     SELECT doc_id, row_number() OVER () AS row, coalesce(text, '') AS whole,
            regexp_extract_all(whole, '{_WORD}') AS words,
-           [line FOR line IN string_split(whole, chr(10)) IF regexp_matches(line, '{_WORD}')] AS lines
+           [line FOR line IN string_split(whole, chr(10)) IF regexp_matches(line, '{_WORD}')]
+               AS lines
     FROM documents
 ), windows AS (
     SELECT row, place, list(word) OVER (
@@ -34,7 +35,8 @@ ARCHIVED_RECORDS = """
 WITH payloads AS (
     SELECT page_id, coalesce(html, '') AS payload, strlen(payload) AS payload_bytes,
            min(page_id) OVER (PARTITION BY payload) AS first_id,
-           if(payload_bytes >= 100 AND page_id IS DISTINCT FROM first_id, first_id, NULL) AS refers_to
+           if(payload_bytes >= 100 AND page_id IS DISTINCT FROM first_id, first_id, NULL)
+               AS refers_to
     FROM (SELECT page_id, html FROM pages)
 )
 SELECT page_id, payload_bytes, sha256(payload) AS payload_digest,

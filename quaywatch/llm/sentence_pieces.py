@@ -60,7 +60,7 @@ class PieceModel:
             if len(piece) == 1:
                 self._symbol_of[ord(piece)] = id_
 
-        surfaces = [piece.encode() * is_text for piece, is_text in zip(pieces, self._is_text.tolist())]
+        surfaces = [piece.encode() if text else b"" for piece, text in zip(pieces, self._is_text)]
         for byte, id_ in enumerate(self._byte_ids):
             surfaces[id_] = bytes([byte])
         surfaces[self._unknown_id] = library.decode([self._unknown_id]).encode()
@@ -68,7 +68,7 @@ class PieceModel:
 
         probes = [_NORMALISATION_PROBE, *id_of]
         if self.encode(pa.array(probes)).to_pylist() != library.encode(probes, num_threads=1):
-            raise ValueError("Only BPE models with byte fallback and no normalisation are supported")
+            raise ValueError("Needs a BPE model with byte fallback and without normalisation")
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text."""
@@ -84,7 +84,8 @@ class PieceModel:
         words = ragged.as_binaries(data, word_offsets).dictionary_encode()
         word_ids = self._encode_words(words.dictionary.cast(pa.string()))
         offsets = np.searchsorted(word_offsets, text_offsets)
-        return ragged.as_lists(*ragged.concatenate_chosen(word_ids, words.indices, offsets, np.int32))
+        ids, offsets = ragged.concatenate_chosen(word_ids, words.indices, offsets, np.int32)
+        return ragged.as_lists(ids, offsets)
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The text of each list of ids."""

@@ -85,7 +85,7 @@ class SubwordModel:
         return _softmax(logits * trust[:, None])
 
     def descend(self, steps: Iterable[tuple[Bag, int, float]]) -> "SubwordModel":
-        """The model after one gradient step on the cross-entropy per (bag, class, learning rate)."""
+        """The model after a gradient step on the cross-entropy for each (bag, class, rate)."""
         embeddings, output = self.embeddings.copy(), self.output.copy()
         for (buckets, counts), label, rate in steps:
             shares, rows = (counts / counts.sum()).astype(np.float32), embeddings[buckets]

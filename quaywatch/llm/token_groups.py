@@ -1,8 +1,8 @@
 """An exact Jaccard self-join of sets through a token-group matrix (Li, Yu and Koudas, 2021).
 
 Similar sets are put in groups, and each group is stored with the union of its tokens. The matrix
-of tokens and groups says which groups could hold a pair at all. A set's overlap with a group's union
-then bounds its overlap with every member, and the group is opened only for the sets that qualify.
+of tokens and groups says which groups could hold a pair at all. A set's overlap with a group's
+union bounds its overlap with every member, and the group is opened only for the sets that qualify.
 
 A set is a row of `set_id`, `size` and `tokens`. Its tokens are those that another set has too,
 rarest first. The others can match nothing, and count only towards its size.
@@ -46,7 +46,8 @@ def rank_tokens(sets: DataFrame, threshold: Fraction) -> DataFrame:
     Adds `rarity`, the mean of 1 / frequency, which is lowest for the original among its variants.
     """
     postings = sets.select("set_id", "size", F.explode("tokens").alias("token"))
-    frequencies = stored(postings.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1"))
+    counts = postings.groupBy("token").agg(F.count("*").alias("sets"))
+    frequencies = stored(counts.where("sets > 1"))
     shared = lookup_join(postings, frequencies, ["token"], "inner").repartition("set_id")
     ranked = shared.groupBy("set_id", "size").agg(
         F.sort_array(F.collect_list(F.struct("sets", "token"))).alias("ranked")
@@ -72,9 +73,10 @@ def _families(sets: DataFrame, threshold: Fraction, group_sets: int) -> DataFram
     centres = stored(offers.groupBy("set_id").agg(F.min("best")["set_id"].alias("centre")))
 
     crowded = centres.groupBy("centre").count().where(F.col("count") > group_sets)
-    as_centre = sets.select(F.col("set_id").alias("centre"), F.struct("size", "tokens").alias("hub"))
+    as_centre = sets.select("set_id", F.struct("size", "tokens")).toDF("centre", "hub")
     hubs = stored(dimension_join(as_centre, crowded, "centre", "left_semi"))
-    placed = dimension_join(dimension_join(sets, centres, "set_id", "inner"), hubs, "centre", "left")
+    members = dimension_join(sets, centres, "set_id", "inner")
+    placed = dimension_join(members, hubs, "centre", "left")
     overlap = F.array_size(F.array_intersect("hub.tokens", "tokens")).cast("long")
     attached = _similar(overlap, F.col("size") + F.col("hub.size"), threshold).eqNullSafe(True)
     return placed.select("set_id", "size", "tokens", "centre", attached.alias("attached"))
@@ -93,7 +95,7 @@ def _describe_group(members: pa.RecordBatch, threshold: Fraction) -> tuple:
     size = np.repeat(sizes, lengths)
     remaining = np.repeat(lengths, lengths) - ragged.places_within(lengths)
     early = _similar(remaining, remaining + size, threshold)
-    partner = remaining * (threshold.numerator + threshold.denominator) // threshold.numerator - size
+    partner = remaining + remaining * threshold.denominator // threshold.numerator - size
     cells, cell = np.unique(places[early], return_inverse=True)
     smallest, reach = np.full(len(cells), sizes.max()), np.zeros(len(cells), np.int64)
     np.minimum.at(smallest, cell, size[early])
@@ -134,7 +136,8 @@ def _qualifying_pairs(groups: DataFrame) -> DataFrame:
     )
     meeting = matrix.alias("query").join(matrix.alias("other"), "token")
     blocks = meeting.where(
-        "query.block < other.block AND query.reach >= other.smallest AND other.reach >= query.smallest"
+        "query.block < other.block"
+        " AND query.reach >= other.smallest AND other.reach >= query.smallest"
     ).select(F.col("query.block").alias("query_block"), "other.block")
     names = groups.select("block", "group_id")
     pairs = blocks.distinct().join(names.toDF("query_block", "query_group"), "query_block")
@@ -193,7 +196,9 @@ def _open(queries: _Group, group: _Group, threshold: Fraction) -> np.ndarray:
     return _spanning_links(queries.set_ids[qualify], group.set_ids, linked)
 
 
-def similarity_links(sets: DataFrame, threshold: Fraction, group_sets: int = GROUP_SETS) -> DataFrame:
+def similarity_links(
+    sets: DataFrame, threshold: Fraction, group_sets: int = GROUP_SETS
+) -> DataFrame:
     """Links (`left`, `right`) that connect two ranked sets just if a chain of similar sets does.
 
     A task holds two groups at a time, each of at most `group_sets` sets.

@@ -28,7 +28,7 @@ SHARD_TOKENS = 1 << 23
 def write_token_shards(
     docs: DataFrame, tokenizer: DocumentTokenizer, folder: str, shard_tokens: int = SHARD_TOKENS
 ) -> DataFrame:
-    """Tokenize `text` and write the ids by ascending `doc_id` to a new folder. Returns the manifest.
+    """Write the ids of each `text`, by ascending `doc_id`, to a new folder. Returns the manifest.
 
     The texts are shuffled once. A shard holds whole documents, and more than `shard_tokens` only if
     one document does. A retried task writes the same files again.

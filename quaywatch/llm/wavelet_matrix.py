@@ -7,7 +7,7 @@ back up. Planes are compressed in blocks, so a lookup reads a few blocks and not
 
 The layout, all little-endian:
 
-    header     magic, then the numbers of tokens, documents and distinct ids and the directory's size
+    header     magic; the numbers of tokens, documents and distinct ids; the directory's size
     directory  one zstd frame of int64: the distinct ids; per document its id, whether that is null,
                and its length; per block its ones and its compressed size
     blocks     plane by plane, one zstd frame per 65,536 bits

@@ -75,7 +75,7 @@ def chunks(
 def map_batches(
     rows: DataFrame, columns: str, compute: Callable[[Batches], Iterable[Sequence]]
 ) -> DataFrame:
-    """Turn each partition into new rows. `compute` yields them as one array for each of `columns`."""
+    """Turn each partition into new rows, which `compute` yields as one array per column."""
     ship_library(rows.sparkSession)
     schema = StructType.fromDDL(columns)
     layout = to_arrow_schema(schema)

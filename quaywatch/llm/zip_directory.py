@@ -78,7 +78,8 @@ def list_members(read: RangeReader, file_size: int) -> Iterator[Member]:
         if flags & _ENCRYPTED:
             raise ValueError(f"{name} is encrypted")
         wide = _wide_values(directory[extra_at : extra_at + lengths[1]])
-        _, stored, header = (next(wide) if n == _SEE_EXTRA_64 else n for n in (plain, stored, header))
+        narrow = (plain, stored, header)
+        _, stored, header = (next(wide) if value == _SEE_EXTRA_64 else value for value in narrow)
         yield Member(name, method, crc32, stored, header)
         at = name_at + sum(lengths)
 
@@ -86,7 +87,8 @@ def list_members(read: RangeReader, file_size: int) -> Iterator[Member]:
 def data_offset(read: RangeReader, member: Member) -> int:
     """Where a member's bytes begin. Only its local header says how long that header is."""
     size = _LOCAL_HEADER[1].size
-    return member.header_offset + size + sum(_fields(_LOCAL_HEADER, read(member.header_offset, size)))
+    name_length, extra_length = _fields(_LOCAL_HEADER, read(member.header_offset, size))
+    return member.header_offset + size + name_length + extra_length
 
 
 def member_content(read: RangeReader, member: Member) -> Iterator[bytes]:

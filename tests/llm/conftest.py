@@ -24,4 +24,8 @@ def tokenizer(spark, tokenizer_dir) -> DocumentTokenizer:
 def library_ids(tokenizer_dir) -> Callable[[str | None], list[int]]:
     """A document's ids, from the tokenizers library given its whole text."""
     library = Tokenizer.from_file(f"{tokenizer_dir}/word_bpe_49k.json")
-    return lambda text: [*library.encode(text or "", add_special_tokens=False).ids, END_OF_DOCUMENT_ID]
+
+    def encode(text: str | None) -> list[int]:
+        return [*library.encode(text or "", add_special_tokens=False).ids, END_OF_DOCUMENT_ID]
+
+    return encode

@@ -16,7 +16,7 @@ from tests.builders import frame
 from tests.comparing import assert_rows
 from tests.llm.texts import ODD_TEXTS
 
-AWKWARD_PARTS = [*"aJIsT'.,!#<|> \t\n\x1c\x85 1éΣ̸̌̇", "<|endoftext|>", "'LL"]
+AWKWARD_PARTS = [*"aJIsT'.,!#<|> \t\n\x1c\x85\u00a01éΣ\u030c\u0307\u0338", "<|endoftext|>", "'LL"]
 
 
 def test_chunks_do_not_depend_on_the_batches_that_rows_came_in():
@@ -54,4 +54,5 @@ def test_a_long_chain_and_a_hub_are_each_one_component(spark):
     members = {}
     for node, root in connected_components(frame(spark, "left long, right long", links)).collect():
         members.setdefault(root, []).append(node)
-    assert sorted(map(sorted, members.values())) == [[*range(61)], [*range(100, 400), 500], [900, 901]]
+    expected = [[*range(61)], [*range(100, 400), 500], [900, 901]]
+    assert sorted(map(sorted, members.values())) == expected

@@ -49,7 +49,8 @@ def tangled_corpus(seed: int) -> list[tuple]:
 
 
 def test_the_sample_documents(spark, medium_dir):
-    assert_matches_sql(token_group_jaccard_join(spark, medium_dir), CLOSE_COPY_COMPONENTS, medium_dir)
+    components = token_group_jaccard_join(spark, medium_dir)
+    assert_matches_sql(components, CLOSE_COPY_COMPONENTS, medium_dir)
 
 
 @pytest.mark.parametrize(

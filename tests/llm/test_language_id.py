@@ -24,8 +24,8 @@ LABELLED = [(n, prose(n, 1 + n % 37, lang), lang) for n, lang in enumerate(LANGU
 @pytest.fixture(scope="module")
 def model(spark) -> LanguageModel:
     unusable = [*ODD_ROWS, (1, "123", "digits"), (2, None, "nothing")]
-    docs = with_clashes(documents(spark, [*LABELLED, *unusable, *LABELLED[:1] * 200]), "label", "draw")
-    return fit_language_model(docs, LanguageSettings(max_examples=150))
+    docs = documents(spark, [*LABELLED, *unusable, *LABELLED[:1] * 200])
+    return fit_language_model(with_clashes(docs, "draw"), LanguageSettings(max_examples=150))
 
 
 def test_subwords_stay_inside_words_and_ignore_case():

@@ -79,7 +79,8 @@ def test_far_candidates_are_abandoned_on_their_first_block():
 
 
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
-    usable = [(0, [1.0, 2.0]), (7, [1.0, 0.0]), (5, [1.0, 0.0]), (9, [-1e30, 0.0]), (20, [0.0, 1e-30])]
+    extremes = [(9, [-1e30, 0.0]), (20, [0.0, 1e-30])]
+    usable = [(0, [1.0, 2.0]), (7, [1.0, 0.0]), (5, [1.0, 0.0]), *extremes]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [nan, 1.0], [-inf, 1.0], [1.0, 2.0, 3.0]]
     others = [*zip(range(40, 400, 20), unusable), (None, [1.0, 1.0]), usable[1], (5, [4.0, 0.0])]
     rows = with_clashes(frame(spark, COLUMNS, [*usable, *others]), "vector", "list", "score")

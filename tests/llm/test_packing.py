@@ -32,7 +32,7 @@ def place_by_search(doc_tokens: list[int], how: PackingSettings) -> list[list[in
         negated, document, start = waiting.pop(0)
         state = [(sum(map(how.cost, held)), n, sum(held)) for n, held in enumerate(sequences)]
         length, fitting = -negated, [entry for entry in state if entry[2] - negated <= how.capacity]
-        _, number, used = min(fitting) if fitting else min(state, key=lambda entry: (entry[2], entry))
+        _, number, used = min(fitting, default=min(state, key=lambda entry: (entry[2], entry)))
         if not fitting and how.capacity - used >= how.min_cut:
             length = how.capacity - used
             waiting.append((negated + length, document, start + length))
@@ -97,7 +97,8 @@ def test_odd_rows_are_all_packed(spark, tokenizer, library_ids):
 def test_the_packing_does_not_depend_on_partitions(spark, tokenizer, configure):
     docs = documents(spark, [(n, prose(n, Random(n).randint(1, 30))) for n in range(80)])
     first = pack_documents(docs, tokenizer, SMALL).collect()
-    configure({"spark.sql.shuffle.partitions": "3", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    configure({"spark.sql.shuffle.partitions": "3"})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     assert_rows(pack_documents(docs.repartition(5), tokenizer, SMALL), first)
 
 

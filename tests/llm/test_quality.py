@@ -120,8 +120,11 @@ def test_scores_are_accurate_on_the_held_out_sample_documents(spark, medium_dir)
 def test_held_out_labels_and_partitions_do_not_affect_the_scores(spark, tmp_path_factory, graded):
     docs, labels = graded
     flipped = F.when(in_fold(0, 5), 1 - F.col("quality")).otherwise(F.col("quality"))
-    inputs = [(docs, labels), (docs.orderBy(F.desc("doc_id")), labels.withColumn("quality", flipped))]
-    folders = (write_tables(tmp_path_factory.mktemp("in"), documents=d, labels=y) for d, y in inputs)
+    backwards, mislabelled = docs.orderBy(F.desc("doc_id")), labels.withColumn("quality", flipped)
+    folders = [
+        write_tables(tmp_path_factory.mktemp("true"), documents=docs, labels=labels),
+        write_tables(tmp_path_factory.mktemp("false"), documents=backwards, labels=mislabelled),
+    ]
     assert_rows(*(queries.boosted_quality_scores(spark, folder) for folder in folders))
 
 

@@ -57,7 +57,7 @@ def test_the_sample_documents_are_read_back_in_order(spark, small_dir, library_i
     assert_rows(wavelet_token_shards(spark, small_dir), expected)
 
 
-def test_odd_rows_in_many_shards_can_be_searched(spark, tmp_path, configure, tokenizer, library_ids):
+def test_odd_rows_in_many_shards_are_searched(spark, tmp_path, configure, tokenizer, library_ids):
     configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "3"})
     docs = with_clashes(documents(spark, ODD_ROWS), "digest", "origin", "ids")
     manifest = token_shards.write_token_shards(docs, tokenizer, f"{tmp_path}/a b", shard_tokens=200)

@@ -29,7 +29,7 @@ ODD_PAGES = [
 ]
 
 
-def zipped(members: dict[str, tuple[bytes, int]], comment: bytes = b"", wide: bool = False) -> bytes:
+def zipped(members: dict[str, tuple], comment: bytes = b"", wide: bool = False) -> bytes:
     """With `wide`, the standard library writes the ZIP64 form of sizes, offsets and the end."""
     archive, limit = io.BytesIO(), 1 if wide else zipfile.ZIP64_LIMIT
     with patch.object(zipfile, "ZIP64_LIMIT", limit), zipfile.ZipFile(archive, "w") as bundle:
@@ -75,14 +75,15 @@ def test_odd_pages_make_the_round_trip_without_broadcasts(spark, tmp_path, at_sc
     assert_matches_sql(records, ARCHIVED_RECORDS, data_dir)
 
 
-def test_packages_open_with_other_tools_and_a_filtered_index_reads_only_its_records(spark, tmp_path):
+def test_packages_open_with_other_tools_and_only_wanted_records_are_read(spark, tmp_path):
     pages = [(n, prose(n % 20, 60), f"https://www.site.test/{n}") for n in range(30)]
-    write_archives(frame(spark, PAGE_COLUMNS, pages).coalesce(1), str(tmp_path), package_bytes=3_000)
+    in_one_task = frame(spark, PAGE_COLUMNS, pages).coalesce(1)
+    write_archives(in_one_task, str(tmp_path), package_bytes=3_000)
     packages = sorted(tmp_path.glob("*.wacz"))
     with zipfile.ZipFile(packages[-1]) as bundle:
-        listed = [entry["path"] for entry in json.loads(bundle.read("datapackage.json"))["resources"]]
+        listed = json.loads(bundle.read("datapackage.json"))["resources"]
         assert len(packages) > 2 and bundle.testzip() is None
-        assert gzip.decompress(bundle.read(listed[0])).count(b"WARC-Type: revisit") == 10
+        assert gzip.decompress(bundle.read(listed[0]["path"])).count(b"WARC-Type: revisit") == 10
 
     index = read_index(spark, str(tmp_path))
     # The first record is overwritten on purpose. Its neighbour must not notice.

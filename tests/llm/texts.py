@@ -50,8 +50,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "x",
     "12 34 -- !!",
-    "  Two  spaces,\ta no-break space and\x1fmore\x85 ",
-    "ΟΔΟΣ İstanbul J̌ é ́ ﬁ ß 霧の港 \U0001fae0 \x00 � ▁mark",
+    "  Two  spaces,\ta\u00a0no-break space\u2003and\x1fmore\x85 ",
+    "ΟΔΟΣ İstanbul J\u030c e\u0301 \u0301 ﬁ ß 霧の港 \U0001fae0 \x00 \ufffd ▁mark",
     "It's <|endoftext|> <|ENDOFTEXT|> <s> we'LL see.'s #1 *2* $3 %4 &5 |6| <7>",
     "same line\nsame line\n\n\n \n \nsame line\r\nsame line",
     "la " * 40,
