@@ -62,7 +62,8 @@ def _slots(train: DataFrame, column: str) -> DataFrame:
 def _with_slots(rows: DataFrame, slots: list[DataFrame]) -> DataFrame:
     """Unseen names get slot 0, which no training row has and so has no weight."""
     for column, numbered in zip(_NAMES, slots):
-        joined = dimension_join(rows.withColumn("_name", F.struct(column)), numbered, "_name", "left")
+        boxed = rows.withColumn("_name", F.struct(column))
+        joined = dimension_join(boxed, numbered, "_name", "left")
         rows = joined.drop("_name").fillna({f"{column}_slot": 0})
     return rows
 

@@ -20,7 +20,7 @@ _PARTS = schemas.declare(part_name=schemas.TEXT, part_index=schemas.INT)
 
 @dataclass(frozen=True)
 class PartLayout:
-    """The known parts, numbered in code point order. It is a table and is joined, never collected."""
+    """The known parts, numbered in code point order: a table that is joined, never collected."""
 
     parts: DataFrame
     part_count: int

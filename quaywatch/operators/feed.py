@@ -54,7 +54,7 @@ def parse_shipments(lines: DataFrame) -> DataFrame:
 
 
 def batch_fields(lines: DataFrame) -> DataFrame:
-    """Per `batch_date`, the declared columns that none of its lines has, and the `undeclared` ones."""
+    """Per `batch_date`, the declared columns that are `missing`, and the `undeclared` ones."""
     named = with_fields(lines).select("batch_date", F.explode_outer("field_names").alias("name"))
     names, declared = F.collect_set("name"), F.lit(SHIPMENTS.names)
     return named.groupBy("batch_date").agg(

@@ -67,7 +67,7 @@ def headline_kpis(shipments: DataFrame, inventory: DataFrame) -> DataFrame:
 
 
 def carrier_tallies(shipments: DataFrame, carrier: str = "carrier_name") -> DataFrame:
-    """The tallies and the mean cost per carrier, null included, so that they add up to the whole."""
+    """The tallies and the mean cost per carrier, null included, so that no row is left out."""
     return shipments.groupBy(carrier).agg(*_tallies(), mean_money(F.col("cost")).alias("avg_cost"))
 
 

@@ -177,8 +177,9 @@ class DailyBatch:
     def compute_metrics(self) -> None:
         """Store all metrics, computed from the marts and the new forecast."""
         tallies = metrics.carrier_tallies(self._mart("fact_shipments"), "carrier_key")
+        named = attach_dimension(tallies, self._mart("dim_carrier"), "carrier_key", "left")
         table = metrics.metric_table(
-            materialize(attach_dimension(tallies, self._mart("dim_carrier"), "carrier_key", "left")),
+            materialize(named),
             self._mart("fact_inventory_snapshot"),
             transition_hours(self._mart("fact_shipment_status_history")),
             demand.forecast_totals(self.warehouse.forecast.read()),

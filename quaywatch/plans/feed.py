@@ -91,7 +91,7 @@ class EvolvingFeed:
         return self.lines.read().select(*schemas.FEED_SHIPMENTS.names, *columns)
 
     def fill_counts(self) -> DataFrame:
-        """Per stored day and column, how many rows were loaded and how many of them have a value."""
+        """Per stored day and column, how many rows were loaded and how many have a value."""
         lines, declared = self.lines.read(), schemas.SHIPMENTS.names
         filled = F.concat(
             F.array_compact(F.array(*(F.when(F.isnotnull(name), name) for name in declared))),

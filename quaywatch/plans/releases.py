@@ -79,7 +79,7 @@ class Releases:
 def screen_sources(
     warehouse: Warehouse, shipments: DataFrame, inventory: DataFrame, scans: DataFrame
 ) -> list[DataFrame]:
-    """Quarantine the rows that would fail a data test, with their reasons, and return the others."""
+    """Quarantine the rows that would fail a data test, with reasons, and return the others."""
 
     def keep_valid(name: str, tagged: DataFrame) -> DataFrame:
         quarantine = warehouse.table(f"quarantine/screened_{name}", tagged.schema)

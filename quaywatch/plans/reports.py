@@ -71,7 +71,8 @@ def metrics_report_highlights(
     history = Warehouse(spark, out_dir).run_reports
     import_history(history, read_history(spark, data_dir, "run_reports"))
     changes = forecast_changes(forecast_totals(spark, data_dir))
-    found = materialize(reports.highlights(supply_chain_metrics(spark, data_dir).unionByName(changes)))
+    figures = supply_chain_metrics(spark, data_dir).unionByName(changes)
+    found = materialize(reports.highlights(figures))
     report = reports.narrate_highlights(found, run_ts)
     stored = history.append(report, f"{run_name(run_ts)}-highlights")
     return found.withColumn("report", stored.select("content").scalar())

@@ -50,7 +50,7 @@ class UpsertTable:
         return self._last_commit().notes
 
     def read(self, keys_wanted: Column | str = "true") -> DataFrame:
-        """The current rows, or those that meet a condition on the key, which prunes every folder."""
+        """The current rows, or those that meet a condition on the key, which prunes the scans."""
         return self._merged(self._last_commit().folders, keys_wanted)
 
     def replace(self, rows: DataFrame, **notes: object) -> None:

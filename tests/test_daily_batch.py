@@ -75,7 +75,8 @@ def test_a_run_that_stopped_on_a_failed_test_can_be_let_through(spark, first_day
 
 def test_an_earlier_model_is_not_taken_for_that_of_a_day_without_one(tmp_path, warehouse):
     def run(days_later: int, extract: list[dict]) -> None:
-        data_dir = write_inputs(tmp_path / f"{days_later}", raw_shipments=extract, inventory_snapshots=[])
+        folder = tmp_path / str(days_later)
+        data_dir = write_inputs(folder, raw_shipments=extract, inventory_snapshots=[])
         run_ts = DEFAULT_RUN_TS + timedelta(days=days_later)
         DailyBatch(warehouse, data_dir, run_ts, BatchOptions(model=FEW_TREES)).run(until="narrate")
 

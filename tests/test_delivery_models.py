@@ -54,8 +54,8 @@ def test_estimates_beat_promises_of_several_months(spark, tmp_path):
 def test_lateness_that_only_the_part_decides_is_learned(spark, tmp_path):
     random = Random(5)
     slips = {part: random.choice([0, 3]) for part in [None, *(f"P{n}" for n in range(300))]}
-    parts = random.choices(list(slips), k=3_000)
-    orders = [order(f"s{n}", n % 100 + 1, slips[part], part_name=part) for n, part in enumerate(parts)]
+    parts = enumerate(random.choices(list(slips), k=3_000))
+    orders = [order(f"s{n}", n % 100 + 1, slips[part], part_name=part) for n, part in parts]
     assert area_under_curve(spark, write_inputs(tmp_path, shipments=orders)) > 0.9
 
 

@@ -99,7 +99,8 @@ def test_each_of_many_parts_has_its_own_code_also_after_saving(spark, tmp_path):
 
 def test_the_trees_tell_parts_apart_by_their_code_alone(spark):
     levels = {f"part {n}": 10 * n for n in range(1, 8)}
-    train = frame(spark, f"part_name string, {demand.DEMAND} long", list(levels.items())).withColumns(
+    demands = frame(spark, f"part_name string, {demand.DEMAND} long", list(levels.items()))
+    train = demands.withColumns(
         {"order_date": F.lit(day(1)), **dict.fromkeys(demand.FEATURES, F.lit(1))}
     )
     model = DemandModel.fit(train, PartLayout.of(train), DemandSettings(trees=1))

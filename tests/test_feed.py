@@ -63,5 +63,9 @@ def test_an_evolving_table_gains_columns_and_holds_back_a_batch_that_lost_one(sp
     assert_rows(table.held.read(), [(*lines[2], "cost")])
     assert_rows(
         table.fill_counts().where("column_name = 'dock.door'").drop("column_name"),
-        [(day(1), False, day(2), 1, 0), (day(2), False, day(2), 2, 1), (day(3), True, day(2), 0, 0)],
+        [
+            (day(1), False, day(2), 1, 0),
+            (day(2), False, day(2), 2, 1),
+            (day(3), True, day(2), 0, 0),
+        ],
     )

@@ -22,9 +22,10 @@ def count(number: int, stock: int, part: str = "P1", warehouse: str = "W1") -> t
 
 
 def test_the_backlog_closes_on_delivery_and_is_overdue_after_the_promise(run):
+    soon_due = {"order_date": day(2), "promised_delivery_date": day(3)}
     shipments = [
         shipment("closes", actual_delivery_date=day(3)),
-        shipment("open", status="delayed", quantity=5, order_date=day(2), promised_delivery_date=day(3)),
+        shipment("open", status="delayed", quantity=5, **soon_due),
         shipment("same day", warehouse_id=None, order_date=day(4)),
     ]
     assert_rows(
@@ -39,7 +40,8 @@ def test_the_backlog_closes_on_delivery_and_is_overdue_after_the_promise(run):
 
 
 def test_the_cube_tells_a_total_from_a_null_carrier(run):
-    unnamed = shipment("b", carrier_name=None, status="delayed", cost=2.0, actual_delivery_date=None)
+    undelivered = {"status": "delayed", "actual_delivery_date": None}
+    unnamed = shipment("b", carrier_name=None, cost=2.0, **undelivered)
     cube = run("kpi_cube", shipments=[shipment("a"), unnamed])
     assert cube.count() == 12
     assert_rows(
@@ -65,7 +67,7 @@ def test_a_day_without_a_reading_ends_a_stockout_spell(run):
 
 
 def test_stock_that_lasts_under_a_week_is_at_risk(run):
-    counts = [count(30, 4), count(30, -9, warehouse="W2"), count(30, 3, "idle"), count(29, 1, "old")]
+    counts = [count(30, 4), count(30, -9, "P1", "W2"), count(30, 3, "idle"), count(29, 1, "old")]
     orders = [shipment(f"s{n}", order_date=day(n)) for n in (2, 3, 30, 31)]
     assert_rows(
         run("stockout_risk", inventory_snapshots=counts, shipments=orders),
@@ -74,8 +76,9 @@ def test_stock_that_lasts_under_a_week_is_at_risk(run):
 
 
 def test_the_dense_grid_carries_the_lowest_count_forward(run):
+    counts = [count(1, 9), count(1, 6), count(3, 2, "P2")]
     assert_rows(
-        run("inventory_dense_grid", inventory_snapshots=[count(1, 9), count(1, 6), count(3, 2, "P2")]),
+        run("inventory_dense_grid", inventory_snapshots=counts),
         [
             (day(1), "P1", "W1", 6, 0),
             (day(2), "P1", "W1", 6, 1),
@@ -103,7 +106,8 @@ def test_bottlenecks_count_hour_boundaries_from_the_earliest_scans(run):
 
 def test_a_status_that_comes_back_starts_a_new_period(run):
     first, second, third = (datetime(2024, 5, n) for n in (1, 2, 3))
-    changes = [(first, "in_transit"), (second, "delivered"), (second, "delayed"), (third, "in_transit")]
+    statuses = ["in_transit", "delivered", "delayed", "in_transit"]
+    changes = zip([first, second, second, third], statuses)
     updates = [
         shipment("a", status=status, update_id=n, changed_at=at, load_date=day(130))
         for n, (at, status) in enumerate(changes)
