@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from quaywatch.schemas import conform
+from quaywatch.session import defaults
 from quaywatch.sources import files
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class TableNotReady(RuntimeError):
@@ -23,7 +25,9 @@ def empty(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def _scan(spark: SparkSession, schema: StructType, *folders: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(*folders).select(*schema.names)
+    # Left alone, Spark would start a task for each day's folder just to list it.
+    with defaults(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        return spark.read.schema(schema).parquet(*folders).select(*schema.names)
 
 
 def partitioned_writer(rows: DataFrame, partition_by: str | None) -> DataFrameWriter:
