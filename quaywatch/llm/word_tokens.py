@@ -1,6 +1,7 @@
 """Token ids from a `tokenizers` file, asking the library about each distinct word only once."""
 
 import os
+from array import array
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -19,7 +20,8 @@ TOKEN_ID = np.dtype("<u4")
 
 _CACHE_BYTES = 80 * 1024 * 1024
 _WORDS_PER_CALL = 256
-_SPACING_PROBE = " It's  12.5 km,\tor so\r\n\nfrom 'Café\x0bNord' \u0301 -\x0cend. "
+_CLOSING_MARKS = np.array([chr(byte) in '!"#$%&)*,.:;?' for byte in range(256)])
+_SPLITTING_PROBE = " It's  12.5 km,\tor SO!!\r\n\nFrom 'Café\x0bNord' \u0301 -\x0cthe end.) a,b"
 
 
 def read_tokenizer_file(spark: SparkSession, path: str) -> bytes:
@@ -30,6 +32,26 @@ def read_tokenizer_file(spark: SparkSession, path: str) -> bytes:
         return file.read()
 
 
+def _plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Split texts into parts of which few are distinct, and give the texts' offsets among them.
+
+    A part starts at white space, which becomes a space, and at a closing mark behind a letter. A
+    capital at its start is put in lower case, unless an accent might follow.
+    """
+    original, text_offsets = ragged.flat_bytes(texts)
+    data = np.where(original - ord("\t") <= ord("\r") - ord("\t"), np.uint8(ord(" ")), original)
+    is_space, lowered = data == ord(" "), data | 0x20
+    is_letter = lowered - ord("a") < 26
+    np.copyto(data[1:-1], lowered[1:-1], where=is_space[:-2] & is_letter[1:-1] & is_letter[2:])
+
+    is_start = np.append(is_space, True)
+    behind_letters = np.flatnonzero(is_letter[:-1] & ~(is_letter | is_space)[1:]) + 1
+    is_start[behind_letters] = _CLOSING_MARKS[data[behind_letters]]
+    is_start[text_offsets] = True
+    starts = np.flatnonzero(is_start)
+    return ragged.as_binaries(data, starts).view(pa.string()), np.searchsorted(starts, text_offsets)
+
+
 class _Encoder:
     """A tokenizer, and the ids of the words that it has met so far."""
 
@@ -38,17 +60,21 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
-        by_word = b"".join(self._encode_new(_SPACING_PROBE.split()).to_pylist())
-        self._ignores_spacing = by_word == self._encode_whole(_SPACING_PROBE).tobytes()
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = " ".join([_SPLITTING_PROBE, *added])
+        by_word, _ = self._encode_by_word(pa.array([probe]))
+        self._allows_splitting = np.array_equal(by_word, self._encode_whole(probe))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if not self._ignores_spacing:
-            each = [self._encode_whole(text) for text in texts.to_pylist()]
-            return np.concatenate(each), ragged.offsets_of([len(ids) for ids in each])
-        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        words = split.flatten().dictionary_encode()
+        if self._allows_splitting:
+            return self._encode_by_word(texts)
+        each = [self._encode_whole(text) for text in texts.to_pylist()]
+        return np.concatenate(each), ragged.offsets_of([len(ids) for ids in each])
+
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        parts, offsets = _plain_words(texts)
+        words = parts.dictionary_encode()
         word_ids = self._look_up(words.dictionary)
-        offsets = ragged.list_offsets(split)
         return ragged.concatenate_chosen(word_ids, words.indices, offsets, TOKEN_ID)
 
     def _look_up(self, words: pa.Array) -> pa.Array:
@@ -64,19 +90,20 @@ class _Encoder:
         new = np.flatnonzero(cached_at < 0)
         cached_at[new] = len(self._words) + np.arange(len(new))
         new_words = words.take(new)
-        new_ids = self._encode_new(new_words.to_pylist())
+        new_ids = self._encode_new(pc.ascii_ltrim_whitespace(new_words).to_pylist())
         self._words = pa.concat_arrays([self._words, new_words])
         self._ids = pa.concat_arrays([self._ids, new_ids])
         return self._ids.take(cached_at)
 
     def _encode_new(self, words: list[str]) -> pa.Array:
-        ids, counts = [np.empty(0, TOKEN_ID)], np.zeros(len(words), np.int64)
+        ids, counts = array("I"), np.zeros(len(words), np.int64)
         for start in range(0, len(words), _WORDS_PER_CALL):
             some = words[start : start + _WORDS_PER_CALL]
             encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, TOKEN_ID))
-            np.add.at(counts[start:], np.array(encoded.word_ids, np.int64), 1)
-        return ragged.as_binaries(np.concatenate(ids), ragged.offsets_of(counts))
+            ids.fromlist(encoded.ids)
+            owners = array("q", encoded.word_ids)
+            counts[start : start + len(some)] = np.bincount(owners, minlength=len(some))
+        return ragged.as_binaries(np.array(ids, TOKEN_ID), ragged.offsets_of(counts))
 
     def _encode_whole(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, TOKEN_ID)
@@ -91,8 +118,9 @@ def _encoder_of_worker(definition: Broadcast) -> _Encoder:
 class DocumentTokenizer:
     """Turns texts into ids inside tasks, and closes each text with `end_id`.
 
-    If the tokenizer drops white space, each worker remembers a bounded number of words from task
-    to task. Any other tokenizer is given whole texts, which is several times slower.
+    If a probe shows that the tokenizer ignores case and white space and parts words from marks,
+    each worker remembers a bounded number of words from task to task. Any other tokenizer is given
+    whole texts, which is several times slower.
     """
 
     definition: Broadcast
