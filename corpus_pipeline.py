@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences. This module belongs to `quaywatch.llm`.
 
 Each stage works on all that the one before it kept. Its result is written as Parquet to the folder
-that `spark.checkpoint.dir` names, and read back for the next stage.
+that `spark.checkpoint.dir` names, and read back for the next stage. Every stage judges whole texts of
+any length and turns no rows into none. All but the last pass extra columns on unchanged, whatever
+their names; the last ignores them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +26,8 @@ def _boxed(docs: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents' `lang`, and drop the texts that the model rejects.
 
-    Null and empty texts go, as do all if no row has a `lang`. Repeated rows stay or go together.
+    Null and empty texts go, as do ties between languages, and all texts if no row has a `lang`.
+    Nulls in other columns play no part, and repeated rows stay or go together.
     """
     identified = identify_languages(_boxed(docs), fit_language_model(docs))
     return identified.where("NOT rejected").select("document.*")
@@ -33,8 +36,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that break a base rule, or a rule learned from the `labels` in `sf_dir`.
 
-    Null and empty texts go. Without labels only the base rules apply. Repeated rows stay or go
-    together.
+    Null and empty texts go. Without labels only the base rules apply, and an id with both labels
+    counts as bad. Nulls in other columns play no part, and repeated rows stay or go together.
     """
     rules = learn_quality_rules(docs, corpus.read_labels(spark, sf_dir))
     return apply_quality_rules(_boxed(docs), rules).where("kept").select("document.*")
@@ -43,7 +46,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by a five-word similarity of 0.8 or more, keep the smallest `doc_id`.
 
-    Of repeated rows one stays. Null and empty texts link with nothing, and so stay.
+    Of rows that tie for that id, repeated rows among them, one stays, and a null id loses to any
+    other. Null and empty texts link with nothing, and so stay.
     """
     return drop_near_duplicates(docs)
 
@@ -51,7 +55,8 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents into sequences of 2,048 tokens: a row per piece, with its token ids.
 
-    A null or empty text is the end id alone, and repeated rows are each packed.
+    A null or empty text is the end id alone, and a long one becomes several pieces. Ties in length
+    go by `doc_id`. Repeated rows and rows without an id are each packed.
     """
     return pack_documents(docs, word_tokenizer(spark)).withColumn("ids_crc32", F.crc32("ids"))
 
@@ -65,10 +70,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` in `sf_dir`, and return the packed pieces.
-
-    Every stage takes texts of any length, extra columns of any name, and a table without rows.
-    """
+    """Apply all stages to the `documents` in `sf_dir`, and return the packed pieces."""
     docs = corpus.read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))

@@ -3,6 +3,7 @@
 import corpus_pipeline
 from quaywatch.scratch import stored
 from tests.builders import frame
+from tests.comparing import assert_rows
 from tests.llm.texts import (
     ODD_ROWS,
     SYLLABLES,
@@ -44,6 +45,19 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path, library_id
     assert packed == sorted(id_ for row in kept for id_ in library_ids(row.text))
 
 
+def test_the_two_filters_on_odd_rows_alone(spark, tmp_path):
+    data_dir = write_tables(tmp_path, labels=frame(spark, "doc_id long, quality int", []))
+    docs = documents(spark, [(*row, "south") for row in ODD_ROWS]).coalesce(1)
+
+    with_letters = [row for row in ODD_ROWS if any(map(str.isalpha, row[1] or ""))]
+    identified = corpus_pipeline.keep_known_languages(spark, docs, data_dir)
+    assert_rows(identified.select("doc_id", "text"), with_letters)
+
+    varied = [row for row in ODD_ROWS if len(set((row[1] or "").encode().split())) >= 10]
+    passed = corpus_pipeline.keep_good_quality(spark, docs, data_dir)
+    assert_rows(passed.select("doc_id", "text"), varied)
+
+
 def test_a_run_on_empty_tables_gives_no_pieces(spark, tmp_path):
     labels = frame(spark, "doc_id long, quality int", [])
     data_dir = write_tables(tmp_path, documents=documents(spark, []), labels=labels)
