@@ -20,8 +20,8 @@ class TableNotReady(RuntimeError):
 
 
 def empty(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A table without rows."""
-    return conform(spark.range(0).select(), schema)
+    """A table without rows. The filter tells the optimizer so, which then drops joins with it."""
+    return conform(spark.range(0).select(), schema).where("false")
 
 
 def _scan(spark: SparkSession, schema: StructType, *folders: str) -> DataFrame:
