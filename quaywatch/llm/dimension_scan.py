@@ -139,9 +139,19 @@ class Segment:
         cut = np.partition(rough, last, axis=1)[:, last, None]
         return self._best(queries, *np.nonzero(rough >= cut - _ROUNDING), count)
 
+    def _earlier_copies(self) -> np.ndarray:
+        """For each vector, how many equal ones have a smaller id."""
+        whole_rows = self.vectors.view(f"V{self.vectors[0].nbytes}").ravel()
+        kinds = np.unique(whole_rows, return_inverse=True)[1]
+        earlier = np.empty(len(kinds), np.int64)
+        earlier[np.lexsort((self.ids, kinds))] = places_within(np.bincount(kinds))
+        return earlier
+
     def _best(self, queries: Queries, rows: np.ndarray, columns: np.ndarray, count: int) -> Matches:
-        others = queries.ids[rows] != self.ids[columns]
-        rows, columns = rows[others], columns[others]
+        # Behind more than `count` copies of itself a vector loses every tie, so it is not scored.
+        may_win = (self._earlier_copies() <= count)[columns]
+        may_win &= queries.ids[rows] != self.ids[columns]
+        rows, columns = rows[may_win], columns[may_win]
         scores = _paired(queries.vectors, self.vectors, rows, columns, _exact_products)
         order = np.lexsort((self.ids[columns], -scores, rows))
         best = order[places_within(np.bincount(rows)) < count]
