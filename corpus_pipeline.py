@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences. This module belongs to `quaywatch.llm`.
 
 Each stage works on all that the one before it kept. Its result is written as Parquet to the folder
-that `spark.checkpoint.dir` names, and read back for the next stage. Every stage judges whole texts of
-any length and turns no rows into none. All but the last pass extra columns on unchanged, whatever
-their names; the last ignores them.
+that `spark.checkpoint.dir` names, and read back for the next stage. Every stage judges whole texts
+of any length and turns no rows into none. All but the last pass extra columns on unchanged,
+whatever their names; the last ignores them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
