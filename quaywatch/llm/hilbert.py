@@ -90,7 +90,8 @@ def hilbert_shards(
     rows = docs.count()
     curve = _curve_position(docs, dimensions, rows, bits)
     indexed = docs.withColumn("curve_index", curve).drop("shard", "slot")
-    placed = positions(indexed, ["curve_index", "doc_id", F.xxhash64("text")])
+    order = ["curve_index", "doc_id", F.xxhash64("text")]
+    placed = positions(indexed, order, size=F.octet_length("text"))
     sharded = placed.withColumn("shard", F.expr(f"position * {shards} div {max(rows, 1)}"))
     slot = F.expr(f"position - (shard * {rows} + {shards - 1}) div {shards}")
     return sharded.select("row.*", F.col("shard").cast("int"), slot.alias("slot"))

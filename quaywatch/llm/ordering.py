@@ -13,8 +13,22 @@ from quaywatch.scratch import stored
 # A monotonically increasing id holds the partition above this many bits, and the row below.
 _ROW_BITS = 33
 
+_BYTES_PER_COMPANION = 2048
 
-def _sorted_runs(rows: DataFrame, order: Sequence[Column | str], weight: Column) -> DataFrame:
+
+def _ranges_of_equal_bytes(boxed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spark's ranges hold equal numbers of rows, so a large row takes empty companions along."""
+    companions = F.floor(F.zeroifnull("size") / _BYTES_PER_COMPANION).cast("int")
+    repeated = boxed.withColumn("companion", F.explode(F.sequence(F.lit(0), companions)))
+    padded = repeated.withColumn("row", F.when(F.col("companion") == 0, F.col("row")))
+    # A filter would be moved ahead of the shuffle. A generator stays behind it.
+    real = F.explode(F.when(F.isnotnull("row"), F.array("row")))
+    return padded.repartitionByRange(*keys).withColumn("row", real)
+
+
+def _sorted_runs(
+    rows: DataFrame, order: Sequence[Column | str], weight: Column, size: Column
+) -> DataFrame:
     """Store the rows in sorted runs, and add the weight of all `earlier_runs` to each.
 
     What is broadcast has one row per shuffle partition.
@@ -23,11 +37,12 @@ def _sorted_runs(rows: DataFrame, order: Sequence[Column | str], weight: Column)
     boxed = rows.select(
         F.struct("*").alias("row"),
         weight.cast("long").alias("weight"),
+        size.alias("size"),
         # Exact copies can only be parted by where they came from.
         F.spark_partition_id().alias("origin"),
         *((F.col(key) if isinstance(key, str) else key).alias(name) for name, key in keys.items()),
     )
-    ranged = boxed.repartitionByRange(*keys, "origin").sortWithinPartitions(*keys)
+    ranged = _ranges_of_equal_bytes(boxed, [*keys, "origin"]).sortWithinPartitions(*keys)
     numbered = stored(ranged.select("row", "weight", F.monotonically_increasing_id().alias("id")))
     runs = numbered.withColumns(
         {"run": F.shiftright("id", _ROW_BITS), "place": F.col("id") % (1 << _ROW_BITS)}
@@ -37,14 +52,18 @@ def _sorted_runs(rows: DataFrame, order: Sequence[Column | str], weight: Column)
     return runs.join(F.broadcast(totals.select("run", earlier.alias("earlier_runs"))), "run")
 
 
-def positions(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Each `row` and its `position` in ascending `order`, from 0. The rows are shuffled once."""
+def positions(rows: DataFrame, order: Sequence[Column | str], size: Column) -> DataFrame:
+    """Each `row` and its `position` in ascending `order`, from 0.
+
+    The rows are shuffled once. Their `size` in bytes keeps the tasks even, also if the order brings
+    the largest rows together.
+    """
     position = F.col("earlier_runs") + F.col("place")
-    return _sorted_runs(rows, order, F.lit(1)).select("row", position.alias("position"))
+    return _sorted_runs(rows, order, F.lit(1), size).select("row", position.alias("position"))
 
 
 def running_totals(rows: DataFrame, order: Sequence[Column | str], weight: str) -> DataFrame:
     """Each `row` and the total `weight` of the rows `before` it in ascending `order`."""
     so_far = F.sum("weight").over(Window.partitionBy("run").orderBy("place"))
     before = F.col("earlier_runs") + so_far - F.col("weight")
-    return _sorted_runs(rows, order, F.col(weight)).select("row", before.alias("before"))
+    return _sorted_runs(rows, order, F.col(weight), F.lit(0)).select("row", before.alias("before"))

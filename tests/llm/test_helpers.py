@@ -6,10 +6,11 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quaywatch.llm.components import connected_components
-from quaywatch.llm.ordering import running_totals
+from quaywatch.llm.ordering import positions, running_totals
 from quaywatch.llm.word_tokens import DocumentTokenizer
 from quaywatch.llm.workers import chunks
 from tests.builders import frame
@@ -48,6 +49,15 @@ def test_running_totals_carry_over_partitions(spark, configure):
     assert_rows(totals.select("row.id", "before"), [(n, sum(range(n))) for n in range(200)])
 
 
+def test_sorting_the_largest_rows_together_leaves_the_tasks_even(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    size = F.when(F.col("id") < 100, 100_000).otherwise(1_000)
+    placed = positions(spark.range(1_000).withColumn("size", size), ["id"], F.col("size"))
+    assert_rows(placed.select("row.id", "position"), [(n, n) for n in range(1_000)])
+    runs = spark.read.parquet(*placed.inputFiles()).groupBy(F.input_file_name())
+    assert max(total for _, total in runs.agg(F.sum("row.size")).collect()) < 2_500_000
+
+
 def test_a_long_chain_and_a_hub_are_each_one_component(spark):
     chain, hub = [(n, n + 1) for n in range(60)], [(500, n) for n in range(100, 400)]
     links = Random(1).sample([*chain, *hub, (900, 901), (901, 900)], 362)
