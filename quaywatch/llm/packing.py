@@ -20,7 +20,7 @@ from quaywatch.llm import ragged
 from quaywatch.llm.corpus import whole_text
 from quaywatch.llm.word_tokens import TOKEN_ID, DocumentTokenizer
 from quaywatch.llm.workers import Batches, chunks, map_batches
-from quaywatch.operators.skew import find_hot_keys
+from quaywatch.operators.skew import find_hot_keys, task_count
 
 PIECE_COLUMNS = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
@@ -28,6 +28,7 @@ PIECE_COLUMNS = (
 )
 
 _ROW_OVERHEAD_BYTES = 64
+_MAX_POOLS_PER_TASK = 32
 
 
 @dataclass(frozen=True)
@@ -88,13 +89,19 @@ def place_pieces(doc_tokens: Sequence[int], settings: PackingSettings) -> np.nda
 
 
 def _pools(docs: DataFrame, pool_bytes: int) -> DataFrame:
-    """Deal the texts into pools by id, and sort them so that a retried task packs alike."""
+    """Deal the texts into pools by id, and sort them so that a retried task packs alike.
+
+    The pools go to the tasks in turn, and more text means more tasks rather than larger ones.
+    """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     (size,) = texts.agg(F.sum(F.octet_length(whole_text()) + _ROW_OVERHEAD_BYTES)).first()
-    pool = F.pmod(F.xxhash64("doc_id", "_salt"), F.lit(ceil((size or 1) / pool_bytes)))
+    pools = ceil((size or 1) / pool_bytes)
+    tasks = max(min(pools, task_count(docs.sparkSession)), ceil(pools / _MAX_POOLS_PER_TASK))
+    pool = F.pmod(F.xxhash64("doc_id", "_salt"), F.lit(pools))
     salted = find_hot_keys(texts, ["doc_id"]).with_salt(texts)
     pooled = salted.select(pool.alias("pool"), "doc_id", whole_text().alias("text"))
-    return pooled.repartition("pool").sortWithinPartitions("pool", "doc_id", "text")
+    dealt = pooled.repartitionById(tasks, (F.col("pool") % tasks).cast("int"))
+    return dealt.sortWithinPartitions("pool", "doc_id", "text")
 
 
 def pack_documents(

@@ -1,5 +1,7 @@
 """Cost-balanced packing: nothing is lost, little is padded, and the greedy rule is followed."""
 
+from collections import Counter
+from dataclasses import replace
 from itertools import groupby
 from math import ceil
 from random import Random
@@ -8,10 +10,12 @@ from zlib import crc32
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from quaywatch.llm.corpus import read_documents
 from quaywatch.llm.packing import PackingSettings, assemble_sequences, pack_documents, place_pieces
 from quaywatch.llm.queries import cost_balanced_packing
+from quaywatch.operators.skew import task_count
 from tests.builders import frame
 from tests.comparing import assert_rows
 from tests.llm.texts import ODD_ROWS, as_ids, documents, prose, with_clashes
@@ -102,6 +106,14 @@ def test_the_packing_does_not_depend_on_partitions(spark, tokenizer, configure):
     assert_rows(pack_documents(docs.repartition(5), tokenizer, SMALL), first)
 
 
+def test_more_text_gives_more_tasks_and_not_larger_ones(spark, tokenizer):
+    docs = spark.range(500 * task_count(spark)).selectExpr("id AS doc_id", "'a b' AS text")
+    pieces = pack_documents(docs, tokenizer, replace(SMALL, pool_bytes=670))
+    dealt = set(pieces.select(F.spark_partition_id(), F.shiftright("sequence_id", 32)).collect())
+    pools_of_task = Counter(task for task, _ in dealt)
+    assert len(pools_of_task) > task_count(spark) and max(pools_of_task.values()) <= 32
+
+
 def test_copies_of_one_row_are_spread_over_pools(spark, tokenizer, at_scale):
     copies = documents(spark, [(1, prose(1, 20))] * 120).repartition(8)
     pieces = pack_documents(copies, tokenizer, SMALL).collect()
