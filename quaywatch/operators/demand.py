@@ -21,6 +21,11 @@ FEATURES = ("day_of_week", "day_of_month", "lag_1", "lag_7", "rolling_mean_7")
 DEMAND = "total_quantity"
 PREDICTION = "predicted_quantity"
 
+# The cut-offs of Syntetos, Boylan and Croston (2005), in hundredths: the mean days between orders
+# from which demand is sporadic, and the squared coefficient of variation from which it is uneven.
+SPORADIC_INTERVAL = 132
+UNEVEN_VARIATION = 49
+
 # A weight this small vanishes in a double next to any demand, and its inverse still fits in one.
 _NEGLIGIBLE = 1e-100
 
@@ -42,6 +47,40 @@ def daily_demand(shipments: DataFrame) -> DataFrame:
     return named.groupBy("order_date", "part_name").agg(F.sum("quantity").alias(DEMAND))
 
 
+def demand_moments() -> list[Column]:
+    """Aggregates: the total `units` of some days, and the sum of their `squares`."""
+    return [F.sum(DEMAND).alias("units"), F.sum(F.pow(DEMAND, 2)).alias("squares")]
+
+
+def demand_patterns(shipments: DataFrame) -> DataFrame:
+    """Call each part's demand smooth, erratic, intermittent or lumpy.
+
+    That follows from how often it is ordered, between its first order and the table's last, and
+    from how much the daily quantities vary. A value on a cut-off counts as beyond it.
+    """
+    parts = daily_demand(shipments).groupBy("part_name").agg(
+        F.min("order_date").alias("first_date"), F.count("*").alias("order_days"), *demand_moments()
+    )
+    days = F.datediff(greatest_value(shipments, "order_date"), "first_date") + 1
+    order_days = F.col("order_days")
+    spread, level = order_days * F.col("squares"), F.pow("units", 2)
+    is_sporadic = 100 * days >= SPORADIC_INTERVAL * order_days
+    is_uneven = 100 * (spread - level) >= UNEVEN_VARIATION * level
+    pattern = (
+        F.when(is_sporadic & is_uneven, "lumpy")
+        .when(is_sporadic, "intermittent")
+        .when(is_uneven, "erratic")
+        .otherwise("smooth")
+    )
+    return parts.select(
+        "part_name",
+        order_days,
+        (days / order_days).alias("mean_interval_days"),
+        ((spread - level) / level).alias("squared_variation"),
+        pattern.alias("pattern"),
+    )
+
+
 def demand_features(demand: DataFrame) -> DataFrame:
     """Add the calendar features, two lags and the mean of the seven rows before."""
     before = _series().rowsBetween(-LOOKBACK, -1)

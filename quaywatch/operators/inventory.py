@@ -4,12 +4,15 @@ Stock counts are not validated, so most jobs start from `readings`: one trusted
 and warehouse. A window over one shelf's readings is bounded by the calendar, whatever the volume.
 """
 
+from statistics import NormalDist
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaywatch.domain import FORECAST_DAYS
 from quaywatch.functions.numeric import percent
 from quaywatch.operators.asof import asof_join
+from quaywatch.operators.demand import DEMAND, demand_moments
 from quaywatch.operators.relational import greatest_value
 from quaywatch.operators.skew import find_hot_keys
 from quaywatch.schemas import INVENTORY, conform, typed_column
@@ -148,6 +151,11 @@ def stockout_spells(inventory: DataFrame, shipments: DataFrame) -> DataFrame:
     return spells.drop("run")
 
 
+def _orders_up_to_count(shipments: DataFrame, counted: DataFrame, days: int) -> DataFrame:
+    ordered = F.col("order_date")
+    return shipments.where(ordered.between(_newest_day(counted, 1 - days), _newest_day(counted)))
+
+
 def stockout_risk(
     inventory: DataFrame, shipments: DataFrame, days: int = 28, horizon: int = FORECAST_DAYS
 ) -> DataFrame:
@@ -158,8 +166,7 @@ def stockout_risk(
         .groupBy("part_name")
         .agg(F.sum(F.greatest(STOCK, F.lit(0))).alias("units_on_hand"))
     )
-    ordered = F.col("order_date")
-    recent = shipments.where(ordered.between(_newest_day(counted, 1 - days), _newest_day(counted)))
+    recent = _orders_up_to_count(shipments, counted, days)
     demand_name = f"demand_{days}d"
     demand = recent.groupBy("part_name").agg(F.sum("quantity").alias(demand_name))
 
@@ -173,6 +180,39 @@ def stockout_risk(
     )
 
 
+def reorder_points(
+    inventory: DataFrame,
+    shipments: DataFrame,
+    resupply_days: int = FORECAST_DAYS,
+    service_level: float = 0.95,
+    days: int = 56,
+) -> DataFrame:
+    """For each shelf of the latest count, the stock at which to reorder, and its `shortfall`.
+
+    The `reorder_point` covers the demand of `resupply_days` with the probability `service_level`,
+    if that demand is normal. Its mean and variance come from the `days` up to the count, where a
+    day without orders is 0. Negative stock counts as none.
+    """
+    counted = _filled_in(inventory)
+    recent = _orders_up_to_count(shipments, counted, days)
+    daily = recent.groupBy(*SHELF, "order_date").agg(F.sum("quantity").alias(DEMAND))
+    moments = daily.groupBy(*SHELF).agg(*demand_moments())
+
+    units, on_hand = F.zeroifnull("units").cast("double"), F.greatest(STOCK, F.lit(0))
+    deviation = F.sqrt(F.greatest(days * F.col("squares") - units * units, F.lit(0.0))) / days
+    safety_stock = NormalDist().inv_cdf(service_level) * resupply_days**0.5 * deviation
+    point = F.ceil(resupply_days * units / days + safety_stock)
+    shelves = readings(latest_snapshot(counted)).join(moments, list(SHELF), "left")
+    return shelves.select(
+        *SHELF,
+        on_hand.alias("units_on_hand"),
+        (units / days).alias("daily_demand"),
+        safety_stock.alias("safety_stock"),
+        point.alias("reorder_point"),
+        F.greatest(point - on_hand, F.lit(0)).alias("shortfall"),
+    )
+
+
 def stock_at_order(shipments: DataFrame, inventory: DataFrame) -> DataFrame:
     """Add to each shipment its shelf's last reading up to the order, and whether that sufficed."""
     counts = _shelf_counts(inventory)

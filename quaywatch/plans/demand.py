@@ -14,6 +14,11 @@ def daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.daily_demand(read_input(spark, data_dir, "shipments"))
 
 
+def demand_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which parts sell steadily enough for a daily forecast to be trusted."""
+    return demand.demand_patterns(read_input(spark, data_dir, "shipments"))
+
+
 def demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each day of demand by its calendar and by the demand before it."""
     return demand.demand_features(daily_demand(spark, data_dir))

@@ -5,6 +5,21 @@ SELECT order_date, part_name, sum(quantity)::BIGINT AS total_quantity
 FROM shipments WHERE part_name IS NOT NULL GROUP BY order_date, part_name
 """
 
+_REGULARITY = f"""
+SELECT part_name, count(*) AS order_days,
+       ((SELECT max(order_date) FROM shipments) - min(order_date) + 1) / order_days
+           AS mean_interval_days,
+       var_pop(total_quantity) / avg(total_quantity) ** 2 AS squared_variation
+FROM ({DAILY_DEMAND}) GROUP BY part_name
+"""
+
+DEMAND_PATTERNS = f"""
+SELECT *, if(round(squared_variation, 12) < 0.49,
+             if(mean_interval_days < 1.32, 'smooth', 'intermittent'),
+             if(mean_interval_days < 1.32, 'erratic', 'lumpy')) AS pattern
+FROM ({_REGULARITY})
+"""
+
 DEMAND_FEATURES = f"""
 SELECT part_name, order_date, total_quantity, (isodow(order_date) - 1)::INTEGER AS day_of_week,
        day(order_date)::INTEGER AS day_of_month, lag(total_quantity) OVER series AS lag_1,

@@ -10,10 +10,13 @@ from quaywatch import schemas
 from quaywatch.operators import drift, validation
 from quaywatch.operators.feed import (
     batch_fields,
+    field_texts,
     parse_shipments,
     parse_with_added_fields,
     resent_ids,
+    with_fields,
 )
+from quaywatch.operators.mix import mix_drift
 from quaywatch.scratch import cached, materialize
 from quaywatch.sources.inputs import read_input
 from quaywatch.sources.warehouse import Warehouse
@@ -136,6 +139,13 @@ def feed_drift_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.feed_drift(read_input(spark, data_dir, "shipment_feed"))
 
 
+def feed_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how the mix of statuses, parts, carriers and warehouses shifts between batches."""
+    columns = ["status", *drift.MONITORED_COLUMNS]
+    lines = with_fields(read_input(spark, data_dir, "shipment_feed"))
+    return mix_drift(lines.select("batch_date", *field_texts(columns)), "batch_date", columns)
+
+
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the fields that a batch gained, lost or should have had."""
     return drift.feed_schema_drift(read_input(spark, data_dir, "shipment_feed"))

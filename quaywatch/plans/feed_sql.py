@@ -109,6 +109,29 @@ WHERE b.earlier_date IS NOT NULL
   AND now.status NOT IN (SELECT status FROM statuses WHERE batch_date = b.earlier_date)
 """
 
+FEED_MIX_DRIFT = f"""
+WITH {PARSED_LINES}, cells AS (
+    SELECT batch_date AS day,
+           unnest(['status', 'part_name', 'carrier_name', 'warehouse_id']) AS column_name,
+           unnest([status, part_name, carrier_name, warehouse_id]) AS text
+    FROM lines
+), tallies AS (
+    SELECT batch_date, column_name, text,
+           count(*) FILTER (day = batch_date) AS now, count(*) FILTER (day = earlier_date) AS was
+    FROM batches JOIN cells ON day BETWEEN earlier_date AND batch_date GROUP BY ALL
+), changes AS (
+    SELECT *, sum(now) OVER whole AS all_now, sum(was) OVER whole AS all_was,
+           now * all_was - was * all_now AS gap, all_now * all_was AS scale
+    FROM tallies WINDOW whole AS (PARTITION BY batch_date, column_name)
+)
+SELECT batch_date, column_name, sum(abs(gap)) / (2 * scale) AS moved_share,
+       moved_share > 0.05 AND sum(gap * gap / (now + was)) / scale
+           > count(*) - 1 + 2 * sqrt((count(*) - 1) * ln(1000)) + 2 * ln(1000) AS drifted,
+       first(text ORDER BY abs(gap) DESC, text NULLS FIRST) AS top_value,
+       first(gap ORDER BY abs(gap) DESC, text NULLS FIRST) / scale AS top_change
+FROM changes GROUP BY batch_date, column_name, scale
+"""
+
 FEED_SCHEMA_DRIFT = f"""
 WITH {PARSED_LINES}, names AS (
     SELECT DISTINCT batch_date, name FROM fields

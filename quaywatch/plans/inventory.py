@@ -43,6 +43,12 @@ def stockout_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.stockout_risk(_counts(spark, data_dir), shipments)
 
 
+def reorder_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the stock that each shelf needs to get through 19 weeks in 20, and what it lacks."""
+    shipments = read_input(spark, data_dir, "shipments")
+    return inventory.reorder_points(_counts(spark, data_dir), shipments)
+
+
 def stock_at_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each shipment the stock last counted at ordering, and whether it was enough."""
     shipments = read_input(spark, data_dir, "shipments")

@@ -68,6 +68,23 @@ FROM stock LEFT JOIN shipments s
 GROUP BY stock.part_name, units_on_hand
 """
 
+# 1.64... is the 95% quantile of the standard normal distribution.
+REORDER_POINTS = f"""
+WITH {READINGS}, calendar AS (
+    SELECT part_name, warehouse_id, greatest(warehouse_inventory, 0) AS units_on_hand,
+           snapshot_date - unnest(range(56))::INTEGER AS order_date
+    FROM readings WHERE snapshot_date = (SELECT max(snapshot_date) FROM readings)
+), days AS (
+    SELECT calendar.*, coalesce(sum(quantity), 0) AS units
+    FROM calendar LEFT JOIN shipments USING (part_name, warehouse_id, order_date) GROUP BY ALL
+)
+SELECT part_name, warehouse_id, units_on_hand, avg(units) AS daily_demand,
+       1.6448536269514722 * sqrt(7 * var_pop(units)) AS safety_stock,
+       ceil(sum(units) / 8 + safety_stock)::BIGINT AS reorder_point,
+       greatest(reorder_point - units_on_hand, 0) AS shortfall
+FROM days GROUP BY part_name, warehouse_id, units_on_hand
+"""
+
 STOCK_AT_ORDER = f"""
 WITH {READINGS}
 SELECT shipment_id, order_date, quantity, snapshot_date, warehouse_inventory,

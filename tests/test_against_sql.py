@@ -38,6 +38,7 @@ STATEMENTS = {
     "daily_demand": demand_sql.DAILY_DEMAND,
     "demand_features": demand_sql.DEMAND_FEATURES,
     "demand_holdout_split": demand_sql.DEMAND_HOLDOUT_SPLIT,
+    "demand_patterns": demand_sql.DEMAND_PATTERNS,
     "demand_smoothing": demand_sql.DEMAND_SMOOTHING,
     "forecast_accuracy": demand_sql.FORECAST_ACCURACY,
     "forecast_recursive_linear": demand_sql.FORECAST_RECURSIVE_LINEAR,
@@ -49,6 +50,7 @@ STATEMENTS = {
     "backfill_feed_batches": feed_sql.BACKFILL_FEED_BATCHES,
     "evolve_feed_schema": feed_sql.EVOLVE_FEED_SCHEMA,
     "feed_drift_findings": feed_sql.FEED_DRIFT_FINDINGS,
+    "feed_mix_drift": feed_sql.FEED_MIX_DRIFT,
     "feed_resent_shipments": feed_sql.FEED_RESENT_SHIPMENTS,
     "feed_schema_drift": feed_sql.FEED_SCHEMA_DRIFT,
     "load_feed_by_name": feed_sql.LOAD_FEED_BY_NAME,
@@ -61,6 +63,7 @@ STATEMENTS = {
     "inventory_daily_position": inventory_sql.INVENTORY_DAILY_POSITION,
     "inventory_dense_grid": inventory_sql.INVENTORY_DENSE_GRID,
     "latest_inventory_snapshot": inventory_sql.LATEST_INVENTORY_SNAPSHOT,
+    "reorder_points": inventory_sql.REORDER_POINTS,
     "stock_at_order": inventory_sql.STOCK_AT_ORDER,
     "stockout_risk": inventory_sql.STOCKOUT_RISK,
     "stockout_spells": inventory_sql.STOCKOUT_SPELLS,

@@ -142,3 +142,51 @@ def test_an_id_is_resent_only_if_another_batch_has_it(run):
     sent = [(1, "a"), (1, "a"), (3, "a"), (2, "b"), (2, "b"), (1, " "), (2, " ")]
     lines = [(n, day(on), json.dumps({"shipment_id": id_})) for n, (on, id_) in enumerate(sent)]
     assert_rows(run("feed_resent_shipments", shipment_feed=lines), [("a", 2, 3, day(1), day(3))])
+
+
+def test_demand_on_a_cut_off_counts_as_beyond_it(run):
+    series = {"steady": [5, 5, 5, 5], "uneven": [3, 17, 3, 17], "rare": [4], "both": [1, 9]}
+    orders = [
+        shipment(f"{part}{n}", part_name=part, order_date=day(n), quantity=quantity)
+        for part, quantities in series.items()
+        for n, quantity in enumerate(quantities, 1)
+    ]
+    assert_rows(
+        run("demand_patterns", shipments=orders),
+        [
+            ("steady", 4, 1.0, 0.0, "smooth"),
+            ("uneven", 4, 1.0, 0.49, "erratic"),
+            ("rare", 1, 4.0, 0.0, "intermittent"),
+            ("both", 2, 2.0, 0.64, "lumpy"),
+        ],
+    )
+
+
+def test_uneven_demand_needs_more_stock_than_steady_demand_of_the_same_size(run):
+    steady = [shipment(f"a{n}", order_date=day(n)) for n in range(1, 70)]
+    doubled = {"warehouse_id": "W2", "quantity": 20}
+    uneven = [shipment(f"b{n}", order_date=day(n), **doubled) for n in range(1, 70, 2)]
+    counts = [count(60, 75), count(60, -3, "P1", "W2"), count(60, 3, "idle"), count(59, 0, "old")]
+    points = run("reorder_points", inventory_snapshots=counts, shipments=[*steady, *uneven])
+    # A deviation of 10 a day calls for 1.645 * 10 * sqrt(7) = 43.5 more units.
+    assert_rows(
+        points.drop("safety_stock"),
+        [
+            ("P1", "W1", 75, 10.0, 70, 0),
+            ("P1", "W2", 0, 10.0, 114, 114),
+            ("idle", "W1", 3, 0.0, 0, 0),
+        ],
+    )
+
+
+def test_a_shift_in_the_mix_is_drift_only_if_chance_does_not_explain_it(run):
+    batches = {1: ["A"] * 50 + ["B"] * 50, 3: ["A"] * 40 + ["B"] * 140 + [None] * 20, 4: ["A", "B"]}
+    sent = [(on, carrier) for on, carriers in batches.items() for carrier in carriers]
+    lines = [(n, day(on), json.dumps({"carrier_name": name})) for n, (on, name) in enumerate(sent)]
+    assert_rows(
+        run("feed_mix_drift", shipment_feed=lines).where("moved_share > 0 OR drifted"),
+        [
+            (day(3), "carrier_name", 0.3, True, "A", -0.3),
+            (day(4), "carrier_name", 0.3, False, "A", 0.3),
+        ],
+    )
