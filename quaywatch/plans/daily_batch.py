@@ -2,11 +2,11 @@
 
 import logging
 import time
+from collections import ChainMap
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,8 +64,18 @@ STEPS = (
     "summarize",
 )
 
-# Neighbouring steps that do not depend on each other, and so run at the same time.
-_INDEPENDENT_STEPS = ("load_shipments", "load_status_history", "load_inventory")
+
+def _phases(stop_on_failed_test: bool) -> list[list[tuple[str, ...]]]:
+    """The steps as phases of lanes. No lane reads what another of its phase writes.
+
+    The model's fit is a long row of small jobs, so the star is built beside it, unless a failed
+    data test is to keep the forecast from being published.
+    """
+    loading = [("stage_events", "load_status_history"), ("load_shipments",), ("load_inventory",)]
+    marts, analyses = [("build_star", "test_star")], [("forecast",), ("check_quality",)]
+    building = [marts, analyses] if stop_on_failed_test else [marts + analyses]
+    reporting = [("compute_metrics", "narrate", "publish", "summarize")]
+    return [[("validate",)], loading, *building, reporting]
 
 
 class RunSuperseded(RuntimeError):
@@ -105,7 +115,7 @@ class DailyBatch:
         self.summary = warehouse.append_table("runs/summaries", RUN_SUMMARY).entry(self.name)
 
     def run(self, until: str = STEPS[-1]) -> None:
-        """Do the unfinished steps in order, up to and including the step `until`.
+        """Do the unfinished steps up to and including `until`, independent ones side by side.
 
         Raises `GateFailed`, with only the quarantine written, if the extract is too dirty.
         """
@@ -113,11 +123,15 @@ class DailyBatch:
         pending = [step for step in STEPS[: STEPS.index(until) + 1] if step not in finished]
         if pending and (later := self.run_log.later_runs()):
             raise RunSuperseded(f"Run {self.name} cannot go on, as run {later[-1]} has started")
-        for _, group in groupby(pending, lambda step: step in _INDEPENDENT_STEPS or step):
-            steps = list(group)
-            times = run_concurrently(self.spark, [partial(self._do, step) for step in steps])
-            for step, seconds in zip(steps, times):
-                log.info("Run %s finished %s in %.1f s", self.name, step, seconds)
+
+        def work_off(lane: tuple[str, ...]) -> dict[str, float]:
+            return {step: self._do(step) for step in lane if step in pending}
+
+        for lanes in _phases(self.options.stop_on_failed_test):
+            jobs = [partial(work_off, lane) for lane in lanes]
+            seconds = ChainMap(*run_concurrently(self.spark, jobs))
+            for step in sorted(seconds, key=STEPS.index):
+                log.info("Run %s finished %s in %.1f s", self.name, step, seconds[step])
 
     def validate(self) -> None:
         """Quarantine, gate and stage the extract."""

@@ -73,6 +73,25 @@ def test_a_run_that_stopped_on_a_failed_test_can_be_let_through(spark, first_day
     assert "healthy" not in digest
 
 
+def test_steps_beside_a_failed_one_are_kept_and_nothing_is_published(
+    first_day, warehouse, monkeypatch
+):
+    def fail(_: DailyBatch) -> None:
+        raise OSError("the store is full")
+
+    batch = DailyBatch(warehouse, first_day, DEFAULT_RUN_TS)
+    with monkeypatch.context() as broken, pytest.raises(OSError):
+        broken.setattr(DailyBatch, "build_star", fail)
+        batch.run()
+    left = [step for step in daily_batch.STEPS if step not in batch.run_log.finished_steps()]
+    assert left == ["build_star", "test_star", "compute_metrics", "narrate", "publish", "summarize"]
+
+    monkeypatch.setattr(DailyBatch, "forecast", fail)
+    batch.run()
+    assert batch.summary.read().first().forecast_rows == 7
+    assert warehouse.quality_history.read().count() == 1
+
+
 def test_an_earlier_model_is_not_taken_for_that_of_a_day_without_one(tmp_path, warehouse):
     def run(days_later: int, extract: list[dict]) -> None:
         folder = tmp_path / str(days_later)
