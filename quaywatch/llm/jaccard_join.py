@@ -18,11 +18,13 @@ from quaywatch.llm import token_groups
 from quaywatch.llm.components import connected_components
 from quaywatch.llm.corpus import whole_text
 from quaywatch.llm.shingles import shingle_sets
+from quaywatch.llm.shuffles import sized_shuffles
 from quaywatch.llm.workers import Batches, chunks, map_batches
 from quaywatch.operators.skew import dimension_join
 from quaywatch.scratch import stored
 
 _ROW_KEY = "struct<no_id: boolean, doc_id: long, text_hash: long>"
+_HASH_BYTES = 8
 
 
 @dataclass(frozen=True)
@@ -94,9 +96,9 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     return map_batches(texts, "set_id long, size long, tokens array<long>", shingle)
 
 
-def _grouped_rows(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """Per row: `row_key`, `size`, and as `first` its group's smallest key, or null if alone."""
-    threshold, rows = settings.threshold, _describe_rows(docs, settings)
+def _leaders(docs: DataFrame, rows: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """The `digest` of each set in a group of several rows, and as `first` their smallest key."""
+    threshold = settings.threshold
     by_set = rows.where("size > 0").groupBy("digest", "size")
     firsts = F.min("row_id").alias("set_id"), F.min("row_key").alias("row_key")
     sets = stored(by_set.agg(*firsts, F.count("*").alias("rows")))
@@ -109,7 +111,15 @@ def _grouped_rows(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
     rooted = dimension_join(sets, roots, "set_id", "left").where("root IS NOT NULL OR rows > 1")
     in_groups = rooted.withColumn("root", F.coalesce("root", "set_id"))
     leaders = stored(in_groups.groupBy("root").agg(F.min("row_key").alias("first")))
-    led = stored(dimension_join(in_groups, leaders, "root", "inner").select("digest", "first"))
+    return stored(dimension_join(in_groups, leaders, "root", "inner").select("digest", "first"))
+
+
+def _grouped_rows(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """Per row: `row_key`, `size`, and as `first` its group's smallest key, or null if alone."""
+    rows = _describe_rows(docs, settings)
+    (shingle_bytes,) = rows.agg(F.sum("size") * _HASH_BYTES).first()
+    with sized_shuffles(docs.sparkSession, shingle_bytes):
+        led = _leaders(docs, rows, settings)
     return dimension_join(rows, led, "digest", "left").select("row_key", "size", "first")
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaywatch.llm import ragged
+from quaywatch.llm.shuffles import tiled_join
 from quaywatch.llm.workers import Batches, chunks, map_batches
 from quaywatch.operators.skew import dimension_join, lookup_join
 from quaywatch.scratch import stored
@@ -128,20 +129,42 @@ def _groups(families: DataFrame, threshold: Fraction, group_sets: int) -> DataFr
     return map_batches(ordered, _GROUP_COLUMNS, build)
 
 
-def _qualifying_pairs(groups: DataFrame) -> DataFrame:
-    """The `query_group` and `group_id` of the groups that the matrix cannot rule out."""
+def _matrix(groups: DataFrame) -> DataFrame:
+    """The cells, per `token` and `block`, whose sizes could suit some other cell of their token.
+
+    A passage that very many texts share, but that is too short to link them, leaves no cell.
+    """
     cells = groups.select("block", F.inline(F.arrays_zip("token", "smallest", "reach")))
-    matrix = cells.groupBy("token", "block").agg(
+    extremes = cells.groupBy("token").agg(
+        F.min("smallest").alias("least"),
+        F.max("reach").alias("furthest"),
+        (F.min("block") < F.max("block")).alias("shared"),
+    )
+    open_tokens = stored(extremes.where("shared AND furthest >= least"))
+    judged = lookup_join(cells, open_tokens, ["token"], "inner")
+    suited = judged.where("reach >= least AND furthest >= smallest")
+    return suited.groupBy("token", "block").agg(
         F.min("smallest").alias("smallest"), F.max("reach").alias("reach")
     )
-    meeting = matrix.alias("query").join(matrix.alias("other"), "token")
-    blocks = meeting.where(
-        "query.block < other.block"
-        " AND query.reach >= other.smallest AND other.reach >= query.smallest"
-    ).select(F.col("query.block").alias("query_block"), "other.block")
-    names = groups.select("block", "group_id")
-    pairs = blocks.distinct().join(names.toDF("query_block", "query_group"), "query_block")
-    return pairs.join(names, "block").select("query_group", "group_id")
+
+
+def _qualifying_pairs(groups: DataFrame, tile_rows: int) -> DataFrame:
+    """The `query_group` and `group_id` of the groups that the matrix cannot rule out."""
+    matrix = stored(_matrix(groups))
+    asking = matrix.select("token", F.struct("block", "smallest", "reach").alias("query"))
+    meeting = tiled_join(asking, matrix, "token", tile_rows).where(
+        "query.block < block AND query.reach >= smallest AND reach >= query.smallest"
+    )
+    pairs = meeting.select("query.block", "block").toDF("query_group", "group_id").distinct()
+
+    # So far the pairs name blocks. That of an attached family stands for each of its groups.
+    attached = groups.where("block < 0").select("block", "group_id")
+    for side in () if attached.isEmpty() else pairs.columns:
+        pairs, is_family = stored(pairs), F.col(side) < 0
+        spread = tiled_join(pairs.where(is_family), attached.toDF(side, "member"), side, tile_rows)
+        members = spread.drop(side).withColumnRenamed("member", side)
+        pairs = pairs.where(~is_family).unionByName(members)
+    return pairs
 
 
 @dataclass(frozen=True)
@@ -215,7 +238,7 @@ def similarity_links(
     content = F.struct(*_MEMBER_FIELDS)
     as_queries = groups.select(F.col("group_id").alias("query_group"), content.alias("queries"))
     as_members = groups.select("group_id", content.alias("members"))
-    pairs = stored(_qualifying_pairs(groups))
+    pairs = stored(_qualifying_pairs(groups, group_sets))
     across = pairs.join(as_queries, "query_group").join(as_members, "group_id")
 
     loose = groups.where((F.col("block") >= 0) & (F.size("set_ids") > 1))

@@ -7,6 +7,7 @@ from random import Random
 
 import pytest
 
+from quaywatch.llm import token_groups
 from quaywatch.llm.jaccard_join import JaccardSettings, drop_near_duplicates, jaccard_components
 from quaywatch.llm.queries import token_group_jaccard_join
 from quaywatch.llm.queries_sql import CLOSE_COPY_COMPONENTS
@@ -84,5 +85,20 @@ def test_one_row_of_each_group_stays_when_nothing_may_be_broadcast(spark, at_sca
     assert_rows(kept.select("doc_id"), [(doc_id,) for doc_id in expected])
 
 
+def test_a_shared_passage_too_short_to_link_leaves_no_cell_in_the_matrix(spark, monkeypatch):
+    cells, tiled_join = [], token_groups.tiled_join
+
+    def counting_join(left, right, key, tile_rows):
+        cells.append(right.count())
+        return tiled_join(left, right, key, tile_rows)
+
+    monkeypatch.setattr(token_groups, "tiled_join", counting_join)
+    sets = spark.range(200, numPartitions=2).selectExpr(
+        "id AS set_id", "95 + id % 5 AS size", "sequence(1L, 80L) AS tokens", "0.2D AS rarity"
+    )
+    links = token_groups.similarity_links(sets, Fraction(4, 5), group_sets=4)
+    assert links.collect() == [] and cells == [0]
+
+
 def test_no_documents_give_no_components(spark):
     assert jaccard_components(documents(spark, [])).collect() == []
