@@ -72,6 +72,11 @@ def chunks(
         yield pa.concat_batches(held)
 
 
+def _release_memory() -> None:
+    """A worker outlives its task, and Arrow would keep the freed pages while it stands idle."""
+    pa.default_memory_pool().release_unused()
+
+
 def map_batches(
     rows: DataFrame, columns: str, compute: Callable[[Batches], Iterable[Sequence]]
 ) -> DataFrame:
@@ -83,6 +88,7 @@ def map_batches(
     def run(batches: Batches) -> Batches:
         for arrays in compute(batches):
             yield pa.record_batch(list(arrays), schema=layout)
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -103,5 +109,6 @@ def with_computed(
             for chunk in chunks([pa.record_batch({"value": array})], "value"):
                 results = list(compute(chunk["value"]))
                 yield pa.record_batch(results, schema=layout).to_struct_array()
+        _release_memory()
 
     return with_fields(rows, F.arrow_udf(computed, schema)(value))
