@@ -3,7 +3,10 @@
 import gzip
 import json
 import re
+import zlib
+from collections.abc import Iterable, Iterator
 from datetime import datetime
+from itertools import chain
 from string import punctuation
 from typing import NamedTuple
 from urllib.parse import quote
@@ -107,6 +110,40 @@ def parse_record(data: bytes) -> Record:
     )
 
 
+def _first_record_length(data: memoryview) -> int | None:
+    """How many bytes the record at the start of `data` takes, or None if it goes on beyond."""
+    if data[: len(GZIP_MAGIC)] == GZIP_MAGIC:
+        inflater = zlib.decompressobj(16 + zlib.MAX_WBITS)
+        record = inflater.decompress(data)
+        if (_first_record_length(memoryview(record)) or len(record)) < len(record):
+            raise ValueError("Records that were gzipped together cannot be read by range")
+        return len(data) - len(inflater.unused_data) if inflater.eof else None
+    if not (head := re.search(_BLANK_LINE, data)):
+        return None
+    fields, _ = _split_head(bytes(data[: head.end()]))
+    if not fields.get("content-length", "").isdecimal():
+        raise ValueError("A WARC record does not state its length")
+    length = head.end() + int(fields["content-length"]) + len(_BLANK_LINE)
+    return length if length <= len(data) else None
+
+
+def split_records(pieces: Iterable[bytes]) -> Iterator[bytes]:
+    """Cut a WARC file, which comes in pieces of any size, into its records as they are stored."""
+    held, wanted = bytearray(), 0
+    for piece in chain(pieces, [b""]):
+        held += piece
+        # Waiting for twice the bytes keeps the attempts on a long record linear in its length.
+        if piece and len(held) < wanted:
+            continue
+        rest = memoryview(bytes(held))
+        while length := _first_record_length(rest):
+            yield bytes(rest[:length])
+            rest = rest[length:]
+        held, wanted = bytearray(rest), 2 * len(rest)
+    if held:
+        raise ValueError("The WARC file ends inside a record")
+
+
 def _sort_key(target: str) -> str:
     """A URL with its host's labels reversed, which brings a site's pages together in an index."""
     parts = re.fullmatch(r"https?://(?:www\.)?([^/?#]*)/?([^#]*).*", target.lower())

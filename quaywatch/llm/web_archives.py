@@ -35,6 +35,8 @@ RECORD_COLUMNS = (
 )
 
 _INDEX_SUFFIXES = (".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz")
+_WARC_SUFFIXES = (".warc", ".warc.gz")
+_INDEXED_TYPES = ("response", "revisit", "resource")
 _INDEX_ROWS_PER_BATCH = 10_000
 
 # Records that start within one such stretch of a package go to one task. It reads them in one
@@ -144,33 +146,58 @@ def _lines(pieces: Iterable[bytes]) -> Iterator[bytes]:
     yield unfinished
 
 
+def _index_entries(read: task_files.RangeReader, index: zip_directory.Member) -> Iterator[dict]:
+    pieces = zip_directory.member_content(read, index)
+    lines = _lines(_gunzipped(pieces) if index.name.endswith(".gz") else pieces)
+    entries = (json.loads(line.split(b" ", 2)[-1]) for line in lines if line.strip())
+    return (entry for entry in entries if "offset" in entry)
+
+
+def _walked_entries(read: task_files.RangeReader, file: zip_directory.Member) -> Iterator[dict]:
+    """The entries that an index of a WARC file would have, found by reading it through."""
+    offset = 0
+    for data in warc.split_records(zip_directory.member_content(read, file)):
+        record = warc.parse_record(data)
+        place = {"filename": file.name, "offset": offset, "length": len(data)}
+        if record.record_type in _INDEXED_TYPES:
+            yield {**place, "url": record.url, "digest": record.declared_digest}
+        offset += len(data)
+
+
 def _index_rows(package: str, read: task_files.RangeReader, size: int) -> Iterator[tuple]:
     members = list(zip_directory.list_members(read, size))
-    indexes = [member for member in members if member.name.endswith(_INDEX_SUFFIXES)]
-    if not indexes:
-        raise ValueError(f"{package} has no CDXJ index")
-    stored = {
-        posixpath.basename(member.name): zip_directory.data_offset(read, member)
+    archives = {
+        posixpath.basename(member.name): member
         for member in members
-        if member.name.startswith("archive/") and member.method == zip_directory.STORED
+        if member.name.startswith("archive/")
     }
-    for index in indexes:
-        pieces = zip_directory.member_content(read, index)
-        for line in _lines(_gunzipped(pieces) if index.name.endswith(".gz") else pieces):
-            entry = json.loads(line.split(b" ", 2)[-1]) if line.strip() else {}
-            if "offset" not in entry:
-                continue
-            if (name := posixpath.basename(entry["filename"])) not in stored:
-                raise ValueError(f"{package} does not hold {name} as a stored member")
-            offset, length = stored[name] + int(entry["offset"]), int(entry["length"])
-            yield package, offset, length, *map(entry.get, ("url", "mime", "digest"))
+    starts = {}
+
+    def locate(entry: dict) -> tuple:
+        name = posixpath.basename(entry["filename"])
+        if name not in archives or archives[name].method != zip_directory.STORED:
+            raise ValueError(f"{package} does not hold {name} as a stored member")
+        if name not in starts:
+            starts[name] = zip_directory.data_offset(read, archives[name])
+        offset, length = int(entry["offset"]), int(entry["length"])
+        if not 0 <= offset < offset + length <= archives[name].stored_size:
+            raise ValueError(f"The index of {package} points outside {name}")
+        return package, starts[name] + offset, length, *map(entry.get, ("url", "mime", "digest"))
+
+    for member in members:
+        if member.name.endswith(_INDEX_SUFFIXES):
+            yield from map(locate, _index_entries(read, member))
+    for name, member in archives.items():
+        if name not in starts and name.endswith(_WARC_SUFFIXES):
+            yield from map(locate, _walked_entries(read, member))
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """A row per indexed record of a folder's packages: its byte range, `url`, `mime` and `digest`.
 
-    Indexes may be stored, deflated or gzipped. A package that is damaged, has no index, or has
-    compressed its WARC files a second time is an error.
+    Indexes may be stored, deflated or gzipped. A WARC file that no index names is read through
+    once instead, and its rows have no `mime`. A package that is damaged, or has compressed its
+    WARC files a second time, is an error.
     """
 
     def list_records(batches: Batches) -> Iterator[Iterable]:

@@ -117,6 +117,43 @@ def test_a_zip64_package_with_a_gzipped_index_is_read(spark, tmp_path):
     assert_rows(records.select("payload"), [(b"a.warc.gz",), (b"b.warc",)])
 
 
+def made_up_records(*payloads: bytes) -> list[bytes]:
+    captures = (warc.Capture(1, None, "00", len(payload), None, payload) for payload in payloads)
+    return [warc.write_record(capture, datetime(2024, 1, 1)) for capture in captures]
+
+
+@pytest.mark.parametrize("unpack", [bytes, gzip.decompress])
+def test_records_are_split_wherever_the_pieces_end(unpack):
+    payloads = b"", b"\r\n\r\nWARC/1.1\r\n\x1f\x8b", prose(1, 5_000).encode(), b"last"
+    records = list(map(unpack, made_up_records(*payloads)))
+    file = b"".join(records)
+    for step in (1, 7, 4_096, len(file)):
+        pieces = (file[at : at + step] for at in range(0, len(file), step))
+        assert list(warc.split_records(pieces)) == records
+    with pytest.raises(ValueError, match="ends inside"):
+        list(warc.split_records([file[:-1]]))
+    with pytest.raises(ValueError, match="gzipped together"):
+        list(warc.split_records([gzip.compress(file)]))
+
+
+def test_warc_files_that_no_index_names_are_read_too(spark, tmp_path):
+    a, b, c, d = made_up_records(b"a", b"b", b"c", b"d")
+    entry = {"filename": "a.warc.gz", "offset": 0, "length": len(a)}
+    members = {"archive/a.warc.gz": (a, 0), "archive/b.warc.gz": (b + c, 0), "archive/": (b"", 0)}
+
+    def write_package(**changes: int) -> None:
+        index = {"indexes/index.cdxj": (f"key 2024 {json.dumps(entry | changes)}", 0)}
+        (tmp_path / "partly.wacz").write_bytes(zipped(members | index))
+
+    write_package()
+    (tmp_path / "bare.wacz").write_bytes(zipped({"archive/d.warc": (gzip.decompress(d), 0)}))
+    records = read_records(read_index(spark, str(tmp_path)))
+    assert_rows(records.select("payload"), [(b"a",), (b"b",), (b"c",), (b"d",)])
+    write_package(offset=1)
+    with pytest.raises(PythonException, match="points outside"):
+        read_index(spark, str(tmp_path)).collect()
+
+
 def test_a_deflated_warc_member_cannot_be_range_read(spark, tmp_path):
     with pytest.raises(PythonException, match="as a stored member"):
         read_index(spark, foreign_package(tmp_path, zipfile.ZIP_DEFLATED)).collect()
