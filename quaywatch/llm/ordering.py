@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quaywatch.llm.shuffles import sized_shuffles
 from quaywatch.scratch import stored
 
 # A monotonically increasing id holds the partition above this many bits, and the row below.
@@ -55,11 +56,13 @@ def _sorted_runs(
 def positions(rows: DataFrame, order: Sequence[Column | str], size: Column) -> DataFrame:
     """Each `row` and its `position` in ascending `order`, from 0.
 
-    The rows are shuffled once. Their `size` in bytes keeps the tasks even, also if the order brings
-    the largest rows together.
+    The rows are shuffled once. Their `size` in bytes sets the number of tasks and keeps them even,
+    also if the order brings the largest rows together.
     """
+    with sized_shuffles(rows.sparkSession, rows.agg(F.sum(size)).first()[0]):
+        runs = _sorted_runs(rows, order, F.lit(1), size)
     position = F.col("earlier_runs") + F.col("place")
-    return _sorted_runs(rows, order, F.lit(1), size).select("row", position.alias("position"))
+    return runs.select("row", position.alias("position"))
 
 
 def running_totals(rows: DataFrame, order: Sequence[Column | str], weight: str) -> DataFrame:

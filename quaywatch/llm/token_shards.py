@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from quaywatch.llm import ragged, task_files
 from quaywatch.llm.corpus import whole_text
 from quaywatch.llm.ordering import running_totals
+from quaywatch.llm.shuffles import sized_shuffles
 from quaywatch.llm.wavelet_matrix import WaveletShard, encode_shard
 from quaywatch.llm.word_tokens import TOKEN_ID, DocumentTokenizer
 from quaywatch.llm.workers import Batches, chunks, map_batches
@@ -58,7 +59,8 @@ def write_token_shards(
     keyed = texts.withColumns({"digest": F.xxhash64("text"), "origin": F.spark_partition_id()})
     ranged = keyed.repartitionByRange("doc_id", "digest", "origin")
     ordered = ranged.sortWithinPartitions("doc_id", "digest").select("doc_id", "text")
-    written = stored(map_batches(ordered, "file string, documents long, tokens long", write))
+    with sized_shuffles(spark, texts.agg(F.sum(F.octet_length("text"))).first()[0]):
+        written = stored(map_batches(ordered, "file string, documents long, tokens long", write))
     placed = running_totals(written, ["file"], "tokens")
     placed.select("row.*", F.col("before").alias("start")).write.parquet(f"{folder}/manifest")
     return read_manifest(spark, folder)

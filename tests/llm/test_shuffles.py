@@ -2,7 +2,9 @@
 
 from pyspark.sql import functions as F
 
+from quaywatch.llm.ordering import positions
 from quaywatch.llm.shuffles import TASK_BYTES_SETTING, sized_shuffles, tiled_join
+from quaywatch.llm.token_shards import write_token_shards
 from tests.builders import frame
 from tests.comparing import assert_rows
 
@@ -31,3 +33,15 @@ def test_more_bytes_get_more_tasks_only_inside_the_block(spark, configure):
     for size in (None, 0, 1_500):
         with sized_shuffles(spark, size):
             assert ", 8)" in plan()
+
+
+def test_sorts_of_whole_texts_follow_their_bytes(spark, configure, tokenizer, tmp_path):
+    merge_nothing = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1"}
+    configure({TASK_BYTES_SETTING: "100", **merge_nothing})
+    configure({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"})
+    docs = spark.range(400, numPartitions=2).selectExpr("id AS doc_id", "'a b c' AS text")
+
+    placed = positions(docs, ["doc_id"], F.octet_length("text"))
+    assert_rows(placed.select("row.doc_id", "position"), [(n, n) for n in range(400)])
+    manifest = write_token_shards(docs, tokenizer, str(tmp_path))
+    assert len(placed.inputFiles()) == manifest.count() == 20
