@@ -68,7 +68,7 @@ def next_event(scans: DataFrame) -> DataFrame:
     linked = per_group(
         scans.select("shipment_id", *SCAN_ORDER),
         ["shipment_id"],
-        lambda rows, groups: groups.with_next(rows, order, "next", scan),
+        lambda rows, groups: groups.with_next(groups.gather(rows), order, "next", scan),
     )
     return linked.select(
         "shipment_id",

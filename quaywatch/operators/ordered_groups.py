@@ -8,17 +8,22 @@ An `order` here is a list of ascending columns. Rows that tie in it must be inte
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quaywatch.operators.relational import null_safe_join
-from quaywatch.operators.skew import find_hot_keys
+from quaywatch.operators.skew import find_hot_keys, task_count
 from quaywatch.scratch import materialize
 
 Order = Sequence[Column | str]
 
+# About how many rows of ordinary groups one task receives at most.
+TASK_ROWS_SETTING = "spark.quaywatch.taskRows"
+DEFAULT_TASK_ROWS = 500_000
+
 
 def nulls_last(*names: str) -> list[Column]:
     """An order by the named columns in which null follows every value."""
@@ -27,13 +32,15 @@ def nulls_last(*names: str) -> list[Column]:
 
 @dataclass(frozen=True)
 class Groups:
-    """Groups that each fit in one task."""
+    """Groups that each fit in one task. Without a number of `tasks`, Spark picks it."""
 
     keys: Sequence[str]
+    tasks: int | None = field(default=None, kw_only=True)
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Bring each group together if that is safe, so that all later steps share one shuffle."""
-        return rows.repartition(*self.keys)
+        count = [self.tasks] if self.tasks else []
+        return rows.repartition(*count, *self.keys)
 
     def with_next(self, rows: DataFrame, order: Order, name: str, value: Column) -> DataFrame:
         """Add the `value` of the following row, which is null on a group's last row."""
@@ -119,16 +126,30 @@ class SlicedGroups(Groups):
         return joined.withColumn(name, value).drop("_slice", "_carried")
 
 
+def _tasks_for(spark: SparkSession, row_count: int) -> int | None:
+    """Enough tasks to keep each one small, or none if all rows fit in one.
+
+    Adaptive execution never splits the partitions of a sort or an aggregate. It merges them by
+    their compressed bytes, which say little about the memory that their rows take.
+    """
+    tasks = ceil(row_count / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    return max(tasks, task_count(spark)) if tasks > 1 else None
+
+
 def per_group(
     rows: DataFrame, keys: Sequence[str], calculate: Callable[[DataFrame, Groups], DataFrame]
 ) -> DataFrame:
-    """Run `calculate` on the ordinary groups and on the hot groups, each with its own windows."""
+    """Run `calculate` on the ordinary groups and on the hot groups, each with its own windows.
+
+    `calculate` should first `gather` its rows, which gives more rows more tasks, not larger ones.
+    """
     hot = find_hot_keys(rows, keys)
+    whole = Groups(keys, tasks=_tasks_for(rows.sparkSession, hot.ordinary_rows))
     if not hot:
-        return calculate(rows, Groups(keys))
+        return calculate(rows, whole)
     ordinary, crowded = hot.split(rows)
     sliced = calculate(crowded, SlicedGroups(keys, hot.total_pieces()))
-    return calculate(ordinary, Groups(keys)).unionByName(sliced)
+    return calculate(ordinary, whole).unionByName(sliced)
 
 
 def with_global_position(rows: DataFrame, order: Order, name: str) -> DataFrame:
@@ -140,7 +161,7 @@ def with_median(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
     """Add the exact median of `value` within each key. No task holds a hot key's values."""
 
     def calculate(members: DataFrame, groups: Groups) -> DataFrame:
-        placed = groups.with_position(members, [value], "_position")
+        placed = groups.with_position(groups.gather(members), [value], "_position")
         sized = groups.with_aggregate(placed, "_size", F.count("*"))
         in_middle = F.abs(2 * F.col("_position") - F.col("_size") - 1) <= 1
         median = F.avg(F.when(in_middle, F.col(value)))

@@ -40,10 +40,14 @@ def _as_text(values: Sequence[Column]) -> Column:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of some key columns, as text, and how many pieces each is split into."""
+    """The hot values of some key columns, as text, and how many pieces each is split into.
+
+    `ordinary_rows` estimates the rows of all other keys together; it is 0 for a small table.
+    """
 
     columns: Sequence[str]
     pieces_by_key: dict[tuple, int]
+    ordinary_rows: int = 0
 
     def __bool__(self) -> bool:
         return bool(self.pieces_by_key)
@@ -115,8 +119,9 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     if not largest:
         return HotKeys(keys, {})
     piece_hits = max(largest[0].hits / table_pieces, min_hits / _PIECES_OF_SMALLEST_HOT_KEY)
-    pieces = {tuple(key): ceil(hits / piece_hits) for key, hits in largest[1:]}
-    return HotKeys(keys, {key: count for key, count in pieces.items() if count > 1})
+    hot_hits = {tuple(key): hits for key, hits in largest[1:] if hits > piece_hits}
+    pieces = {key: ceil(hits / piece_hits) for key, hits in hot_hits.items()}
+    return HotKeys(keys, pieces, round((largest[0].hits - sum(hot_hits.values())) / fraction))
 
 
 def salt_sides(

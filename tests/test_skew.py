@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaywatch.operators import skew
+from quaywatch.operators import lifecycle, skew
 from quaywatch.operators.asof import asof_join
 from quaywatch.operators.ordered_groups import (
+    TASK_ROWS_SETTING,
     Groups,
     SlicedGroups,
     nulls_last,
@@ -108,6 +109,31 @@ def test_adaptive_execution_does_not_merge_the_slices_of_a_hot_key(spark):
     assert largest_share(placed) < 0.05
 
 
+@pytest.mark.parametrize("largest_group", [1, 500])
+@pytest.mark.parametrize(
+    "calculate",
+    [
+        lifecycle.audit_scans,
+        lifecycle.next_event,
+        lambda scans: with_median(scans, "shipment_id", "event_sequence", "median"),
+    ],
+    ids=["audit", "next", "median"],
+)
+def test_more_groups_get_more_tasks_instead_of_larger_ones(
+    spark, configure, calculate, largest_group
+):
+    configure({TASK_ROWS_SETTING: "1000", skew.HOT_KEY_ROWS_SETTING: "100"})
+    scans = spark.range(20_000 + largest_group).select(
+        F.least("id", F.lit(20_000)).cast("string").alias("shipment_id"),
+        F.lit("created").alias("event_status"),
+        F.lit(None).cast("timestamp_ntz").alias("event_ts"),
+        (F.col("id") % 6).cast("int").alias("event_sequence"),
+    )
+    rows = calculate(scans).withColumn("task", F.spark_partition_id()).toPandas()
+    assert rows.shipment_id.nunique() == 20_001
+    assert rows.task.value_counts().max() < 1_300
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, at_scale, how):
     keys = ["hot"] * 60 + [None] * 30 + ["unknown"] * 30 + ["cold", "lost"]
