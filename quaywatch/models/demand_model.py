@@ -1,5 +1,6 @@
 """One gradient-boosted model of next-day demand for all parts."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -8,6 +9,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 
 from quaywatch.domain import FORECAST_DAYS, SEED
+from quaywatch.models import boosting
 from quaywatch.models.part_layout import PartLayout
 from quaywatch.models.training import NoTrainingRows, settle
 from quaywatch.operators.demand import DEMAND, FEATURES, LOOKBACK, PREDICTION, forecast_recursive
@@ -24,8 +26,22 @@ class DemandSettings:
     seed: int = SEED
 
 
+def _inputs(layout: PartLayout) -> list[str]:
+    return [*FEATURES, *layout.indicators]
+
+
+def _training_rows(train: DataFrame, layout: PartLayout) -> DataFrame:
+    row_count = train.count()
+    if row_count == 0:
+        raise NoTrainingRows(
+            "No rows to train the demand model on: a part needs more than "
+            f"{LOOKBACK} days of demand before the held-out period"
+        )
+    return settle(layout.encode(train), row_count, ["part_name", "order_date"])
+
+
 def _pipeline(layout: PartLayout, settings: DemandSettings) -> Pipeline:
-    assembler = VectorAssembler(inputCols=[*FEATURES, *layout.indicators], outputCol="features")
+    assembler = VectorAssembler(inputCols=_inputs(layout), outputCol="features")
     trees = GBTRegressor(
         labelCol=DEMAND,
         predictionCol=PREDICTION,
@@ -50,14 +66,7 @@ class DemandModel:
         cls, train: DataFrame, layout: PartLayout, settings: DemandSettings = DemandSettings()
     ) -> "DemandModel":
         """Learn from complete feature rows."""
-        row_count = train.count()
-        if row_count == 0:
-            raise NoTrainingRows(
-                "No rows to train the demand model on: a part needs more than "
-                f"{LOOKBACK} days of demand before the held-out period"
-            )
-        rows = settle(layout.encode(train), row_count, ["part_name", "order_date"])
-        return cls(layout, _pipeline(layout, settings).fit(rows))
+        return cls(layout, _pipeline(layout, settings).fit(_training_rows(train, layout)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "DemandModel":
@@ -85,3 +94,16 @@ class DemandModel:
     def errors_by_tree(self, rows: DataFrame) -> list[float]:
         """The mean absolute error on feature rows of the first tree, the first two, and so on."""
         return list(self.pipeline.stages[-1].evaluateEachIteration(self.encode(rows), "absolute"))
+
+
+def trial_errors(
+    train: DataFrame, test: DataFrame, layout: PartLayout, trials: Sequence[DemandSettings]
+) -> list[list[float]]:
+    """Fit all `trials` together on `train`, and give the `errors_by_tree` of each on `test`.
+
+    The trials may differ in depth and rate only.
+    """
+    ((trees, seed),) = {(trial.trees, trial.seed) for trial in trials}
+    shapes = [(trial.depth, trial.rate) for trial in trials]
+    rows = _training_rows(train, layout), layout.encode(test)
+    return boosting.errors_by_tree(*rows, _inputs(layout), DEMAND, shapes, trees, seed)

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaywatch import schemas
-from quaywatch.models.demand_model import DemandModel, DemandSettings
+from quaywatch.models.demand_model import DemandSettings, trial_errors
 from quaywatch.models.part_layout import PartLayout
 from quaywatch.models.training import NoTrainingRows
-from quaywatch.operators.demand import DEMAND, HOLDOUT_DAYS, PREDICTION, mean_absolute_error
+from quaywatch.operators.demand import DEMAND, HOLDOUT_DAYS, mean_absolute_error
 from quaywatch.operators.relational import small_table
 from quaywatch.schemas import DATE, DOUBLE, INT, LONG
 from quaywatch.session import run_concurrently
@@ -77,9 +77,9 @@ def _score_fold(fold: Fold, layout: PartLayout, settings: DemandSettings) -> tup
     errors = (None, None, None)
     if fold.usable():
         (train_mean,) = fold.train.agg(F.avg(DEMAND)).first()
-        guesses = (F.col("lag_1"), F.lit(train_mean), F.col(PREDICTION))
-        predicted = DemandModel.fit(fold.train, layout, settings).predict(fold.test)
-        errors = predicted.agg(*map(mean_absolute_error, guesses)).first()
+        guesses = (F.col("lag_1"), F.lit(train_mean))
+        (by_tree,) = trial_errors(fold.train, fold.test, layout, [settings])
+        errors = (*fold.test.agg(*map(mean_absolute_error, guesses)).first(), by_tree[-1])
     return fold.number, fold.cutoff, fold.train_rows, fold.test_rows, *errors
 
 
@@ -92,16 +92,13 @@ def backtest(
     return small_table(spark, run_concurrently(spark, jobs), BACKTEST)
 
 
-def _errors_by_tree(layout: PartLayout, settings: DemandSettings, fold: Fold) -> list[float]:
-    return DemandModel.fit(fold.train, layout, settings).errors_by_tree(fold.test)
-
-
 def search_settings(
     rows: DataFrame, layout: PartLayout, grid: SearchGrid, folds: int = 2
 ) -> dict[DemandSettings, float]:
     """The mean absolute error over the folds of every combination in the grid.
 
-    A boosted model contains all its shorter forms, so one fit scores every number of trees.
+    A boosted model contains all its shorter forms, so one fit scores every number of trees. The
+    fits of one fold share their passes over its rows.
     """
     usable = [fold for fold in weekly_folds(rows, folds) if fold.usable()]
     if not usable:
@@ -110,12 +107,11 @@ def search_settings(
         DemandSettings(trees=max(grid.trees), depth=depth, rate=rate)
         for depth, rate in product(grid.depths, grid.rates)
     ]
-    jobs = [partial(_errors_by_tree, layout, *trial) for trial in product(longest, usable)]
-    curves = iter(run_concurrently(rows.sparkSession, jobs))
+    jobs = [partial(trial_errors, fold.train, fold.test, layout, longest) for fold in usable]
+    curves = run_concurrently(rows.sparkSession, jobs)
 
     errors = {}
-    for settings in longest:
-        by_fold = [next(curves) for _ in usable]
+    for settings, *by_fold in zip(longest, *curves):
         for trees in grid.trees:
             errors[replace(settings, trees=trees)] = fmean(curve[trees - 1] for curve in by_fold)
     return errors

@@ -9,8 +9,9 @@ import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from quaywatch.models.demand_model import DemandModel, DemandSettings
-from quaywatch.models.demand_selection import SearchGrid
+from quaywatch import schemas
+from quaywatch.models.demand_model import DemandModel, DemandSettings, trial_errors
+from quaywatch.models.demand_selection import SearchGrid, search_settings
 from quaywatch.models.part_layout import PartLayout
 from quaywatch.models.training import NoTrainingRows
 from quaywatch.operators import demand
@@ -171,3 +172,41 @@ def test_tuning_keeps_the_model_with_the_least_error(spark, tmp_path, warehouse)
     assert (best.position, best.depth) == (1, 2) and best.holdout_mae < 5
     saved = DemandModel.load(spark, warehouse.demand_model_path).pipeline.stages[-1]
     assert (saved.getNumTrees, saved.getMaxDepth()) == (best.trees, best.depth)
+
+
+def test_more_settings_need_no_more_passes_over_the_rows(spark, tmp_path):
+    features = learning.feature_rows(frame(spark, schemas.SHIPMENTS, orders()))
+    rows, layout = demand.complete_rows(features), PartLayout.of(features)
+    context = spark.sparkContext
+
+    def jobs_started(*rates: float) -> int:
+        group = f"{tmp_path} {rates}"
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            grid = SearchGrid(depths=(2,), rates=rates, trees=(4,))
+            assert len(search_settings(rows, layout, grid, folds=1)) == len(rates)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs_started(0.05, 0.1, 0.2, 0.3) < 1.2 * jobs_started(0.1)
+
+
+@pytest.mark.parametrize("row_count", [300, 100_000])
+def test_trials_fitted_together_score_like_models_fitted_alone(spark, row_count):
+    # The larger set has sampled cut points, several tasks, joint codes and a rare indicator.
+    part = F.when(F.col("id") == 1, "rare").otherwise((F.col("id") % 31).cast("string"))
+    values = zip(demand.FEATURES, (7, 31, 50, 5_000, 1_000_000))
+    rows = spark.range(row_count).select(
+        part.alias("part_name"),
+        F.date_add(F.lit(day(1)), (F.col("id") / 31).cast("int")).alias("order_date"),
+        (F.col("id") % 10 == 0).alias("is_test"),
+        *(F.pmod(F.hash("id", F.lit(name)), F.lit(count)).alias(name) for name, count in values),
+    )
+    level = F.when(F.col("part_name") == "rare", 10**6).otherwise(F.crc32("part_name") % 3_000)
+    rows = rows.withColumn(demand.DEMAND, level + F.expr("lag_7 + rolling_mean_7 div (lag_1 + 99)"))
+    train, test, layout = rows.where("NOT is_test"), rows.where("is_test"), PartLayout.of(rows)
+    trials = [DemandSettings(7, depth, rate) for depth, rate in [(0, 0.1), (2, 0.05), (3, 0.3)]]
+    for trial, errors in zip(trials, trial_errors(train, test, layout, trials), strict=True):
+        alone = DemandModel.fit(train, layout, trial).errors_by_tree(test)
+        assert errors == pytest.approx(alone, rel=1e-9)
